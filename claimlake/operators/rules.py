@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimlake import contract as C
 from claimlake.functions import dates as D
 from claimlake.functions.numbers import numeric_value
+from claimlake.session import computed_once
 
 KEY = ("feed_file", "line_number")
 
@@ -37,12 +38,25 @@ def status_reason(allowed=C.STATUSES) -> Column:
     return F.when(~F.coalesce(F.col("status").isin(*allowed), F.lit(False)), F.lit(C.INVALID_STATUS))
 
 
+def with_rule_inputs(records: DataFrame) -> DataFrame:
+    """Parse the amounts and dates once per record; the rules read the results."""
+    if "_claim_value" in records.columns:
+        return records
+    return computed_once(
+        records,
+        _claim_value=numeric_value(F.col("claim_amount")),
+        _paid_value=numeric_value(F.col("paid_amount")),
+        _accident_dt=D.strict_date(F.col("accident_date")),
+        _event_local_date=D.strict_datetime_parts(F.col("event_time"))[1],
+    )
+
+
 def claim_value() -> Column:
-    return numeric_value(F.col("claim_amount"))
+    return F.col("_claim_value")
 
 
 def paid_value() -> Column:
-    return numeric_value(F.col("paid_amount"))
+    return F.col("_paid_value")
 
 
 def _both_numeric() -> Column:
@@ -62,11 +76,11 @@ def paid_within_claim_reason() -> Column:
 
 
 def accident_date_value() -> Column:
-    return D.strict_date(F.col("accident_date"))
+    return F.col("_accident_dt")
 
 
 def event_local_date_value() -> Column:
-    return D.strict_datetime_parts(F.col("event_time"))[1]
+    return F.col("_event_local_date")
 
 
 def _dates_valid() -> Column:
@@ -99,7 +113,7 @@ def contract_reasons() -> Column:
 
 
 def _clean(records: DataFrame) -> DataFrame:
-    return records.filter(~F.col("is_corrupt"))
+    return with_rule_inputs(records.filter(~F.col("is_corrupt")))
 
 
 def check_required(records: DataFrame) -> DataFrame:
@@ -144,7 +158,10 @@ def check_date_order(records: DataFrame) -> DataFrame:
 
 def with_validation(records: DataFrame) -> DataFrame:
     """Add ``reasons`` and ``valid`` to tolerant records, keeping every column."""
-    return records.withColumn("reasons", contract_reasons()).withColumn("valid", F.size("reasons") == 0)
+    checked = computed_once(with_rule_inputs(records), reasons=contract_reasons())
+    return checked.drop("_claim_value", "_paid_value", "_accident_dt", "_event_local_date").withColumn(
+        "valid", F.size("reasons") == 0
+    )
 
 
 def validate_claims(records: DataFrame) -> DataFrame:
@@ -162,11 +179,8 @@ def with_event_times(typed: DataFrame) -> DataFrame:
     the session time zone; anything else becomes null rather than failing.
     """
     instant = D.strict_datetime_parts(F.col("event_time"))[2]
-    return (
-        typed.withColumn("event_timestamp", instant)
-        .withColumn("accident_dt", D.strict_date(F.col("accident_date")))
-        .withColumn("event_date", D.utc_date(F.col("event_timestamp")))
-    )
+    timed = computed_once(typed, event_timestamp=instant, accident_dt=D.strict_date(F.col("accident_date")))
+    return timed.withColumn("event_date", D.utc_date(F.col("event_timestamp")))
 
 
 def triage_reason() -> Column:

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake import contract as C
+from claimlake.operators import analytics as A
 from claimlake.operators import curate as CU
 from claimlake.operators import dedup, quality, rules
-from claimlake.plans import jobs
-from claimlake.session import fresh_dir, read_table, use_utc
+from claimlake.operators import graph as G
+from claimlake.operators import warehouse as W
+from claimlake.plans import jobs, star
+from claimlake.session import fresh_dir, read_table, shared_root, use_utc
 from claimlake.sources import feed, landing, sinks
 
 
@@ -244,3 +247,187 @@ def daily_run(spark: SparkSession, tables: str, run_date: dt.date | None = None)
 
 def backfill_daily_runs(spark: SparkSession, tables: str, days_per_batch: int = 31) -> DataFrame:
     return jobs.backfill_daily_runs(_feed(spark, tables), fresh_dir(spark, "backfill"), days_per_batch)
+
+
+# ------------------------------------------------------------ warehouse tables
+
+_DW = ("dim_date", "dim_policy", "dim_vehicle", "dim_location", "fact_claim")
+
+
+def _dw(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    use_utc(spark)
+    return {name: read_table(spark, tables, "dw_" + name) for name in _DW}
+
+
+def _as_of(lines: DataFrame):
+    """Default load time: the last arrival in the feed, so reruns stamp the same value."""
+    return lines.agg(F.max("received_at")).first()[0]
+
+
+def _fact_ready(spark: SparkSession, tables: str) -> DataFrame:
+    return jobs.backfill_rows(_feed(spark, tables))
+
+
+def join_fact_event_date(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.join_fact_event_date(t["fact_claim"], t["dim_date"]).select(
+        "claim_key", "year_number", "quarter_number", "month_number", "month_name", "day_number"
+    )
+
+
+def join_fact_vehicle(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.join_fact_vehicle(t["fact_claim"], t["dim_vehicle"]).select("claim_key", "vehicle_id")
+
+
+def join_role_playing_dates(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.join_role_playing_dates(t["fact_claim"], t["dim_date"]).select(
+        "claim_key", "accident_full_date", "event_full_date", "delay_days"
+    )
+
+
+def monthly_loss_ratio(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.monthly_loss_ratio(t["fact_claim"], t["dim_date"])
+
+
+def loss_ratio_by_city_month(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.loss_ratio_by_city_month(t["fact_claim"], t["dim_date"], t["dim_location"])
+
+
+def monthly_claims_by_type_status(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.monthly_claims_by_type_status(t["fact_claim"], t["dim_date"])
+
+
+def monthly_trend_changes(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.monthly_trend_changes(A.monthly_loss_ratio(t["fact_claim"], t["dim_date"]))
+
+
+def repeat_claim_vehicles(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.repeat_claim_vehicles(t["fact_claim"], t["dim_vehicle"])
+
+
+def reporting_delay_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.reporting_delay_by_type(t["fact_claim"], t["dim_date"])
+
+
+def reporting_delay_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.reporting_delay_histogram(t["fact_claim"], t["dim_date"])
+
+
+def claim_frequency_by_policy(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.claim_frequency_by_policy(t["fact_claim"], t["dim_policy"])
+
+
+def top_policies_by_claimed(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.top_policies_by_claimed(t["fact_claim"], t["dim_policy"], k)
+
+
+def approx_distinct_vehicles_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.approx_distinct_vehicles_by_month(t["fact_claim"], t["dim_date"])
+
+
+def claim_amount_quantiles_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    return A.claim_amount_quantiles_by_type(_dw(spark, tables)["fact_claim"])
+
+
+def rolling_30day_claims_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.rolling_30day_claims_by_city(t["fact_claim"], t["dim_location"])
+
+
+def linked_claim_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    shared_root(spark)
+    return G.linked_claim_clusters(_dw(spark, tables)["fact_claim"])
+
+
+def check_row_constraints(spark: SparkSession, tables: str) -> DataFrame:
+    return W.check_row_constraints(_dw(spark, tables))
+
+
+def check_unique_keys(spark: SparkSession, tables: str) -> DataFrame:
+    return W.check_unique_keys(_dw(spark, tables))
+
+
+def check_foreign_keys(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return W.check_foreign_keys(t["fact_claim"], t)
+
+
+def warehouse_integrity_report(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return W.integrity_report(
+        W.check_row_constraints(t), W.check_unique_keys(t), W.check_foreign_keys(t["fact_claim"], t)
+    )
+
+
+# ------------------------------------------------------------ building the star from the feed
+
+
+def build_dim_date(spark: SparkSession, tables: str) -> DataFrame:
+    return W.build_dim_date(_fact_ready(spark, tables))
+
+
+def build_dim_policy(spark: SparkSession, tables: str) -> DataFrame:
+    lines = _feed(spark, tables)
+    return W.build_dim_policy(jobs.backfill_rows(lines), _as_of(lines))
+
+
+def build_dim_vehicle(spark: SparkSession, tables: str) -> DataFrame:
+    lines = _feed(spark, tables)
+    return W.build_dim_vehicle(jobs.backfill_rows(lines), _as_of(lines))
+
+
+def build_dim_location(spark: SparkSession, tables: str) -> DataFrame:
+    return W.build_dim_location(_fact_ready(spark, tables))
+
+
+def surrogate_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys for the policy ids of contract-valid records against the existing policy dimension."""
+    valid = rules.with_validation(_records(spark, tables)).filter(F.col("valid"))
+    return W.surrogate_keys(valid, _dw(spark, tables)["dim_policy"], "policy_id", "policy_key")
+
+
+def build_fact_claim(spark: SparkSession, tables: str) -> DataFrame:
+    lines = _feed(spark, tables)
+    t = _dw(spark, tables)
+    return W.build_fact_claim(jobs.backfill_rows(lines), t["dim_policy"], t["dim_vehicle"], t["dim_location"], _as_of(lines))
+
+
+def load_star_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Build the star schema from the whole feed into a fresh, empty warehouse."""
+    lines = _feed(spark, tables)
+    return star.load_star_schema(spark, jobs.backfill_rows(lines), fresh_dir(spark, "warehouse"), _as_of(lines))
+
+
+def _loaded_star(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    lines = _feed(spark, tables)
+    root = fresh_dir(spark, "warehouse")
+    star.load_star_schema(spark, jobs.backfill_rows(lines), root, _as_of(lines))
+    return star.read_warehouse(spark, root)
+
+
+def feed_monthly_loss_ratio(spark: SparkSession, tables: str) -> DataFrame:
+    """Feed to star schema, written, then the monthly loss ratio from the written tables."""
+    t = _loaded_star(spark, tables)
+    return A.monthly_loss_ratio(t["fact_claim"], t["dim_date"])
+
+
+def feed_repeat_claim_vehicles(spark: SparkSession, tables: str) -> DataFrame:
+    t = _loaded_star(spark, tables)
+    return A.repeat_claim_vehicles(t["fact_claim"], t["dim_vehicle"])
+
+
+def feed_reporting_delay_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    t = _loaded_star(spark, tables)
+    return A.reporting_delay_by_type(t["fact_claim"], t["dim_date"])

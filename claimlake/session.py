@@ -67,3 +67,15 @@ def join_dimension(
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def computed_once(df: DataFrame, **columns) -> DataFrame:
+    """Add columns that are evaluated once per row, however often later steps use them.
+
+    The new columns come out of a one-element generator. The optimizer inlines
+    plain projections into every filter and projection that reads them, which
+    for a JSON parse or a set of regular expressions would repeat the work per
+    use; it never moves expressions across a generator.
+    """
+    packed = F.struct(*[col.alias(name) for name, col in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from claimlake.contract import CLAIM_FIELDS
 from claimlake.functions import json_fields as J
+from claimlake.session import computed_once
 
 # White space a blank line may hold: Java's \s plus the other characters
 # Python's str.strip() removes (information separators, NEL, no-break and
@@ -52,11 +53,10 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     is null on corrupt lines. Later steps read fields from it and write it back
     as JSON, so every key keeps its original JSON type.
     """
-    wrapped = J.parse_object(F.col("line"))
-    staged = non_blank(lines).withColumn("_wrapped", wrapped)
+    staged = computed_once(non_blank(lines), _wrapped=J.parse_object(F.col("line")))
     ok = J.is_single_object(F.col("_wrapped"))
     record = F.map_from_entries(J.last_entries(F.map_entries(F.col("_wrapped").getItem(0))))
-    return staged.select(*lines.columns, (~ok).alias("is_corrupt"), F.when(ok, record).alias("_record"))
+    return computed_once(staged, is_corrupt=~ok, _record=F.when(ok, record)).drop("_wrapped")
 
 
 def field_text(record: Column, name: str) -> Column:
@@ -74,11 +74,8 @@ def with_fields(parsed: DataFrame) -> DataFrame:
     """Add the eleven contract fields as text and ``extra_json`` from ``_record``."""
     record = F.col("_record")
     extra = extra_keys(record)
-    return parsed.select(
-        "*",
-        *[field_text(record, name).alias(name) for name in CLAIM_FIELDS],
-        F.when(F.size(extra) > 0, F.to_json(extra)).alias("extra_json"),
-    )
+    fields = {name: field_text(record, name) for name in CLAIM_FIELDS}
+    return computed_once(parsed, **fields, extra_json=F.when(F.size(extra) > 0, F.to_json(extra)))
 
 
 TOLERANT_COLUMNS = ("feed_file", "line_number", "received_at", "is_corrupt", *CLAIM_FIELDS, "extra_json")
@@ -110,5 +107,5 @@ def scan_json_typed(lines: DataFrame) -> DataFrame:
     boolean. Amounts take a JSON number; any other value nulls only that field.
     A line that is not a JSON object gives a row of nulls.
     """
-    parsed = non_blank(lines).select(*lines.columns, typed_fields(F.col("line")).alias("_typed"))
+    parsed = computed_once(non_blank(lines), _typed=typed_fields(F.col("line")))
     return parsed.select(*lines.columns, *[F.col("_typed")[name].alias(name) for name in CLAIM_FIELDS])
