@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd and nothing else.
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 # yyyy-MM-dd, optionally 'T' or a space, HH:mm, optional :ss with an optional
 # 1-6 digit fraction, then optionally 'Z' or a +HH:mm / -HH:mm offset.
 ISO_DATETIME = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 _MICROS_PER_DAY = 86_400_000_000

@@ -19,7 +19,7 @@ from claimlake.session import computed_once
 # White space a blank line may hold: Java's \s plus the other characters
 # Python's str.strip() removes (information separators, NEL, no-break and
 # Unicode spaces).
-_BLANK = r"^[\s\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$"
+_BLANK = r"^[\s\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*\z"
 
 # The typed schema the curation job reads with: nine strings and two doubles.
 TYPED_SCHEMA = T.StructType(
@@ -31,6 +31,9 @@ TYPED_SCHEMA = T.StructType(
 
 KEY = ("feed_file", "line_number")
 
+# All eleven fields read as text; non-string values keep their JSON text.
+_TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in CLAIM_FIELDS])
+
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The landed-lines table (``claim_feed``) from Parquet."""
@@ -56,12 +59,21 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     staged = computed_once(non_blank(lines), _wrapped=J.parse_object(F.col("line")))
     ok = J.is_single_object(F.col("_wrapped"))
     record = F.map_from_entries(J.last_entries(F.map_entries(F.col("_wrapped").getItem(0))))
-    return computed_once(staged, is_corrupt=~ok, _record=F.when(ok, record)).drop("_wrapped")
+    texts = F.from_json(F.col("line"), _TEXT_SCHEMA)
+    return computed_once(staged, is_corrupt=~ok, _record=F.when(ok, record), _texts=F.when(ok, texts)).drop("_wrapped")
+
 
+def field_text(record: Column, texts: Column, name: str) -> Column:
+    """A contract field's value as text: strings unchanged, numbers as written.
 
-def field_text(record: Column, name: str) -> Column:
-    """A contract field's value as text (see :func:`claimlake.functions.json_fields.variant_text`)."""
-    return J.variant_text(record[name])
+    The text comes from Spark's string reading of the field, which keeps a
+    number's digits as Jackson prints them (``0.0`` stays ``0.0``). Bare
+    ``NaN`` and infinities, which that reading quotes, come from the variant.
+    """
+    plain = texts[name]
+    exact = J.variant_text(record[name])
+    quoted_special = plain.isin('"NaN"', '"Infinity"', '"-Infinity"') & (exact == F.regexp_replace(plain, '"', ""))
+    return F.when(quoted_special, exact).otherwise(plain)
 
 
 def extra_keys(record: Column) -> Column:
@@ -74,7 +86,7 @@ def with_fields(parsed: DataFrame) -> DataFrame:
     """Add the eleven contract fields as text and ``extra_json`` from ``_record``."""
     record = F.col("_record")
     extra = extra_keys(record)
-    fields = {name: field_text(record, name) for name in CLAIM_FIELDS}
+    fields = {name: field_text(record, F.col("_texts"), name) for name in CLAIM_FIELDS}
     return computed_once(parsed, **fields, extra_json=F.when(F.size(extra) > 0, F.to_json(extra)))
 
 
