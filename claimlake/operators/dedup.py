@@ -1,13 +1,8 @@
-"""Deduplication by claim_id: first-valid for the contract, repeatable survivor for curation.
-
-Both use a grouped minimum rather than a window: partial aggregation happens
-before the shuffle, so a claim_id that holds a large share of all rows costs
-one small partial result per task instead of one huge window partition.
-"""
+"""Deduplication by claim_id: first-valid for the contract, repeatable survivor for curation."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake import contract as C
@@ -25,35 +20,34 @@ def with_disposition(
 
     The first valid row of a claim_id is accepted; every later row of it is a
     duplicate with the single reason ``duplicate_claim_id``. Invalid rows before
-    it keep their own reasons. Rows without a usable claim_id can never be
-    valid, so they bypass the shuffle and cannot form a hot null key.
-    ``scope`` columns (a run date, say) restart deduplication per value.
-    ``accepted_before`` holds claim_ids an earlier run accepted: they count as
-    valid before every row here, so all their rows are duplicates.
+    it keep their own reasons. ``scope`` columns (a run date, say) restart
+    deduplication per value. ``accepted_before`` holds claim_ids an earlier run
+    accepted: all their rows here are duplicates.
+
+    One shuffle by claim_id feeds a window minimum, so the (expensive) parsed
+    records are computed once. Rows without a usable claim_id can never be
+    valid; each gets a key of its own, so they spread over tasks instead of
+    forming one hot null key.
     """
-    keyed_cond = F.col("claim_id").isNotNull() & (F.col("claim_id") != "")
-    keyed = validated.filter(keyed_cond)
-    unkeyed = validated.filter(~F.coalesce(keyed_cond, F.lit(False)))
-
-    positions = keyed.filter(F.col("valid")).select(*scope, "claim_id", arrival_position().alias("_pos"))
+    usable = F.col("claim_id").isNotNull() & (F.col("claim_id") != "")
+    own_key = F.concat(F.lit("\u0000"), F.col("feed_file"), F.lit("\u0000"), F.col("line_number").cast("string"))
+    keyed = validated.withColumn("_group", F.when(usable, F.col("claim_id")).otherwise(own_key))
+    seen = F.lit(False)
     if accepted_before is not None:
-        earliest = F.struct(
-            F.lit(None).cast("timestamp").alias("received_at"),
-            F.lit(None).cast("string").alias("feed_file"),
-            F.lit(None).cast("long").alias("line_number"),
-        )
-        positions = positions.unionByName(accepted_before.select(*scope, "claim_id", earliest.alias("_pos")))
-    first_valid = positions.groupBy(*scope, "claim_id").agg(F.min("_pos").alias("_first_valid"))
-    joined = keyed.join(first_valid, [*scope, "claim_id"], "left")
-    is_dup = F.coalesce(arrival_position() > F.col("_first_valid"), F.lit(False))
-
-    def decide(df: DataFrame, dup: Column) -> DataFrame:
-        disposition = F.when(dup, F.lit(C.DUPLICATE)).when(F.col("valid"), F.lit(C.ACCEPTED)).otherwise(F.lit(C.INVALID))
-        reasons = F.when(dup, F.array(F.lit(C.DUPLICATE_CLAIM_ID))).otherwise(F.col("reasons"))
-        return df.withColumn("disposition", disposition).withColumn("reasons", reasons)
-
-    cols = validated.columns + ["disposition"]
-    return decide(joined, is_dup).select(*cols).unionByName(decide(unkeyed, F.lit(False)).select(*cols))
+        ids = accepted_before.select(*scope, F.col("claim_id").alias("_group"), F.lit(True).alias("_seen")).distinct()
+        keyed = keyed.join(ids, [*scope, "_group"], "left")
+        seen = F.coalesce(F.col("_seen"), F.lit(False))
+    w = Window.partitionBy(*scope, "_group")
+    first_valid = F.min(F.when(F.col("valid"), arrival_position())).over(w)
+    is_dup = seen | F.coalesce(arrival_position() > first_valid, F.lit(False))
+    decided = keyed.withColumn("_dup", is_dup)
+    disposition = (
+        F.when(F.col("_dup"), F.lit(C.DUPLICATE)).when(F.col("valid"), F.lit(C.ACCEPTED)).otherwise(F.lit(C.INVALID))
+    )
+    reasons = F.when(F.col("_dup"), F.array(F.lit(C.DUPLICATE_CLAIM_ID))).otherwise(F.col("reasons"))
+    return decided.withColumn("disposition", disposition).withColumn("reasons", reasons).select(
+        *validated.columns, "disposition"
+    )
 
 
 def dedup_first_valid(validated: DataFrame) -> DataFrame:

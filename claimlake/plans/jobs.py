@@ -161,7 +161,7 @@ def backfill_daily_runs(lines: DataFrame, root: str, days_per_batch: int = 1) ->
     return read_backfill(spark, root)
 
 
-def _earlier_accepted(spark: SparkSession, root: str, batch: str) -> DataFrame | None:
+def _earlier_accepted(spark: SparkSession, root: str, batch: int) -> DataFrame | None:
     try:
         ids = spark.read.parquet(f"{root}/accepted_ids")
     except Exception:
@@ -170,11 +170,25 @@ def _earlier_accepted(spark: SparkSession, root: str, batch: str) -> DataFrame |
 
 
 def _run_backfill_batch(spark: SparkSession, dated: DataFrame, batch_dates: list[dt.date], root: str) -> None:
-    batch = _batch_id(batch_dates)
+    batch = int(_batch_id(batch_dates))
     day_lines = dated.filter(F.col("feed_date").isin(batch_dates)).drop("feed_date")
+    process_batch(day_lines, root, batch)
+    spark.createDataFrame([(d,) for d in batch_dates], "feed_date date").write.mode("overwrite").parquet(
+        f"{root}/finished/batch_id={batch}"
+    )
+
+
+def process_batch(lines: DataFrame, root: str, batch: int) -> None:
+    """Validate, deduplicate against earlier batches, curate and quarantine one batch of lines.
+
+    Outputs go to ``batch_id=<batch>`` folders below ``accepted_ids``,
+    ``curated`` (partitioned by event year and month), ``quarantine`` and
+    ``report``; each is overwritten, so replaying a batch is harmless.
+    Earlier batches are those with a smaller ``batch_id``.
+    """
+    spark = lines.sparkSession
     earlier = _earlier_accepted(spark, root, batch)
-    dispositions = contract_dispositions(day_lines, accepted_before=earlier)
-    dispositions = checkpoint(dispositions)
+    dispositions = checkpoint(contract_dispositions(lines, accepted_before=earlier))
     accepted = accepted_rounded(dispositions)
     accepted.select("claim_id").write.mode("overwrite").parquet(f"{root}/accepted_ids/batch_id={batch}")
     curated = CU.curate_accepted(accepted)
@@ -191,10 +205,35 @@ def _run_backfill_batch(spark: SparkSession, dated: DataFrame, batch_dates: list
     rejected_triage = curated.filter(F.col("quality_reason").isNotNull()).select(
         "feed_file", "line_number", "claim_id", F.array().cast("array<string>").alias("reasons"), "quality_reason"
     )
-    rejected_contract.unionByName(rejected_triage).write.mode("overwrite").json(f"{root}/quarantine/batch_id={batch}")
-    spark.createDataFrame([(d,) for d in batch_dates], "feed_date date").write.mode("overwrite").parquet(
-        f"{root}/finished/batch_id={batch}"
+    rejected_contract.unionByName(rejected_triage).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch}")
+    counts = dispositions.groupBy(
+        (F.col("disposition") == C.ACCEPTED).alias("accepted"),
+        F.when(F.col("disposition") != C.ACCEPTED, F.col("reasons")).alias("reasons"),
+    ).agg(F.count(F.lit(1)).alias("records"))
+    counts.write.mode("overwrite").parquet(f"{root}/report/batch_id={batch}")
+
+
+def report_from_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report over every processed batch, from the per-batch counts."""
+    from claimlake.sources.sinks import REPORT_SCHEMA
+
+    try:
+        counts = spark.read.parquet(f"{root}/report")
+    except Exception:
+        return spark.createDataFrame([(0, 0, 0, 0.0, {})], REPORT_SCHEMA)
+    totals = counts.agg(
+        F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("total_records"),
+        F.coalesce(F.sum(F.when(F.col("accepted"), F.col("records"))), F.lit(0)).cast("long").alias("valid_records"),
+    )
+    summary = quality.finish_summary(totals).select(*quality.REPORT_COLUMNS)
+    per_reason = (
+        counts.filter(~F.col("accepted"))
+        .select(F.explode("reasons").alias("reason"), "records")
+        .groupBy("reason")
+        .agg(F.sum("records").cast("long").alias("error_count"))
     )
+    one = F.lit(1).alias("_one")
+    return summary.select("*", one).join(quality.errors_map(per_reason).select("*", one), "_one").drop("_one")
 
 
 def read_backfill(spark: SparkSession, root: str) -> DataFrame:
