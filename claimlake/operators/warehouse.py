@@ -127,23 +127,27 @@ def surrogate_keys(incoming: DataFrame, existing: DataFrame, id_col: str, key_co
     return old.unionByName(new)
 
 
-def fact_rows(rows: DataFrame, as_of) -> DataFrame:
+def fact_row_columns(as_of) -> list[Column]:
     """Fact columns that need no dimension: date keys, status, money and stamps."""
-    return rows.select(
-        "claim_id",
-        "policy_id",
-        "vehicle_id",
-        "city",
+    return [
+        F.col("claim_id"),
+        F.col("policy_id"),
+        F.col("vehicle_id"),
+        F.col("city"),
         date_key(F.col("accident_dt")).alias("accident_date_key"),
         date_key(F.col("event_date")).alias("event_date_key"),
-        "event_timestamp",
-        "claim_type",
+        F.col("event_timestamp"),
+        F.col("claim_type"),
         F.col("status").alias("claim_status"),
         decimal_money(F.col("claim_amount")).alias("claim_amount"),
         decimal_money(F.col("paid_amount")).alias("paid_amount"),
-        "source_system",
+        F.col("source_system"),
         F.lit(as_of).cast("timestamp").alias("loaded_at"),
-    )
+    ]
+
+
+def fact_rows(rows: DataFrame, as_of) -> DataFrame:
+    return rows.select(*fact_row_columns(as_of))
 
 
 def resolve_keys(facts: DataFrame, dim_policy: DataFrame, dim_vehicle: DataFrame, dim_location: DataFrame) -> DataFrame:
@@ -159,10 +163,9 @@ def resolve_keys(facts: DataFrame, dim_policy: DataFrame, dim_vehicle: DataFrame
 
 
 def build_fact_claim(rows: DataFrame, dim_policy: DataFrame, dim_vehicle: DataFrame, dim_location: DataFrame, as_of) -> DataFrame:
-    """Fact rows resolved against existing dimensions, with dense claim keys."""
+    """Fact rows (one per claim_id) resolved against existing dimensions, with dense claim keys."""
     facts = resolve_keys(fact_rows(rows, as_of), dim_policy, dim_vehicle, dim_location)
-    keys = dense_keys(facts.select("claim_id"), "claim_id", "claim_key")
-    return facts.join(keys, "claim_id", "left").select(*FACT_COLUMNS)
+    return dense_keys(facts, "claim_id", "claim_key", carry=True).select(*FACT_COLUMNS)
 
 
 # ------------------------------------------------------------ integrity checks

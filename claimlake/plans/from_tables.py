@@ -21,7 +21,7 @@ from claimlake.operators import dedup, quality, rules
 from claimlake.operators import graph as G
 from claimlake.operators import warehouse as W
 from claimlake.plans import jobs, star
-from claimlake.session import fresh_dir, read_table, shared_root, use_utc
+from claimlake.session import computed_once, fresh_dir, read_table, shared_root, use_utc
 from claimlake.sources import feed, landing, sinks
 
 
@@ -136,21 +136,25 @@ def late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:
 def rule_disagreement(spark: SparkSession, tables: str) -> DataFrame:
     """Lines where the contract and the curation rules disagree about passing.
 
-    Lines the typed reader cannot check (arrays, single quotes, trailing text,
-    a byte-order mark) and lines whose event time the curation typing cannot
-    read are left out.
+    Both rule sets run on the same rows in one pass (no join). Lines the typed
+    reader cannot check (arrays, single quotes, trailing text, a byte-order
+    mark) and lines whose event time the curation typing cannot read are left
+    out.
     """
     lines = _feed(spark, tables)
     contract_side = rules.with_validation(feed.raw_records(lines))
-    typed = feed.non_blank(lines).select(*lines.columns, feed.typed_fields(F.col("line")).alias("_typed"))
-    typed = typed.select("line", *feed.KEY, *[F.col("_typed")[n].alias(n) for n in C.CLAIM_FIELDS])
+    typed = computed_once(contract_side, _typed=feed.typed_fields(F.col("line")))
+    typed = typed.select(
+        *feed.KEY, "line", "valid", "reasons", *[F.col("_typed")[n].alias(n) for n in C.CLAIM_FIELDS]
+    )
     triaged = rules.with_triage(rules.with_event_times(typed))
     uncheckable = F.col("line").rlike(r"^\s*[\[']") | ~F.col("line").rlike(r"^\s*\{") | ~F.col("line").rlike(r"\}\s*$")
-    triage_side = triaged.filter(~uncheckable & (F.col("event_time").isNull() | F.col("event_timestamp").isNotNull()))
-    joined = contract_side.select(*feed.KEY, "valid", "reasons").join(
-        triage_side.select(*feed.KEY, "quality_reason"), list(feed.KEY)
-    )
-    return joined.filter(F.col("valid") != F.col("quality_reason").isNull()).select(
+    # Dates in another layout (2026/05/04, 20260504, digits only) may type either way.
+    def other_layout(c):
+        return F.coalesce(F.col(c).rlike(r"\d") & ~F.col(c).rlike(r"^\d{4}-\d{2}-\d{2}"), F.lit(False))
+
+    checked = triaged.filter(~uncheckable & ~other_layout("event_time") & ~other_layout("accident_date"))
+    return checked.filter(F.col("valid") != F.col("quality_reason").isNull()).select(
         *feed.KEY,
         F.col("valid").alias("contract_valid"),
         F.col("reasons").alias("contract_reasons"),

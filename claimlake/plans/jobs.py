@@ -68,7 +68,7 @@ def validate_job(lines: DataFrame, output_path: str, report_path: str) -> DataFr
     dispositions are checkpointed once so both outputs and the returned rows
     read the same materialised result.
     """
-    dispositions = checkpoint(contract_dispositions(lines))
+    dispositions = checkpoint(contract_dispositions(lines).drop("line", "_texts", "received_at"))
     accepted = accepted_rounded(dispositions)
     sinks.write_jsonl(validated_json(accepted), output_path)
     sinks.write_report(quality.quality_report(dispositions), report_path)

@@ -67,16 +67,15 @@ def _write(df: DataFrame, root: str, name: str, mode: str) -> None:
     out.write.mode(mode).parquet(f"{root}/{name}")
 
 
-def loadable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split fact-ready rows into those that satisfy the declared constraints and the rest.
+def with_load_violations(rows: DataFrame, as_of) -> DataFrame:
+    """Add ``_violations``: the declared constraints a fact-ready row would break.
 
-    Checked per row before any key exists: text limits of the fact and of the
-    ids the dimensions will hold, money that fits ``decimal(16,2)`` and the
-    amount checks. Returns (loadable rows, rejected rows with their reasons).
+    Checked before any key exists: text limits of the fact and of the ids the
+    dimensions will hold, money that fits ``decimal(16,2)`` and the amount
+    checks. One projection; the row itself rides along in a struct.
     """
-    facts = W.fact_rows(rows, F.current_timestamp())
-    checks = [(n, c) for n, c in W.row_constraints("fact_claim", W.FACT_COLUMNS) if not n.startswith("not_null:claim_key")]
-    checks = [(n, c) for n, c in checks if not any(n == f"not_null:{k}" for k in ("policy_key", "vehicle_key", "location_key", "loaded_at"))]
+    skip = {"not_null:claim_key", "not_null:policy_key", "not_null:vehicle_key", "not_null:location_key"}
+    checks = [(n, c) for n, c in W.row_constraints("fact_claim", W.FACT_COLUMNS) if n not in skip]
     checks += [
         ("max_length:policy_id", F.coalesce(F.char_length("policy_id") > 64, F.lit(False))),
         ("max_length:vehicle_id", F.coalesce(F.char_length("vehicle_id") > 64, F.lit(False))),
@@ -85,26 +84,25 @@ def loadable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("not_null:vehicle_id", F.col("vehicle_id").isNull()),
         ("not_null:city", F.col("city").isNull()),
     ]
+    view = rows.select(F.struct(*rows.columns).alias("_row"), *W.fact_row_columns(as_of))
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))
-    tagged = facts.select("claim_id", reasons.alias("_violations"))
-    good_ids = tagged.filter(F.size("_violations") == 0).select("claim_id")
-    bad = tagged.filter(F.size("_violations") > 0)
-    return rows.join(good_ids, "claim_id", "left_semi"), bad
+    return view.select("_row.*", reasons.alias("_violations"))
 
 
 def load_star_schema(spark: SparkSession, rows: DataFrame, root: str, as_of) -> DataFrame:
     """First load of an empty warehouse from fact-ready rows (one per claim_id).
 
     Creates the tables, writes the four dimensions, then the fact, then the
-    integrity reports (``violations/constraints``, ``violations/unique_keys``,
-    ``violations/orphans``) and the rows refused by the constraints
-    (``rejected``). Returns the loaded fact with its natural ids, read back
-    from the written tables.
+    per-check integrity summary (``violations``) and the rows refused by the
+    constraints with their reasons (``rejected``). Returns the loaded fact
+    with its natural ids, read back from the written tables.
     """
     create_star_schema(spark, root)
-    rows = checkpoint(rows)
-    good, rejected = loadable(rows)
-    good = checkpoint(good)
+    tagged = checkpoint(with_load_violations(rows, as_of))
+    good = tagged.filter(F.size("_violations") == 0).drop("_violations")
+    tagged.filter(F.size("_violations") > 0).select("claim_id", "_violations").write.mode("overwrite").parquet(
+        f"{root}/rejected"
+    )
     dims = {
         "dim_date": W.build_dim_date(good),
         "dim_policy": W.build_dim_policy(good, as_of),
@@ -116,7 +114,6 @@ def load_star_schema(spark: SparkSession, rows: DataFrame, root: str, as_of) ->
     written = read_warehouse(spark, root, ("dim_policy", "dim_vehicle", "dim_location"))
     fact = W.build_fact_claim(good, written["dim_policy"], written["dim_vehicle"], written["dim_location"], as_of)
     _write(fact, root, "fact_claim", "overwrite")
-    rejected.write.mode("overwrite").parquet(f"{root}/rejected")
     report_integrity(spark, root)
     return loaded_fact(spark, root)
 
