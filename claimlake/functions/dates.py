@@ -23,61 +23,68 @@ ISO_DATETIME = (
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+def _digits(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
-def _int(text: Column, pattern: str, idx: int) -> Column:
-    return _group(text, pattern, idx).try_cast("int")
+def _days_in_month(y: Column, m: Column) -> Column:
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    return (
+        F.when(m == 2, F.when(leap, 29).otherwise(28))
+        .when(m.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
 
 
 def make_date(y: Column, m: Column, d: Column) -> Column:
-    """The calendar date with these parts, or null when there is none (2026-02-30)."""
-    return utc_date(F.try_make_timestamp(y, m, d, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
+    """The calendar date with these parts, or null when there is none (2026-02-30).
+
+    Range checks come first, so ``make_date`` only sees real dates and ANSI
+    mode never raises.
+    """
+    real = (y >= 1) & (y <= 9999) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= _days_in_month(y, m))
+    return F.when(real, F.make_date(y, m, d))
 
 
 def strict_date(text: Column) -> Column:
     """A ``yyyy-MM-dd`` text naming a real calendar date, else null."""
-    y, m, d = (_int(text, ISO_DATE, i) for i in (1, 2, 3))
-    return F.when(text.rlike(ISO_DATE) & (y >= 1), make_date(y, m, d))
-
-
-def _valid_offset(offset: Column) -> Column:
-    hours = F.substring(offset, 2, 2).try_cast("int")
-    minutes = F.substring(offset, 5, 2).try_cast("int")
-    return (offset == "") | (offset == "Z") | ((hours <= 23) & (minutes <= 59))
+    return F.when(text.rlike(ISO_DATE), make_date(_digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2)))
 
 
 def strict_datetime_parts(text: Column):
     """(valid, local_date, instant) for an event time in the contract's grammar.
 
-    ``local_date`` is the date written at the start, in the text's own offset.
-    ``instant`` is the UTC instant; text without an offset is UTC and a bare
-    date is its midnight.
+    One anchored pattern proves the shape; the parts then sit at fixed
+    positions (a zone, when present, is the last one or six characters), so
+    they are read with substrings and plain arithmetic. ``local_date`` is the
+    date written at the start, in the text's own offset. ``instant`` is the
+    UTC instant; text without an offset is UTC and a bare date is its midnight.
     """
-    p = ISO_DATETIME
-    y, mo, d = (_int(text, p, i) for i in (1, 2, 3))
-    hh, mi = _group(text, p, 4), _group(text, p, 5)
-    ss, frac, offset = _group(text, p, 6), _group(text, p, 7), _group(text, p, 8)
-    local_date = make_date(y, mo, d)
-    hour = F.when(hh == "", 0).otherwise(hh.try_cast("int"))
-    minute = F.when(mi == "", 0).otherwise(mi.try_cast("int"))
-    second_text = F.concat(F.when(ss == "", "0").otherwise(ss), F.when(frac == "", "").otherwise(F.concat(F.lit("."), frac)))
-    seconds = second_text.try_cast("decimal(8,6)")
-    whole_seconds = F.when(ss == "", 0).otherwise(ss.try_cast("int"))
-    zone = F.when(offset == "", F.lit("UTC")).otherwise(offset)
-    matched = text.rlike(p)
-    valid = (
-        F.coalesce(matched, F.lit(False))
-        & (y >= 1)
-        & local_date.isNotNull()
-        & (hour <= 23)
-        & (minute <= 59)
-        & (whole_seconds <= 59)
-        & _valid_offset(offset)
+    matched = F.coalesce(text.rlike(ISO_DATETIME), F.lit(False))
+    n = F.length(text)
+    zulu = text.endswith("Z")
+    tail = F.substring(text, -6, 6)
+    has_offset = (n >= 22) & F.substring(tail, 1, 1).isin("+", "-")
+    zone_len = F.when(zulu, 1).when(has_offset, 6).otherwise(0)
+    body = F.substring(text, F.lit(1), n - zone_len)
+    body_len = n - zone_len
+    local_date = make_date(_digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2))
+    hour = F.when(body_len >= 16, _digits(text, 12, 2)).otherwise(0)
+    minute = F.when(body_len >= 16, _digits(text, 15, 2)).otherwise(0)
+    second = F.when(body_len >= 19, _digits(text, 18, 2)).otherwise(0)
+    fraction = F.when(body_len > 20, F.rpad(F.substring(body, 21, 6), 6, "0").try_cast("long")).otherwise(0)
+    off_h = F.when(has_offset, _digits(tail, 2, 2)).otherwise(0)
+    off_m = F.when(has_offset, _digits(tail, 5, 2)).otherwise(0)
+    sign = F.when(has_offset & (F.substring(tail, 1, 1) == "-"), -1).otherwise(1)
+    valid = matched & local_date.isNotNull() & (hour <= 23) & (minute <= 59) & (second <= 59) & (off_h <= 23) & (off_m <= 59)
+    local_micros = (
+        F.unix_date(local_date).cast("long") * 86_400_000_000
+        + (hour * 3600 + minute * 60 + second).cast("long") * 1_000_000
+        + fraction
     )
-    instant = F.try_make_timestamp(y, mo, d, hour, minute, seconds, zone)
-    return F.coalesce(valid, F.lit(False)), F.when(valid, local_date), F.when(valid, instant)
+    offset_micros = (sign * (off_h * 3600 + off_m * 60)).cast("long") * 1_000_000
+    instant = F.timestamp_micros(local_micros - offset_micros)
+    return valid, F.when(valid, local_date), F.when(valid, instant)
 
 
 def utc_date(ts: Column) -> Column:
@@ -92,4 +99,4 @@ def date_key(d: Column) -> Column:
 
 def date_of_key(key: Column) -> Column:
     """The date a ``yyyyMMdd`` integer key names; null when it names none."""
-    return make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+    return make_date((key / 10000).cast("int"), ((key / 100).cast("int") % 100).cast("int"), (key % 100).cast("int"))

@@ -1,15 +1,12 @@
 """Parse landed JSON lines with Spark's own JSON reader.
 
-One parse serves three purposes. The line is wrapped as ``[<line>,{}]`` and
-read as ``array<map<string,variant>>``:
-
-* the line is exactly one JSON object when the wrapped array has two elements
-  and the first is not null. Trailing text, a second value, a byte-order mark,
-  single quotes or a non-object value all break that shape;
-* map entries keep every key in written order, so a repeated key can resolve
-  to its last value;
-* variant values keep each JSON type, so numbers keep their written digits and
-  extra keys can be written back as JSON.
+The line is wrapped as ``[<line>,{}]`` and read as an array of objects: the
+line is exactly one JSON object when the wrapped array has two elements and
+the first is not null. Trailing text, a second value, a byte-order mark,
+single quotes or a non-object value all break that shape, while the sentinel
+``{}`` always parses. Reading the object as a struct of strings gives each
+field's text (a repeated key keeps its last value); reading it as
+``map<string,variant>`` keeps every key with its JSON type.
 """
 
 from __future__ import annotations
@@ -19,13 +16,12 @@ from pyspark.sql import functions as F
 
 from claimlake.contract import CLAIM_FIELDS
 
-_WRAPPED_SCHEMA = "array<map<string,variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
-def parse_object(line: Column) -> Column:
-    """``[<line>,{}]`` parsed leniently; null when the wrapper is not valid JSON."""
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), _WRAPPED_SCHEMA, _STRICT_JSON)
+def parse_object(line: Column, schema) -> Column:
+    """``[<line>,{}]`` parsed as an array of ``schema``; null when it is not valid JSON."""
+    return F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), schema, _STRICT_JSON)
 
 
 def is_single_object(wrapped: Column) -> Column:

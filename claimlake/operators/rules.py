@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from claimlake import contract as C
 from claimlake.functions import dates as D
 from claimlake.functions.numbers import numeric_value
-from claimlake.session import computed_once
 
 KEY = ("feed_file", "line_number")
 
@@ -42,12 +41,12 @@ def with_rule_inputs(records: DataFrame) -> DataFrame:
     """Parse the amounts and dates once per record; the rules read the results."""
     if "_claim_value" in records.columns:
         return records
-    return computed_once(
-        records,
-        _claim_value=numeric_value(F.col("claim_amount")),
-        _paid_value=numeric_value(F.col("paid_amount")),
-        _accident_dt=D.strict_date(F.col("accident_date")),
-        _event_local_date=D.strict_datetime_parts(F.col("event_time"))[1],
+    return records.select(
+        "*",
+        numeric_value(F.col("claim_amount")).alias("_claim_value"),
+        numeric_value(F.col("paid_amount")).alias("_paid_value"),
+        D.strict_date(F.col("accident_date")).alias("_accident_dt"),
+        D.strict_datetime_parts(F.col("event_time"))[1].alias("_event_local_date"),
     )
 
 
@@ -158,7 +157,7 @@ def check_date_order(records: DataFrame) -> DataFrame:
 
 def with_validation(records: DataFrame) -> DataFrame:
     """Add ``reasons`` and ``valid`` to tolerant records, keeping every column."""
-    checked = computed_once(with_rule_inputs(records), reasons=contract_reasons())
+    checked = with_rule_inputs(records).withColumn("reasons", contract_reasons())
     return checked.drop("_claim_value", "_paid_value", "_accident_dt", "_event_local_date").withColumn(
         "valid", F.size("reasons") == 0
     )
@@ -179,7 +178,7 @@ def with_event_times(typed: DataFrame) -> DataFrame:
     the session time zone; anything else becomes null rather than failing.
     """
     instant = D.strict_datetime_parts(F.col("event_time"))[2]
-    timed = computed_once(typed, event_timestamp=instant, accident_dt=D.strict_date(F.col("accident_date")))
+    timed = typed.withColumn("event_timestamp", instant).withColumn("accident_dt", D.strict_date(F.col("accident_date")))
     return timed.withColumn("event_date", D.utc_date(F.col("event_timestamp")))
 
 

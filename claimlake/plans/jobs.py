@@ -95,7 +95,7 @@ def curate_job(lines: DataFrame, output_path: str, quarantine_path: str) -> Data
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CU.CURATED_COLUMNS)
+    return spark.read.schema(_curated_schema()).parquet(path).select(*CU.CURATED_COLUMNS)
 
 
 def lines_of_date(lines: DataFrame, run_date: dt.date) -> DataFrame:
@@ -237,8 +237,9 @@ def report_from_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_backfill(spark: SparkSession, root: str) -> DataFrame:
+    schema = _curated_schema() + ", batch_id int"
     try:
-        return spark.read.option("basePath", f"{root}/curated").parquet(f"{root}/curated").select(*CU.CURATED_COLUMNS)
+        return spark.read.schema(schema).parquet(f"{root}/curated").select(*CU.CURATED_COLUMNS)
     except Exception:
         return spark.createDataFrame([], _curated_schema())
 

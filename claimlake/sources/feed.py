@@ -33,6 +33,7 @@ KEY = ("feed_file", "line_number")
 
 # All eleven fields read as text; non-string values keep their JSON text.
 _TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in CLAIM_FIELDS])
+_WRAPPED_TEXT_SCHEMA = T.ArrayType(_TEXT_SCHEMA)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -50,44 +51,67 @@ def non_blank(lines: DataFrame) -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with ``is_corrupt`` and ``_record``.
+    """Non-blank lines with ``is_corrupt`` and ``_texts`` (the eleven fields as text).
 
-    ``_record`` maps each key of the object to its last value, keys sorted; it
-    is null on corrupt lines. Later steps read fields from it and write it back
-    as JSON, so every key keeps its original JSON type.
+    One JSON parse per line, evaluated once however many later steps use it.
+    ``_texts`` is null on corrupt lines.
     """
-    staged = computed_once(non_blank(lines), _wrapped=J.parse_object(F.col("line")))
+    staged = computed_once(non_blank(lines), _wrapped=J.parse_object(F.col("line"), _WRAPPED_TEXT_SCHEMA))
     ok = J.is_single_object(F.col("_wrapped"))
-    record = F.map_from_entries(J.last_entries(F.map_entries(F.col("_wrapped").getItem(0))))
-    texts = F.from_json(F.col("line"), _TEXT_SCHEMA)
-    return computed_once(staged, is_corrupt=~ok, _record=F.when(ok, record), _texts=F.when(ok, texts)).drop("_wrapped")
+    return staged.select(
+        *lines.columns, (~ok).alias("is_corrupt"), F.when(ok, F.col("_wrapped").getItem(0)).alias("_texts")
+    )
 
 
-def field_text(record: Column, texts: Column, name: str) -> Column:
+# Spark's string reading quotes bare non-finite number tokens; these are the tokens.
+_QUOTED_SPECIALS = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
+
+
+def field_text(texts: Column, name: str) -> Column:
     """A contract field's value as text: strings unchanged, numbers as written.
 
-    The text comes from Spark's string reading of the field, which keeps a
-    number's digits as Jackson prints them (``0.0`` stays ``0.0``). Bare
-    ``NaN`` and infinities, which that reading quotes, come from the variant.
+    Spark's string reading of a field keeps a number's digits as Jackson
+    prints them (``0.0`` stays ``0.0``) and gives objects and arrays as JSON.
     """
     plain = texts[name]
-    exact = J.variant_text(record[name])
-    quoted_special = plain.isin('"NaN"', '"Infinity"', '"-Infinity"') & (exact == F.regexp_replace(plain, '"', ""))
-    return F.when(quoted_special, exact).otherwise(plain)
+    fixed = F.when(plain == F.lit(next(iter(_QUOTED_SPECIALS))), F.lit("NaN"))
+    for quoted, token in list(_QUOTED_SPECIALS.items())[1:]:
+        fixed = fixed.when(plain == F.lit(quoted), F.lit(token))
+    return fixed.otherwise(plain)
 
 
 def extra_keys(record: Column) -> Column:
-    """The record's keys that are not contract fields, still sorted."""
+    """The record's keys that are not contract fields."""
     known = F.array(*[F.lit(k) for k in CLAIM_FIELDS])
     return F.map_filter(record, lambda k, v: ~F.array_contains(known, k))
 
 
+def with_record(parsed: DataFrame) -> DataFrame:
+    """Add ``_record``: every key of the object mapped to its last value, as variants.
+
+    Variants keep each value's JSON type, so the record can be written back
+    as JSON. Only steps that need the extra keys or the whole record select
+    it; column pruning drops the parse everywhere else.
+    """
+    raw = parsed.withColumn(
+        "_record_raw", F.when(~F.col("is_corrupt"), F.from_json(F.col("line"), "map<string,variant>"))
+    )
+    obj = F.col("_record_raw")
+    keys = F.map_keys(obj)
+    # Repeated keys are rare; only then does the (slower) last-value rebuild run.
+    record = F.when(F.size(F.array_distinct(keys)) == F.size(keys), obj).otherwise(
+        F.map_from_entries(J.last_entries(F.map_entries(obj)))
+    )
+    return raw.withColumn("_record", record).drop("_record_raw")
+
+
 def with_fields(parsed: DataFrame) -> DataFrame:
-    """Add the eleven contract fields as text and ``extra_json`` from ``_record``."""
-    record = F.col("_record")
-    extra = extra_keys(record)
-    fields = {name: field_text(record, F.col("_texts"), name) for name in CLAIM_FIELDS}
-    return computed_once(parsed, **fields, extra_json=F.when(F.size(extra) > 0, F.to_json(extra)))
+    """Add the eleven contract fields as text, ``_record`` and ``extra_json``."""
+    texts = F.col("_texts")
+    fields = [field_text(texts, name).alias(name) for name in CLAIM_FIELDS]
+    staged = with_record(parsed.select("*", *fields))
+    extra = extra_keys(F.col("_record"))
+    return staged.withColumn("extra_json", F.when(F.size(extra) > 0, F.to_json(extra)))
 
 
 TOLERANT_COLUMNS = ("feed_file", "line_number", "received_at", "is_corrupt", *CLAIM_FIELDS, "extra_json")
