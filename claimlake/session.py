@@ -79,3 +79,18 @@ def computed_once(df: DataFrame, **columns) -> DataFrame:
     """
     packed = F.struct(*[col.alias(name) for name, col in columns.items()])
     return df.select("*", F.inline(F.array(packed)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (JSON parsing) at least one task per core.
+
+    A large feed already arrives in thousands of splits and is left alone; a
+    small one stored in a few large row groups would otherwise be parsed by a
+    handful of tasks.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
