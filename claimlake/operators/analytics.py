@@ -226,3 +226,27 @@ def rolling_30day_claims_by_city(fact: DataFrame, dim_location: DataFrame) -> Da
         F.sum("_n").over(w).alias("claims_30d"),
         F.sum("_amount").over(w).cast(MONEY_SUM).alias("claimed_30d"),
     )
+
+
+def shared_vehicles_across_policies(fact: DataFrame, dim_vehicle: DataFrame, dim_policy: DataFrame) -> DataFrame:
+    """Vehicle ids whose claims name two or more policy ids: an investigation input.
+
+    Grouping is by exact id text (an id held under two surrogate keys is one
+    vehicle or policy). Distinct policies per vehicle come from a first
+    aggregation to (vehicle, policy) pairs, so a fleet vehicle with many
+    claims costs one pre-aggregated row per pair.
+    """
+    named = fact.join(dim_vehicle.select("vehicle_key", "vehicle_id"), "vehicle_key").join(
+        dim_policy.select("policy_key", "policy_id"), "policy_key"
+    )
+    pairs = named.groupBy("vehicle_id", "policy_id").agg(
+        F.count(F.lit(1)).alias("_claims"), F.sum("claim_amount").alias("_claimed")
+    )
+    per_vehicle = pairs.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("policy_count"),
+        F.sum("_claims").alias("claim_count"),
+        F.sum("_claimed").cast(MONEY_SUM).alias("total_claimed"),
+    )
+    return per_vehicle.filter(F.col("policy_count") > 1).orderBy(
+        F.desc("policy_count"), F.desc("claim_count"), F.asc("vehicle_id")
+    )

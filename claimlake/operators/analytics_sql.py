@@ -197,3 +197,14 @@ UNION ALL SELECT 'fact_claim', 'claim_key', CAST(claim_key AS VARCHAR), COUNT(*)
 UNION ALL SELECT 'fact_claim', 'claim_id', claim_id, COUNT(*)
   FROM dw_fact_claim WHERE claim_id IS NOT NULL GROUP BY claim_id HAVING COUNT(*) > 1
 """
+
+SHARED_VEHICLES_ACROSS_POLICIES_SQL = """
+SELECT v.vehicle_id, CAST(COUNT(DISTINCT p.policy_id) AS BIGINT) AS policy_count,
+       CAST(COUNT(*) AS BIGINT) AS claim_count, CAST(SUM(f.claim_amount) AS DECIMAL(26,2)) AS total_claimed
+FROM dw_fact_claim f
+JOIN dw_dim_vehicle v ON v.vehicle_key = f.vehicle_key
+JOIN dw_dim_policy p ON p.policy_key = f.policy_key
+GROUP BY v.vehicle_id
+HAVING COUNT(DISTINCT p.policy_id) > 1
+ORDER BY policy_count DESC, claim_count DESC, vehicle_id
+"""

@@ -345,6 +345,11 @@ def claim_amount_quantiles_by_type(spark: SparkSession, tables: str) -> DataFram
     return A.claim_amount_quantiles_by_type(_dw(spark, tables)["fact_claim"])
 
 
+def shared_vehicles_across_policies(spark: SparkSession, tables: str) -> DataFrame:
+    t = _dw(spark, tables)
+    return A.shared_vehicles_across_policies(t["fact_claim"], t["dim_vehicle"], t["dim_policy"])
+
+
 def rolling_30day_claims_by_city(spark: SparkSession, tables: str) -> DataFrame:
     t = _dw(spark, tables)
     return A.rolling_30day_claims_by_city(t["fact_claim"], t["dim_location"])

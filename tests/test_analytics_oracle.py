@@ -22,6 +22,7 @@ CASES = {
     "rolling_30day_claims_by_city": (T.rolling_30day_claims_by_city, S.ROLLING_30DAY_CLAIMS_BY_CITY_SQL),
     "check_foreign_keys": (T.check_foreign_keys, S.CHECK_FOREIGN_KEYS_SQL),
     "check_unique_keys": (T.check_unique_keys, S.CHECK_UNIQUE_KEYS_SQL),
+    "shared_vehicles_across_policies": (T.shared_vehicles_across_policies, S.SHARED_VEHICLES_ACROSS_POLICIES_SQL),
 }
 
 
