@@ -73,3 +73,44 @@ def test_check_dates_parse(spark, sf001, expected):
             r.reason == "invalid_date"
         )
         assert (r.reason == "invalid_date") == ("invalid_date" in want["reasons"])
+
+
+def test_quality_by_source_system(spark, sf001, expected):
+    want = {}
+    for v in expected.values():
+        src = None if v["corrupt"] else v["values"].get("source_system")
+        t, ok, dup = want.get(src, (0, 0, 0))
+        want[src] = (t + 1, ok + (v["disposition"] == "accepted"), dup + (v["disposition"] == "duplicate"))
+    got = {r.source_system: (r.total_records, r.valid_records, r.duplicate_records) for r in T.quality_by_source_system(spark, sf001).collect()}
+    assert got == want
+
+
+def test_daily_feed_quality_deduplicates_per_day(spark, sf001):
+    rows = pq.read_table(f"{sf001}/claim_feed.parquet").to_pylist()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r["feed_file"][-14:-6], []).append(r)
+    want = {}
+    for day, day_rows in by_day.items():
+        res = R.run(day_rows)
+        if res:
+            want[day] = (len(res), sum(1 for x in res if x["disposition"] == "accepted"))
+    got = {r.feed_date.strftime("%Y%m%d"): (r.total_records, r.valid_records) for r in T.daily_feed_quality(spark, sf001).collect()}
+    assert got == want
+
+
+def test_duplicate_claim_activity(spark, sf001, expected):
+    groups = {}
+    rows = {(r["feed_file"], r["line_number"]): r for r in pq.read_table(f"{sf001}/claim_feed.parquet").to_pylist()}
+    for key, v in expected.items():
+        cid = v["claim_id"]
+        if v["corrupt"] or cid in (None, ""):
+            continue
+        groups.setdefault(cid, []).append((rows[key], v["values"].get("status")))
+    want = {
+        cid: (len(g), len({r["line"] for r, _ in g}), len({s for _, s in g if s is not None}))
+        for cid, g in groups.items()
+        if len(g) >= 2
+    }
+    got = {r.claim_id: (r.line_count, r.distinct_texts, r.distinct_statuses) for r in T.duplicate_claim_activity(spark, sf001).collect()}
+    assert got == want
