@@ -114,3 +114,24 @@ def test_duplicate_claim_activity(spark, sf001, expected):
     }
     got = {r.claim_id: (r.line_count, r.distinct_texts, r.distinct_statuses) for r in T.duplicate_claim_activity(spark, sf001).collect()}
     assert got == want
+
+
+def test_late_arrival_report(spark, sf001, expected):
+    import datetime as dt
+
+    rows = {(r["feed_file"], r["line_number"]): r for r in pq.read_table(f"{sf001}/claim_feed.parquet").to_pylist()}
+    want = {}
+    for key, v in expected.items():
+        if v["disposition"] != "accepted":
+            continue
+        ts = dt.datetime.fromisoformat(v["record"]["event_time"])
+        if ts.tzinfo is None:
+            ts = ts.replace(tzinfo=dt.timezone.utc)
+        ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        received = rows[key]["received_at"].replace(tzinfo=None)
+        nxt = dt.datetime(ts.year + (ts.month == 12), ts.month % 12 + 1, 1)
+        delay = max(0, (received - ts) // dt.timedelta(days=1))
+        n, late, worst = want.get((ts.year, ts.month), (0, 0, 0))
+        want[(ts.year, ts.month)] = (n + 1, late + (received >= nxt), max(worst, delay))
+    got = {(r.event_year, r.event_month): (r.records, r.late_records, r.max_delay_days) for r in T.late_arrival_report(spark, sf001).collect()}
+    assert got == want
