@@ -17,7 +17,7 @@ from claimlake import contract as C
 from claimlake.operators import curate as CU
 from claimlake.operators import dedup, quality, rules
 from claimlake.session import checkpoint
-from claimlake.sources import feed, sinks
+from claimlake.sources import feed, landing, sinks
 from claimlake.sources.landing import feed_date
 
 VALIDATED_COLUMNS = (
@@ -31,6 +31,22 @@ VALIDATED_COLUMNS = (
 )
 
 
+def landed_lines(spark: SparkSession, landing_root: str, arrivals: DataFrame | None = None) -> DataFrame:
+    """Landed JSON-lines files read back in the landed-lines shape the jobs take.
+
+    ``line_number`` is each line's physical position in its file, however the
+    files are split. ``received_at`` comes from ``arrivals`` (``feed_file``,
+    ``line_number``, ``received_at``) when the landing system records it;
+    otherwise it is midnight UTC of the arrival date in the file name, so
+    arrival order falls back to file date, file and line.
+    """
+    lines = landing.read_landed_lines(spark, landing_root).withColumnRenamed("source_line", "line_number")
+    if arrivals is None:
+        return lines.withColumn("received_at", F.to_utc_timestamp(feed_date(F.col("feed_file")).cast("timestamp"), "UTC"))
+    times = arrivals.select("feed_file", "line_number", "received_at")
+    return lines.join(times, ["feed_file", "line_number"], "left").select("feed_file", "line_number", "received_at", "line")
+
+
 def contract_dispositions(
     lines: DataFrame, scope: tuple[str, ...] = (), accepted_before: DataFrame | None = None
 ) -> DataFrame:
