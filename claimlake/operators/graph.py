@@ -50,9 +50,11 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     )
     for _ in range(_MAX_ROUNDS):
         nxt = checkpoint(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct, so equal sizes plus one-sided inclusion
+        # means nothing changed; sizes of checkpointed data are cheap.
+        same = nxt.count() == current.count() and nxt.exceptAll(current).limit(1).count() == 0
         current = nxt
-        if changed == 0:
+        if same:
             break
     else:
         raise RuntimeError("connected components did not converge")
