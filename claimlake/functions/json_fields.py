@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlake.contract import CLAIM_FIELDS
-
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
@@ -29,38 +27,11 @@ def is_single_object(wrapped: Column) -> Column:
     return F.coalesce((F.size(wrapped) == 2) & wrapped.getItem(0).isNotNull(), F.lit(False))
 
 
-def last_value(entries: Column, key: str) -> Column:
-    """The variant value of the last entry named ``key`` (JSON allows repeats)."""
-    return F.try_element_at(F.filter(entries, lambda e: e["key"] == F.lit(key)), F.lit(-1))["value"]
-
-
-def variant_text(value: Column) -> Column:
-    """A variant as text: strings unchanged, numbers as written, others as JSON.
-
-    JSON null and absent keys both give null.
-    """
-    return value.cast("string")
-
-
-def extra_entries(entries: Column, known=CLAIM_FIELDS) -> Column:
-    """Entries whose key is not a contract field, last value per key, sorted by key."""
-    known_keys = F.array(*[F.lit(k) for k in known])
-    last_only = F.filter(
+def last_entries(entries: Column) -> Column:
+    """Map entries keeping only the last occurrence of each key (JSON allows repeats)."""
+    return F.filter(
         entries,
-        lambda e, i: ~F.array_contains(known_keys, e["key"])
-        & ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))), lambda x: x["key"] == e["key"]),
+        lambda e, i: ~F.exists(
+            F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))), lambda x: x["key"] == e["key"]
+        ),
     )
-    return F.array_sort(
-        last_only,
-        lambda l, r: F.when(l["key"] < r["key"], -1).when(l["key"] > r["key"], 1).otherwise(0),
-    )
-
-
-def entries_json(entries: Column) -> Column:
-    """A JSON object text from sorted map entries; null when there are none."""
-    return F.when(F.size(entries) > 0, F.to_json(F.map_from_entries(entries)))
-
-
-def last_entries(entries: Column) -> Column:
-    """All entries, keeping only the last occurrence of each key, sorted by key."""
-    return extra_entries(entries, known=())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake import contract as C
-from claimlake.functions.dates import date_key, date_of_key
+from claimlake.functions.dates import date_key
 from claimlake.functions.numbers import decimal_money
 from claimlake.operators.keys import dense_keys
 
@@ -249,7 +249,3 @@ def integrity_report(constraints: DataFrame, unique: DataFrame, orphans: DataFra
         F.count(F.lit(1)).alias("violations")
     )
     return c.unionByName(u).unionByName(o)
-
-
-def key_dates(fact: DataFrame) -> tuple[Column, Column]:
-    return date_of_key(F.col("accident_date_key")), date_of_key(F.col("event_date_key"))

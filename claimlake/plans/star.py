@@ -140,11 +140,6 @@ def loaded_fact(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*LOADED_COLUMNS)
 
 
-def _new_dimension_rows(incoming: DataFrame, existing: DataFrame, id_col: str, key_col: str) -> DataFrame:
-    keyed = W.surrogate_keys(incoming, existing, id_col, key_col)
-    return keyed
-
-
 def load_incremental(spark: SparkSession, batch: DataFrame, root: str, as_of) -> DataFrame:
     """Merge a batch of fact-ready rows into the warehouse at ``root``.
 
