@@ -42,7 +42,7 @@ LOADED_COLUMNS = (
 
 def create_star_schema(spark: SparkSession, root: str, namespace: str = C.WAREHOUSE_NAMESPACE) -> None:
     """Create the namespace and the five tables at ``root`` if absent; safe to repeat."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{root}'")
     for name in TABLES:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({DDL[name]}) USING parquet LOCATION '{root}/{name}'"
