@@ -33,7 +33,7 @@ def with_rounded_amounts(valid_records: DataFrame) -> DataFrame:
 
 
 def normalize_amounts(dispositions: DataFrame) -> DataFrame:
-    valid = dispositions.filter(F.col("valid"))
+    valid = rules.valid_only(dispositions)
     return with_rounded_amounts(valid).select("feed_file", "line_number", "claim_amount", "paid_amount")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimlake import contract as C
 from claimlake.functions import dates as D
 from claimlake.functions.numbers import numeric_value
+from claimlake.session import computed_once
 
 KEY = ("feed_file", "line_number")
 
@@ -163,6 +164,16 @@ def with_validation(records: DataFrame) -> DataFrame:
     )
 
 
+def valid_only(validated: DataFrame) -> DataFrame:
+    """Keep records the contract accepts, without copying the rules into the filter.
+
+    A plain filter on ``valid`` would be pushed below the projection that
+    computes the reasons, duplicating the whole rule set into one stage; the
+    flag is read through a one-row generator instead, so the rules run once.
+    """
+    return computed_once(validated, _keep=F.col("valid")).filter(F.col("_keep")).drop("_keep")
+
+
 def validate_claims(records: DataFrame) -> DataFrame:
     """Apply the whole contract: one row per record with its ordered reasons."""
     return with_validation(records).select(*KEY, "claim_id", "valid", "reasons")

@@ -403,7 +403,7 @@ def build_dim_location(spark: SparkSession, tables: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Keys for the policy ids of contract-valid records against the existing policy dimension."""
-    valid = rules.with_validation(_records(spark, tables)).filter(F.col("valid"))
+    valid = rules.valid_only(rules.with_validation(_records(spark, tables)))
     return W.surrogate_keys(valid, _dw(spark, tables)["dim_policy"], "policy_id", "policy_key")
 
 
