@@ -48,11 +48,18 @@ def landed_lines(spark: SparkSession, landing_root: str, arrivals: DataFrame | N
 
 
 def contract_dispositions(
-    lines: DataFrame, scope: tuple[str, ...] = (), accepted_before: DataFrame | None = None
+    lines: DataFrame,
+    scope: tuple[str, ...] = (),
+    accepted_before: DataFrame | None = None,
+    skew_safe: bool = False,
 ) -> DataFrame:
-    """Tolerant records with contract ``reasons``, ``valid`` and ``disposition``."""
+    """Tolerant records with contract ``reasons``, ``valid`` and ``disposition``.
+
+    ``skew_safe`` trades a second evaluation of the parsed records for
+    splitting a claim_id that holds a large share of all rows.
+    """
     records = rules.with_validation(feed.raw_records(lines))
-    return dedup.with_disposition(records, scope, accepted_before)
+    return dedup.with_disposition(records, scope, accepted_before, skew_safe)
 
 
 def accepted_rounded(dispositions: DataFrame) -> DataFrame:

@@ -135,3 +135,17 @@ def test_late_arrival_report(spark, sf001, expected):
         want[(ts.year, ts.month)] = (n + 1, late + (received >= nxt), max(worst, delay))
     got = {(r.event_year, r.event_month): (r.records, r.late_records, r.max_delay_days) for r in T.late_arrival_report(spark, sf001).collect()}
     assert got == want
+
+
+def test_skew_safe_deduplication_agrees(spark, sf001, expected):
+    from claimlake.operators import dedup, rules
+    from claimlake.sources import feed
+
+    lines = T._feed(spark, sf001)
+    validated = rules.with_validation(feed.raw_records(lines))
+    got = {
+        (r.feed_file, r.line_number): (r.disposition, list(r.reasons))
+        for r in dedup.with_disposition(validated, skew_safe=True).select("feed_file", "line_number", "disposition", "reasons").collect()
+    }
+    want = {k: (v["disposition"], v["final_reasons"]) for k, v in expected.items()}
+    assert got == want
