@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimlake.plans import from_tables as T
-from tests import contract_reference as R
+from tests import contract_in_python as R
 
 
 @pytest.fixture(scope="module")
