@@ -25,10 +25,11 @@ SEQUENCE_LENGTH = 2048
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 END_OF_TEXT_ID = 50256
-# How the vocabulary's byte-pair encoding cuts text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the vocabulary's byte-pair encoding cuts text into words, written so that the matcher never goes back.
+WORD_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 DIMENSIONS = 3
+FEATURES = 1024
 BITS = 16
 # Points are quantized over this many standard deviations to each side of zero.
 REACH = 4.0
@@ -47,15 +48,14 @@ def encoding(tokenizer_dir: str):
 
 @cache
 def _directions() -> np.ndarray:
-    """A random direction for each of 2**16 hashed tokens."""
-    return np.random.default_rng(7).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
+    """A random direction for each hashed token."""
+    return np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS))
 
 
 def document_point(ids: np.ndarray) -> np.ndarray:
     """The projection of a document's hashed, length-normalized token counts."""
-    tokens, counts = np.unique(ids & 0xFFFF, return_counts=True)
-    weights = np.log1p(counts).astype(np.float32)
-    return weights @ _directions()[tokens] / max(float(np.linalg.norm(weights)), 1e-9)
+    weights = np.log1p(np.bincount(ids & (FEATURES - 1), minlength=FEATURES))
+    return weights @ _directions() / max(float(np.linalg.norm(weights)), 1e-9)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -97,7 +97,7 @@ def _tokenized(docs: DataFrame, tokenizer_dir: str, end_id: int) -> DataFrame:
         end = np.array([end_id], np.uint16)
         for batch in slices(batches, "text"):
             ids = [
-                np.append(np.array(codec.encode(text or "", allowed_special="all"), np.uint16), end)
+                np.append(codec.encode_to_numpy(text or "", allowed_special="all").astype(np.uint16), end)
                 for text in batch.column("text").to_pylist()
             ]
             points = np.stack([document_point(x) for x in ids])

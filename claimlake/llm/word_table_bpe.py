@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from claimlake.llm.common import binary_array, slices, stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# How byte-level tokenizers of this family cut text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level tokenizers of this family cut text into words, written so that the matcher never goes back.
+WORD_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++\Z|\s+(?!\S)|\s"""
 # Text in one block, about; larger blocks repeat fewer words but need more memory.
 BLOCK_BYTES = 24 << 20
 # Shares in which a block's word list is dealt out.
-WORD_SHARES = 512
+WORD_SHARES = 128
 
 
 @cache
@@ -78,6 +78,32 @@ def _splitter(path: str):
     return split
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers as compressed bytes: all lowest bytes first, then the upper ones, which are nearly all zero."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _numbers(squeezed: bytes) -> np.ndarray:
+    size = int.from_bytes(squeezed[:8], "little")
+    planes = np.frombuffer(pa.decompress(squeezed[8:], 4 * size, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(4, size).T.copy().view("<u4").ravel()
+
+
+def _squeezed_words(words: list[str]) -> bytes:
+    lengths = _squeezed(np.fromiter(map(len, words), np.int64, len(words)))
+    text = "".join(words).encode()
+    sizes = len(lengths).to_bytes(8, "little") + len(text).to_bytes(8, "little")
+    return sizes + lengths + pa.compress(text, "zstd", asbytes=True)
+
+
+def _words(squeezed: bytes) -> list[str]:
+    cut, size = (int.from_bytes(squeezed[i : i + 8], "little") for i in (0, 8))
+    ends = np.cumsum(_numbers(squeezed[16 : 16 + cut]), dtype=np.int64).tolist()
+    text = pa.decompress(squeezed[16 + cut :], size, "zstd", asbytes=True).decode()
+    return [text[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+
 def _share(word: str) -> int:
     return zlib.crc32(word.encode()) % WORD_SHARES
 
@@ -116,30 +142,28 @@ def _blocks(docs: DataFrame, path: str, block_bytes: int) -> DataFrame:
         for i in order.tolist():
             dealt[shares[i]].append(i)
         lists = [
-            {"share": share, "words": [words[i] for i in members], "ranks": rank[members].tobytes()}
+            {"share": share, "words": _squeezed_words([words[i] for i in members]), "ranks": _squeezed(np.diff(rank[members], prepend=0))}
             for share, members in enumerate(dealt)
             if members
         ]
-        # The four bytes of the numbers apart from each other: the upper ones are nearly all zero.
-        planes = rank[positions].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([block]),
                 pa.array([ids], pa.list_(pa.int64())),
                 pa.array([counts], pa.list_(pa.int64())),
-                binary_array([pa.compress(planes, "zstd", asbytes=True)]),
+                binary_array([_squeezed(rank[positions])]),
                 pa.array([lists], lists_type),
             ],
             names=["block", "ids", "counts", "codes", "lists"],
         )
 
     lists_type = pa.list_(
-        pa.struct([("share", pa.int32()), ("words", pa.list_(pa.string())), ("ranks", pa.binary())])
+        pa.struct([("share", pa.int32()), ("words", pa.binary()), ("ranks", pa.binary())])
     )
     return docs.mapInArrow(
         task,
         "block long, ids array<long>, counts array<long>, codes binary, "
-        "lists array<struct<share: int, words: array<string>, ranks: binary>>",
+        "lists array<struct<share: int, words: binary, ranks: binary>>",
     )
 
 
@@ -150,13 +174,13 @@ def _encoded(lists: DataFrame, path: str) -> DataFrame:
         tokenizer, known = _tokenizer(path), {}
         for batch in batches:
             ids, sizes = [], []
-            for words in batch.column("words").to_pylist():
+            for words in map(_words, batch.column("words").to_pylist()):
                 new = [w for w in words if w not in known]
                 for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
                     known[word] = np.array(found.ids, np.uint32)
                 found = [known[w] for w in words]
-                sizes.append(np.fromiter(map(len, found), np.uint32, len(found)).tobytes())
-                ids.append(np.concatenate(found).tobytes())
+                sizes.append(_squeezed(np.fromiter(map(len, found), np.uint32, len(found))))
+                ids.append(_squeezed(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("block"), batch.column("ranks"), binary_array(sizes), binary_array(ids)],
                 names=["block", "ranks", "sizes", "ids"],
@@ -167,7 +191,9 @@ def _encoded(lists: DataFrame, path: str) -> DataFrame:
 
 def _joined_ids(found: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids of a block's words, and where the ids of each numbered word begin and how many they are."""
-    ranks, sizes, ids = (np.frombuffer(b"".join(x[k] for x in found), np.uint32) for k in ("ranks", "sizes", "ids"))
+    none = [np.empty(0, np.uint32)]
+    sizes, ids = (np.concatenate([_numbers(x[k]) for x in found] or none) for k in ("sizes", "ids"))
+    ranks = np.concatenate([np.cumsum(_numbers(x["ranks"]), dtype=np.int64) for x in found] or none)
     begins = np.empty(len(ranks), np.int64)
     lengths = np.empty(len(ranks), np.int64)
     begins[ranks] = np.cumsum(sizes, dtype=np.int64) - sizes
@@ -202,8 +228,7 @@ def encode_and_decode(
         for batch in batches:
             for block in range(batch.num_rows):
                 docs_, counts, codes, found_ = (batch.column(c)[block].as_py() for c in ("ids", "counts", "codes", "found"))
-                planes = np.frombuffer(pa.decompress(codes, 4 * sum(counts), "zstd", asbytes=True), np.uint8)
-                words = planes.reshape(4, -1).T.copy().view("<u4").ravel()
+                words = _numbers(codes)
                 ids, begins, lengths = _joined_ids(found_ or [])
                 at, out = 0, []
                 for doc, count in zip(docs_, counts, strict=True):
