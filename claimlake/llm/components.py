@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimlake.llm.common import stored
 
 
-def _roots(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def smallest_linked(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node of a small edge list with the smallest node it is linked with."""
     nodes, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
     a, b = ends[: len(src)], ends[len(src) :]
@@ -33,7 +33,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, roots = _roots(batch.column("src").to_numpy(), batch.column("dst").to_numpy())
+            nodes, roots = smallest_linked(batch.column("src").to_numpy(), batch.column("dst").to_numpy())
             keep = nodes != roots
             yield pa.RecordBatch.from_arrays([pa.array(nodes[keep]), pa.array(roots[keep])], names=["src", "dst"])
 

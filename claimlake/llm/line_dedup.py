@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from claimlake.llm.common import binary_array, slices, stored
 from claimlake.llm.components import connected_components
 from claimlake.llm.hashing import mix
-from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarest_first, rarity_slots, set_id, shingle_sets
+from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarest_first, rarity_slots, rarity_table, set_id, shingle_sets
 
 # Lines of one cluster compared in one piece, about.
 BLOCK_LINES = 1000
@@ -218,9 +218,7 @@ def remove_similar_lines(
     docs = docs.select(*[docs[c] for c in columns])
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     profile = stored(_profile(texts, ngram), "line-profile")
-    rarity = np.zeros(RARITY_SLOTS, np.int64)
-    for slot, count in profile.filter("slot is not null").groupBy("slot").agg(F.sum("count")).collect():
-        rarity[slot] = count
+    rarity = rarity_table(profile.filter("slot is not null"))
     lines = profile.filter("slot is null").select("id", "line", F.col("set_id"))
 
     keyed = _prefixes(texts, rarity, ngram, percent).groupBy("node").agg(F.first("keys").alias("keys"))

@@ -4,11 +4,10 @@ Two documents link when their sets of distinct word n-grams have a Jaccard simil
 cent. Documents with equal sets form one class, and only classes are compared:
 
 1. A prefix of each set, rarest n-grams first, must share an n-gram with the prefix of every set similar enough.
-   Rarity comes from a table of hashed counts over the whole corpus, of fixed size. Classes that share such an
-   n-gram, directly or through others, form a cluster.
-2. Clusters are split by set size into bands and, when large, into blocks. In each tile, hashed bitmap signatures
-   bound the overlap of two sets from above; pairs that may still link are decided by intersecting the sorted sets.
-   A tile reports only the links that join parts not joined before, never all pairs.
+   Rarity comes from a table of hashed counts over the whole corpus, of fixed size. Hashed bitmap signatures bound
+   the overlap of two sets from above, and classes that share such an n-gram and may still link form a cluster.
+2. Clusters are split by set size into bands and, when large, into blocks. In each tile, wider signatures leave fewer
+   pairs, and these are decided by intersecting the sorted sets. A tile reports only the links that join parts not joined before, never all pairs.
 3. A band of several blocks is compared in random blocks first, which joins nearly all near copies. What stays apart
    from the largest part is then compared with the whole band, tile by tile, so no link is missed.
 """
@@ -23,9 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm.common import binary_array, slices, stored
-from claimlake.llm.components import connected_components
-from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarest_first, rarity_slots, set_id, shingle_sets
+from claimlake.llm.components import connected_components, smallest_linked
+from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarest_first, rarity_slots, rarity_table, set_id, shingle_sets
 
+# Width of the signatures that are compared before documents meet, and the most classes compared so for one n-gram.
+SIGNATURE_BITS = 1024
+SHARED_BY = 512
 # Bytes of sorted sets in one tile, on average.
 TILE_BYTES = 6 << 20
 # Random ways in which a band of several blocks is cut before the exact comparison of what stays apart.
@@ -58,21 +60,78 @@ def _profile(docs: DataFrame, ngram: int) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, rarity: np.ndarray, ngram: int, percent: int) -> DataFrame:
-    """Per document its set id and the n-grams of its prefix."""
+    """Per document its set id and size, a bitmap signature of the set, and the n-grams of its prefix."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            keys, ids = [], []
+            keys, ids, sizes, maps = [], [], [], []
             for hashes in shingle_sets(batch.column("text"), ngram):
                 ordered = rarest_first(hashes, shared.value)
                 keys.append(ordered[: prefix_length(len(hashes), percent)].view(np.int64))
                 ids.append(set_id(hashes))
+                sizes.append(len(hashes))
+                maps.append(_parity(hashes, SIGNATURE_BITS).tobytes())
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), binary_array(ids), lists], names=["id", "set_id", "keys"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), binary_array(ids), pa.array(sizes), binary_array(maps), lists],
+                names=["id", "set_id", "size", "map", "keys"],
+            )
+
+    return docs.mapInArrow(task, "id long, set_id binary, size long, map binary, keys array<long>")
+
+
+def _may_link(sizes: np.ndarray, maps: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets a and b may be similar enough, judged by their sizes and the bits in which their bitmaps differ."""
+    both = sizes[a] + sizes[b]
+    differing = np.bitwise_count(maps[a] ^ maps[b]).sum(1, dtype=np.int64)
+    overlap = np.minimum((both - differing) // 2, np.minimum(sizes[a], sizes[b]))
+    return 100 * overlap >= percent * (both - overlap)
+
+
+def _candidates(classes: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that share an n-gram of their prefixes and that their signatures don't rule out."""
+    by_key = Window.partitionBy("key")
+    keyed = classes.select("node", F.explode("keys").alias("key"))
+    shared = stored(
+        keyed.select("node", "key", F.count("*").over(by_key).alias("n"), F.min("node").over(by_key).alias("first"))
+        .filter("n > 1"),
+        "shared-ngrams",
+    )
+    # An n-gram that very many prefixes share is not compared in pairs: its classes simply form one cluster.
+    hot = shared.filter((F.col("n") > SHARED_BY) & (F.col("node") != F.col("first")))
+    groups = (
+        shared.filter(F.col("n") <= SHARED_BY)
+        .join(classes.select("node", "size", "map"), "node")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("node", "size", "map")).alias("m"))
+        .select("m.node", "m.size", "m.map")
+    )
 
-    return docs.mapInArrow(task, "id long, set_id binary, keys array<long>")
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            lists = batch.column("node")
+            nodes, sizes = lists.flatten().to_numpy(), batch.column("size").flatten().to_numpy()
+            maps = np.frombuffer(b"".join(batch.column("map").flatten().to_pylist()), np.uint64).reshape(len(nodes), -1)
+            members = np.diff(lists.offsets.to_numpy())
+            end = np.repeat(np.cumsum(members), members)
+            later = end - np.arange(len(nodes)) - 1  # members of the same group after each one
+            found = []
+            for part in np.array_split(np.arange(len(nodes)), 1 + int(later.sum()) // 200_000):
+                a = np.repeat(part, later[part])
+                b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later[part]) - later[part], later[part])
+                possible = _may_link(sizes, maps, a, b, percent)
+                found.append(np.stack([nodes[a[possible]], nodes[b[possible]]]))
+            src, dst = np.concatenate(found, 1)
+            ends, roots = smallest_linked(src, dst)
+            yield pa.RecordBatch.from_arrays([pa.array(ends), pa.array(roots)], names=["src", "dst"])
+
+    return groups.mapInArrow(task, "src long, dst long").unionByName(
+        hot.select(F.col("node").alias("src"), F.col("first").alias("dst"))
+    )
 
 
 def _members(docs: DataFrame, ngram: int) -> DataFrame:
@@ -88,17 +147,19 @@ def _members(docs: DataFrame, ngram: int) -> DataFrame:
     return docs.mapInArrow(task, _MEMBER)
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A parity bitmap per set: bit b tells whether an odd number of elements hash to b.
+def _parity(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A bitmap whose bit b tells whether an odd number of elements hash to b.
 
-    Two bitmaps differ in at most as many bits as the sets differ in elements. The width follows the largest set of
-    the tile, since a fuller bitmap tells less.
+    Two bitmaps differ in at most as many bits as the sets differ in elements.
     """
+    bits = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
+
+
+def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    # As wide as the largest set of the tile, since a fuller bitmap tells less.
     width = max(64, 1 << int(np.ceil(np.log2(max(map(len, sets)) + 1))))
-    bits = np.zeros((len(sets), width), np.uint8)
-    for row, hashes in zip(bits, sets, strict=True):
-        row[:] = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
-    return np.packbits(bits, axis=1).view(np.uint64)
+    return np.stack([_parity(hashes, width) for hashes in sets])
 
 
 def tile_links(
@@ -119,10 +180,7 @@ def tile_links(
         to = to[(labels[to] != labels[i]) & (left[i] | left[to])]
         if not len(to):
             continue
-        differing = np.bitwise_count(maps[to] ^ maps[i]).sum(1, dtype=np.int64)
-        both = sizes[to] + sizes[i]
-        bound = (both - differing) // 2
-        to = to[100 * bound >= percent * (both - bound)]
+        to = to[_may_link(sizes, maps, to, np.full(len(to), i), percent)]
         while len(to):
             j, to = to[0], to[1:]
             overlap = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -207,21 +265,13 @@ def ngram_jaccard_join(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profile = stored(_profile(texts, ngram), "ngram-profile")
-    rarity = np.zeros(RARITY_SLOTS, np.int64)
-    for slot, count in profile.filter("slot is not null").groupBy("slot").agg(F.sum("count")).collect():
-        rarity[slot] = count
+    rarity = rarity_table(profile.filter("slot is not null"))
     rows = profile.filter("slot is null").select("id", "size", "set_id")
 
-    classes = (
-        _prefixes(texts, rarity, ngram, percent)
-        .filter("id is not null")
-        .groupBy("set_id")
-        .agg(F.min("id").alias("node"), F.first("keys").alias("keys"))
-    )
-    keyed = classes.select("node", F.explode("keys").alias("key"))
-    first = F.min("node").over(Window.partitionBy("key"))
-    shared = keyed.select("node", first.alias("first")).filter("node != first")
-    clusters = connected_components(shared.select(F.col("node").alias("src"), F.col("first").alias("dst")))
+    first = F.first(F.struct("size", "map", "keys")).alias("first")
+    classes = _prefixes(texts, rarity, ngram, percent).filter("id is not null and size > 0").groupBy("set_id")
+    classes = stored(classes.agg(F.min("id").alias("node"), first).select("node", "first.*"), "ngram-classes")
+    clusters = connected_components(_candidates(classes, percent))
 
     members = _members(
         texts.join(clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id"), ngram

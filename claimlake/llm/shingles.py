@@ -6,6 +6,8 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlake.llm.hashing import hash_spans, mix, text_bytes
 
@@ -64,11 +66,12 @@ def shingle_sets(texts: pa.Array, ngram: int, short: bool = True) -> list[np.nda
 
 # Slots of a table of hashed counts. It tells frequent shingles from rare ones at any corpus size: those that share a
 # slot add nearly the same to each, and a frequent one stands out.
-RARITY_SLOTS = 1 << 16
+RARITY_BITS = 18
+RARITY_SLOTS = 1 << RARITY_BITS
 
 
 def rarity_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(48)).astype(np.int64)
+    return (hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
 def rarest_first(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -84,3 +87,11 @@ def prefix_length(size: int, percent: int) -> int:
 def set_id(hashes: np.ndarray) -> bytes:
     """A 128-bit name of a sorted hash set."""
     return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
+
+
+def rarity_table(counts: DataFrame) -> np.ndarray:
+    """Sum up the rows ``slot``, ``count`` of all tasks; a table of fixed size."""
+    total = counts.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros(RARITY_SLOTS, np.int64)
+    table[total["slot"].to_numpy()] = total["count"].to_numpy()
+    return table
