@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.session import join_dimension
 
 MONEY_SUM = "decimal(26,2)"
 
@@ -61,7 +60,7 @@ def rounded_mean(total: Column, count: Column, places: int) -> Column:
 def join_fact_event_date(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Fact rows with the calendar attributes of their event date (inner join)."""
     cal = _calendar(dim_date).withColumnRenamed("date_key", "event_date_key")
-    return join_dimension(fact, cal, "event_date_key")
+    return fact.join(cal, "event_date_key")
 
 
 def join_fact_vehicle(fact: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def join_role_playing_dates(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Fact rows with accident and event calendar dates and the delay between them."""
     acc = dim_date.select(F.col("date_key").alias("accident_date_key"), F.col("full_date").alias("accident_full_date"))
     evt = dim_date.select(F.col("date_key").alias("event_date_key"), F.col("full_date").alias("event_full_date"))
-    joined = join_dimension(join_dimension(fact, acc, "accident_date_key"), evt, "event_date_key")
+    joined = fact.join(acc, "accident_date_key").join(evt, "event_date_key")
     return joined.withColumn("delay_days", F.datediff("event_full_date", "accident_full_date"))
 
 
@@ -99,7 +98,7 @@ def monthly_loss_ratio(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def loss_ratio_by_city_month(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame) -> DataFrame:
-    located = join_dimension(join_fact_event_date(fact, dim_date), dim_location.select("location_key", "city"), "location_key")
+    located = join_fact_event_date(fact, dim_date).join(dim_location.select("location_key", "city"), "location_key")
     grouped = located.groupBy("city", "year_number", "month_number").agg(*_money_totals())
     return _with_ratio(grouped)
 

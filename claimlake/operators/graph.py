@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from claimlake.session import checkpoint
 
-_MAX_ROUNDS = 64
-
 
 def _node(kind: int, key: str):
     # Policies get even ids and vehicles odd ids, so the two kinds never merge
@@ -48,7 +46,7 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     current = checkpoint(
         edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
     )
-    for _ in range(_MAX_ROUNDS):
+    while True:
         nxt = checkpoint(_small_star(_large_star(current)))
         # Both edge sets are distinct, so equal sizes plus one-sided inclusion
         # means nothing changed; sizes of checkpointed data are cheap.
@@ -56,8 +54,6 @@ def connected_labels(edges: DataFrame) -> DataFrame:
         current = nxt
         if same:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every edge points a node at its component's smallest id.
     labels = current.select(F.col("src").alias("node"), F.col("dst").alias("label"))
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("label"))

@@ -26,10 +26,8 @@ def dense_keys(ids: DataFrame, id_col: str, key_col: str, start=0, carry: bool =
     With ``carry`` the other columns ride along (ids must then be unique), so
     a table gets its keys without joining them back.
     """
-    source = ids if carry else ids.select(id_col)
+    source = ids if carry else ids.select(id_col).distinct()
     ranged = source.filter(F.col(id_col).isNotNull()).repartitionByRange(_partitions(ids), id_col)
-    if not carry:
-        ranged = ranged.dropDuplicates([id_col])
     fixed = checkpoint(ranged.sortWithinPartitions(id_col))
     others = [c for c in fixed.columns if c != id_col]
     placed = fixed.select(

@@ -143,12 +143,11 @@ def check_paid_within_claim(records: DataFrame) -> DataFrame:
 
 
 def check_dates_parse(records: DataFrame) -> DataFrame:
-    valid = _dates_valid()
     return _clean(records).select(
         *KEY,
         dates_parse_reason().alias("reason"),
         accident_date_value().alias("accident_dt"),
-        F.when(valid, event_local_date_value()).alias("event_local_date"),
+        event_local_date_value().alias("event_local_date"),
     )
 
 

@@ -143,6 +143,8 @@ def rule_disagreement(spark: SparkSession, tables: str) -> DataFrame:
     """
     lines = _feed(spark, tables)
     contract_side = rules.with_validation(feed.raw_records(lines))
+    # A corrupt line is either rejected by both rule sets or not checked by one of them.
+    contract_side = contract_side.filter(~F.col("is_corrupt"))
     typed = computed_once(contract_side, _typed=feed.typed_fields(F.col("line")))
     typed = typed.select(
         *feed.KEY, "line", "valid", "reasons", *[F.col("_typed")[n].alias(n) for n in C.CLAIM_FIELDS]

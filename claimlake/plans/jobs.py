@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,16 +151,24 @@ def daily_run(lines: DataFrame, run_date: dt.date, root: str) -> DataFrame:
 # ----------------------------------------------------------------- backfill
 
 
+def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet table, or None if nothing has been written there yet; any other failure to read is raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def _batch_id(dates: list[dt.date]) -> str:
     return dates[0].strftime("%Y%m%d")
 
 
 def _finished(spark: SparkSession, root: str) -> set[dt.date]:
-    try:
-        rows = spark.read.parquet(f"{root}/finished").select("feed_date").collect()
-    except Exception:
-        return set()
-    return {r.feed_date for r in rows}
+    finished = read_written(spark, f"{root}/finished")
+    return {r.feed_date for r in finished.select("feed_date").collect()} if finished is not None else set()
 
 
 def backfill_daily_runs(lines: DataFrame, root: str, days_per_batch: int = 1) -> DataFrame:
@@ -184,12 +193,9 @@ def backfill_daily_runs(lines: DataFrame, root: str, days_per_batch: int = 1) ->
     return read_backfill(spark, root)
 
 
-def _earlier_accepted(spark: SparkSession, root: str, batch: int) -> DataFrame | None:
-    try:
-        ids = spark.read.parquet(f"{root}/accepted_ids")
-    except Exception:
-        return None
-    return ids.filter(F.col("batch_id") < F.lit(int(batch))).select("claim_id")
+def _accepted_elsewhere(spark: SparkSession, root: str, batch: int) -> DataFrame | None:
+    ids = read_written(spark, f"{root}/accepted_ids")
+    return ids.filter(F.col("batch_id") != F.lit(int(batch))).select("claim_id") if ids is not None else None
 
 
 def _run_backfill_batch(spark: SparkSession, dated: DataFrame, batch_dates: list[dt.date], root: str) -> None:
@@ -207,10 +213,11 @@ def process_batch(lines: DataFrame, root: str, batch: int) -> None:
     Outputs go to ``batch_id=<batch>`` folders below ``accepted_ids``,
     ``curated`` (partitioned by event year and month), ``quarantine`` and
     ``report``; each is overwritten, so replaying a batch is harmless.
-    Earlier batches are those with a smaller ``batch_id``.
+    A claim accepted by any other batch is a duplicate here, also when an older
+    day lands after a newer one.
     """
     spark = lines.sparkSession
-    earlier = _earlier_accepted(spark, root, batch)
+    earlier = _accepted_elsewhere(spark, root, batch)
     dispositions = checkpoint(contract_dispositions(lines, accepted_before=earlier))
     accepted = accepted_rounded(dispositions)
     accepted.select("claim_id").write.mode("overwrite").parquet(f"{root}/accepted_ids/batch_id={batch}")
@@ -240,9 +247,8 @@ def report_from_batches(spark: SparkSession, root: str) -> DataFrame:
     """The quality report over every processed batch, from the per-batch counts."""
     from claimlake.sources.sinks import REPORT_SCHEMA
 
-    try:
-        counts = spark.read.parquet(f"{root}/report")
-    except Exception:
+    counts = read_written(spark, f"{root}/report")
+    if counts is None:
         return spark.createDataFrame([(0, 0, 0, 0.0, {})], REPORT_SCHEMA)
     totals = counts.agg(
         F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("total_records"),
@@ -261,10 +267,8 @@ def report_from_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def read_backfill(spark: SparkSession, root: str) -> DataFrame:
     schema = _curated_schema() + ", batch_id int"
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/curated").select(*CU.CURATED_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], _curated_schema())
+    curated = read_written(spark, f"{root}/curated", schema)
+    return curated.select(*CU.CURATED_COLUMNS) if curated is not None else spark.createDataFrame([], _curated_schema())
 
 
 def _curated_schema() -> str:

@@ -1,4 +1,4 @@
-"""Session helpers: time zone, scratch folders and size-checked joins."""
+"""Session helpers: time zone, scratch folders and one-time evaluation."""
 
 from __future__ import annotations
 
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 UTC = "UTC"
 
-# Largest row count a dimension may have before a join stops broadcasting it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def use_utc(spark: SparkSession) -> None:
     """Run date and time arithmetic in UTC, as the claim contract requires."""
@@ -50,20 +47,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_dimension(
-    fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    """Join a dimension, broadcasting it only when its row count is proven small.
-
-    The count is one cheap job over the dimension. Beyond ``max_rows`` the join
-    stays a shuffle join, which adaptive execution can still split when a key
-    is hot.
-    """
-    if dim.count() <= max_rows:
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

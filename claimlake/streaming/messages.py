@@ -39,14 +39,20 @@ def claim_messages(lines: DataFrame) -> DataFrame:
     )
 
 
+# Timestamps keep their microseconds, which decide the order of arrival.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def publish_messages(messages: DataFrame, topic: str) -> None:
     """Append messages to a file topic (JSON lines)."""
-    messages.select(*MESSAGE_SCHEMA.fieldNames()).write.mode("append").json(topic)
+    messages.select(*MESSAGE_SCHEMA.fieldNames()).write.mode("append").option(
+        "timestampFormat", TIMESTAMP_FORMAT
+    ).json(topic)
 
 
 def message_stream(spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over a file topic, in the order files were published."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(topic)

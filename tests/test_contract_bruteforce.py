@@ -68,10 +68,7 @@ def test_check_dates_parse(spark, sf001, expected):
         want = expected[(r.feed_file, r.line_number)]
         rec = want["record"]
         assert r.accident_dt == R.strict_date(rec.get("accident_date"))
-        local = R.event_local_date(rec.get("event_time"))
-        assert r.event_local_date == (local if r.accident_dt is not None or local is not None else None) or (
-            r.reason == "invalid_date"
-        )
+        assert r.event_local_date == R.event_local_date(rec.get("event_time"))
         assert (r.reason == "invalid_date") == ("invalid_date" in want["reasons"])
 
 

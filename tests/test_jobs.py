@@ -6,12 +6,14 @@ All claim lines here are made up for the tests.
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimlake.operators import quality
 from claimlake.plans import jobs
 from claimlake.session import fresh_dir
 from claimlake.sources import sinks
+from tests.test_rule_cases import BASE, lines_df
 from tests.test_streaming import _days
 
 
@@ -78,3 +80,18 @@ def test_daily_run_writes_its_outputs(spark):
     empty = jobs.daily_run(lines, dt.date(2026, 1, 1), fresh_dir(spark, "daily-empty"))
     assert empty.count() == 0
 
+
+
+def test_older_day_landing_late_adds_no_second_row(spark, tmp_path):
+    lines = lines_df(spark, [json.dumps({**BASE, "claim_id": "late-1"})])
+    for batch in (20260502, 20260501):
+        jobs.process_batch(lines, str(tmp_path), batch)
+    assert jobs.read_backfill(spark, str(tmp_path)).count() == 1
+
+
+def test_only_a_missing_table_counts_as_not_written(spark, tmp_path):
+    assert jobs.read_written(spark, str(tmp_path / "none")) is None
+    (tmp_path / "ids").mkdir()
+    (tmp_path / "ids" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="."):
+        jobs.read_written(spark, str(tmp_path / "ids"))
