@@ -78,10 +78,15 @@ def _splitter(path: str):
     return split
 
 
+@cache
+def _codec() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=9)
+
+
 def _squeezed(numbers: np.ndarray) -> bytes:
     """Unsigned numbers as compressed bytes: all lowest bytes first, then the upper ones, which are nearly all zero."""
     planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    return len(numbers).to_bytes(8, "little") + _codec().compress(planes, asbytes=True)
 
 
 def _numbers(squeezed: bytes) -> np.ndarray:
@@ -94,7 +99,7 @@ def _squeezed_words(words: list[str]) -> bytes:
     lengths = _squeezed(np.fromiter(map(len, words), np.int64, len(words)))
     text = "".join(words).encode()
     sizes = len(lengths).to_bytes(8, "little") + len(text).to_bytes(8, "little")
-    return sizes + lengths + pa.compress(text, "zstd", asbytes=True)
+    return sizes + lengths + _codec().compress(text, asbytes=True)
 
 
 def _words(squeezed: bytes) -> list[str]:
