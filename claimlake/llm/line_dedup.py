@@ -6,10 +6,10 @@ or, within a document, a smaller line number.
 
 1. Lines with equal token sets need no comparison: all but the first go.
 2. The first ones are joined on their prefixes: with tokens in order of rarity, matching lines share one of their first
-   few. Lines that share one, directly or through others, form a cluster.
-3. Within clusters, length and position filters leave out pairs that cannot match, and the token sets decide the rest.
-   A line is compared only until an earlier match is found. Large clusters are cut into blocks; lines without a match
-   in their own block are then compared with all others.
+   few. Sets too small to match any but an equal set are left out.
+3. Among the lines that share a token, the tokens left from there on bound the overlap, which leaves out most pairs; the
+   token sets decide the rest. Large groups are cut into blocks; lines without a match in their own block are then
+   compared with all others.
 """
 
 from __future__ import annotations
@@ -19,32 +19,50 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.common import binary_array, slices, stored
-from claimlake.llm.components import connected_components
 from claimlake.llm.hashing import mix
-from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarest_first, rarity_slots, rarity_table, set_id, shingle_sets
+from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarity_slots, rarity_table, shingle_table
 
-# Lines of one cluster compared in one piece, about.
+# Lines that share a token and are compared in one piece, about.
 BLOCK_LINES = 1000
 # Bits of the filter that keeps lines without candidates out of the second half of the work.
 FILTER_BITS = 1 << 20
+# Turns a token into a second, independent one for the other half of a set's name.
+_TWIN = np.uint64(0x5851F42D4C957F2D)
 
 
-def _lines(batch: pa.RecordBatch, ngram: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Row, line number and token set of each line; lines with fewer than ``ngram`` words have an empty set."""
-    texts = batch.column("text").cast(pa.large_string()).fill_null("")
-    split = pc.split_pattern(texts, "\n")
-    counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-    row = np.repeat(np.arange(len(counts)), counts)
-    number = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return row, number, shingle_sets(split.flatten(), ngram, short=False)
+class _Lines:
+    """The lines of a slice of texts: row and number of each, and the token sets of its distinct lines."""
 
+    def __init__(self, texts: pa.Array, ngram: int):
+        split = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), "\n")
+        counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        self.row = np.repeat(np.arange(len(counts)), counts)
+        self.number = np.arange(len(self.row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        distinct = split.flatten().dictionary_encode()
+        self.distinct = distinct.indices.to_numpy()
+        # All token sets one after another; that of distinct line i is tokens[starts[i] : starts[i] + sizes[i]].
+        self.tokens, self.sizes = shingle_table(distinct.dictionary, ngram)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
-def _node(name: bytes) -> int:
-    return int.from_bytes(name[:8], "big", signed=True)
+    def names(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent 64-bit hashes of each token set."""
+        return self._sums(self.tokens), self._sums(self.tokens ^ _TWIN)
+
+    def _sums(self, tokens: np.ndarray) -> np.ndarray:
+        total = np.append(np.uint64(0), np.cumsum(mix(tokens), dtype=np.uint64))
+        return mix(total[self.starts + self.sizes] - total[self.starts]).view(np.int64)
+
+    def chosen(self, lines: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the given distinct lines, rarest first within each line, and the place in ``lines`` of each."""
+        sizes = self.sizes[lines]
+        of = np.repeat(np.arange(len(lines)), sizes)
+        tokens = self.tokens[np.arange(len(of)) + np.repeat(self.starts[lines] - np.cumsum(sizes) + sizes, sizes)]
+        # Ties keep the order of hashes, so all sets are ordered alike.
+        return tokens[np.lexsort((rarity[rarity_slots(tokens)], of))], of
 
 
 def _profile(docs: DataFrame, ngram: int) -> DataFrame:
@@ -53,50 +71,50 @@ def _profile(docs: DataFrame, ngram: int) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(RARITY_SLOTS, np.int64)
         for batch in slices(batches, "text"):
-            row, number, sets = _lines(batch, ngram)
-            full = np.flatnonzero([len(s) for s in sets])
-            if not len(full):
-                continue
-            counts += np.bincount(rarity_slots(np.concatenate(sets)), minlength=RARITY_SLOTS)
-            names_ = binary_array([set_id(sets[i]) for i in full])
-            empty = pa.nulls(len(full), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row[full])), pa.array(number[full]), names_, empty, empty], names=names
-            )
+            lines = _Lines(batch.column("text"), ngram)
+            counts += np.bincount(rarity_slots(lines.tokens), minlength=RARITY_SLOTS)
+            full = np.flatnonzero(lines.sizes[lines.distinct])
+            sets = [pa.array(name[lines.distinct[full]]) for name in lines.names()]
+            places = [batch.column("id").take(pa.array(lines.row[full])), pa.array(lines.number[full])]
+            nothing = pa.nulls(len(full), pa.int64())
+            yield pa.RecordBatch.from_arrays([*places, *sets, nothing, nothing], names=names)
         used = np.flatnonzero(counts)
-        nothing = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [nothing, nothing, pa.nulls(len(used), pa.binary()), pa.array(used), pa.array(counts[used])], names=names
-        )
+        nothing = [pa.nulls(len(used), pa.int64())] * 4
+        yield pa.RecordBatch.from_arrays([*nothing, pa.array(used), pa.array(counts[used])], names=names)
 
-    names = ["id", "line", "set_id", "slot", "count"]
-    return docs.mapInArrow(task, "id long, line long, set_id binary, slot long, count long")
+    names = ["id", "line", "node", "twin", "slot", "count"]
+    return docs.mapInArrow(task, ", ".join(f"{name} long" for name in names))
 
 
 def _prefixes(docs: DataFrame, rarity: np.ndarray, ngram: int, percent: int) -> DataFrame:
+    """(key, node, rest): the tokens in the prefix of each token set, and how many tokens it has from there on."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
+    # A smaller set reaches the similarity with equal sets only.
+    least = -(-percent // (100 - percent)) if percent < 100 else np.iinfo(np.int64).max
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = {}
-            for tokens in _lines(batch, ngram)[2]:
-                if len(tokens) and (node := _node(set_id(tokens))) not in found:
-                    ordered = rarest_first(tokens, shared.value)
-                    found[node] = ordered[: prefix_length(len(tokens), percent)].view(np.int64)
-            if found:
-                offsets = np.cumsum([0, *map(len, found.values())]).astype(np.int32)
-                keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(list(found.values()))))
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), keys], names=["node", "keys"])
+            lines = _Lines(batch.column("text"), ngram)
+            nodes = lines.names()[0]
+            wanted = np.flatnonzero(lines.sizes >= max(least, 1))
+            tokens, of = lines.chosen(wanted, shared.value)
+            sizes = lines.sizes[wanted]
+            rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(tokens))
+            first = sizes[of] - rest < prefix_length(sizes, percent)[of]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tokens[first].view(np.int64)), pa.array(nodes[wanted][of[first]]), pa.array(rest[first])],
+                names=["key", "node", "rest"],
+            )
 
-    return docs.mapInArrow(task, "node long, keys array<long>")
+    return docs.mapInArrow(task, "key long, node long, rest long")
 
 
 def _filter_slots(nodes: np.ndarray) -> np.ndarray:
     return (mix(nodes.view(np.uint64)) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
 
 
-def _node_filter(clusters: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that has a bit for every node in ``clusters``."""
+def _node_filter(lines: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has a bit for every node in ``lines``."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(FILTER_BITS, bool)
@@ -107,56 +125,50 @@ def _node_filter(clusters: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(words[used])], names=["place", "word"])
 
     words = np.zeros(FILTER_BITS // 64, np.int64)
-    parts = clusters.select("node").mapInArrow(task, "place long, word long")
+    parts = lines.select("node").mapInArrow(task, "place long, word long")
     for place, word in parts.groupBy("place").agg(F.bit_or("word")).collect():
         words[place] = word
     return np.unpackbits(words.view(np.uint8)).astype(bool)
 
 
 def _tokens(docs: DataFrame, wanted: np.ndarray, rarity: np.ndarray, ngram: int) -> DataFrame:
-    """Token sets, rarest first, of the lines whose node is in the filter ``wanted``."""
+    """Token sets of the lines whose node is in the filter ``wanted``."""
     shared = docs.sparkSession.sparkContext.broadcast((wanted, rarity))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, counts = shared.value
         for batch in slices(batches, "text"):
-            found = {}
-            for tokens in _lines(batch, ngram)[2]:
-                if len(tokens):
-                    found.setdefault(_node(set_id(tokens)), tokens)
-            nodes = np.array(list(found), np.int64)
-            kept = nodes[bits[_filter_slots(nodes)]] if len(nodes) else nodes
-            sets = [rarest_first(found[node], counts).tobytes() for node in kept.tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(kept), binary_array(sets)], names=["node", "tokens"])
+            lines = _Lines(batch.column("text"), ngram)
+            nodes = lines.names()[0]
+            kept = np.flatnonzero(bits[_filter_slots(nodes)] & (lines.sizes > 0))
+            tokens, _ = lines.chosen(kept, counts)
+            sets = np.split(tokens, np.cumsum(lines.sizes[kept])[:-1]) if len(kept) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes[kept]), binary_array([t.tobytes() for t in sets])], names=["node", "tokens"]
+            )
 
     return docs.mapInArrow(task, "node long, tokens binary")
 
 
-def lines_match(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two token sets, both rarest first, are similar enough."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    needed = -(-percent * (len(a) + len(b)) // (100 + percent))
-    _, i, j = np.intersect1d(
-        a[: len(a) - needed + 1], b[: len(b) - needed + 1], assume_unique=True, return_indices=True
-    )
-    # After the first shared token, no more can be shared than the shorter rest holds.
-    if not len(i) or min(len(a) - i.min(), len(b) - j.min()) < needed:
-        return False
-    return len(np.intersect1d(a, b, assume_unique=True)) >= needed
-
-
-def with_earlier_match(
-    sets: list[np.ndarray], places: list[tuple[int, int]], percent: int, asked: np.ndarray
-) -> np.ndarray:
-    """For each set marked in ``asked``, whether a set at an earlier place matches it."""
-    order = sorted(range(len(sets)), key=places.__getitem__)
-    sizes = np.array([len(sets[i]) for i in order])
+def with_earlier_match(sets: list[np.ndarray], rest: np.ndarray, percent: int, asked: np.ndarray) -> np.ndarray:
+    """For each set marked in ``asked``, whether a set before it matches it.
+
+    All sets share a token, and ``rest`` says how many tokens each has from there on. Pairs that share an earlier token
+    too may be left out; they are found where that one is looked at.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, tokens = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.zeros(len(distinct), np.int64)
     found = np.zeros(len(sets), bool)
-    for at, i in enumerate(order):
-        if asked[i]:
-            near = (100 * np.minimum(sizes[:at], sizes[at]) >= percent * np.maximum(sizes[:at], sizes[at])).nonzero()[0]
-            found[i] = any(lines_match(sets[order[j]], sets[i], percent) for j in near)
+    for i in np.flatnonzero(asked[1:]) + 1:
+        needed = -(-percent * (sizes[:i] + sizes[i]) // (100 + percent))
+        possible = np.minimum(rest[:i], rest[i]) >= needed
+        if possible.any():
+            mine = tokens[starts[i] : starts[i] + sizes[i]]
+            own[mine] = 1
+            found[i] = (possible & (np.add.reduceat(own[tokens[: starts[i]]], starts[:i]) >= needed)).any()
+            own[mine] = 0
     return found
 
 
@@ -165,37 +177,41 @@ def _matched(tiles: DataFrame, percent: int) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = [np.empty(0, np.int64)]
             for row in range(batch.num_rows):
-                nodes, ids, lines, asked, tokens = (batch.column(i)[row].as_py() for i in range(5))
-                sets = [np.frombuffer(t, np.uint64) for t in tokens]
-                found = with_earlier_match(sets, list(zip(ids, lines, strict=True)), percent, np.array(asked))
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(nodes, np.int64)[found])], names=["node"])
-
-    rows = tiles.select("m.node", "m.id", "m.line", "m.asked", "m.tokens")
+                nodes, rest, asked = (
+                    batch.column(name)[row].values.to_numpy(zero_copy_only=False) for name in ("node", "rest", "asked")
+                )
+                sets = [np.frombuffer(t, np.uint64) for t in batch.column("tokens")[row].as_py()]
+                found.append(nodes[with_earlier_match(sets, rest, percent, asked)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], names=["node"])
+
+    rows = tiles.select(F.array_sort("m").alias("m")).select("m.node", "m.rest", "m.asked", "m.tokens")
     return rows.mapInArrow(task, "node long").distinct()
 
 
 def _near_repeats(members: DataFrame, percent: int, block_lines: int) -> DataFrame:
-    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / block_lines).alias("blocks"))
-    members = stored(members.join(blocks, "cluster"), "similar-lines")
-    packed = F.collect_list(F.struct("node", "id", "line", "asked", "tokens")).alias("m")
+    """Nodes that match an earlier one; ``members`` has key, blocks (pieces to cut the key's lines into) and the line."""
+    members = stored(members, "similar-lines")
+    # A line that meets itself comes first where it is asked about, so it isn't its own earlier match.
+    packed = F.collect_list(F.struct("id", "line", (~F.col("asked")).alias("other"), "asked", "node", "rest", "tokens")).alias("m")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    first = members.withColumn("asked", F.lit(True)).groupBy("cluster", block.alias("block")).agg(packed)
+    first = members.withColumn("asked", F.lit(True)).groupBy("key", "blocks", block.alias("block")).agg(packed)
     matched = stored(_matched(first, percent), "matched-lines")
     large = members.filter("blocks > 1")
     if large.isEmpty():
         return matched
-    # Lines without a match yet meet every block of their cluster.
+    # Lines without a match yet meet every block of their key.
     open_ = large.join(matched, "node", "left_anti")
-    sides = open_.groupBy("cluster").agg(F.ceil(F.count("*") / block_lines).alias("sides"))
+    sides = open_.groupBy("key").agg(F.ceil(F.count("*") / block_lines).alias("sides"))
     side = F.pmod(F.xxhash64("node", F.lit(1)), F.col("sides"))
-    asked = open_.join(sides, "cluster").select(
+    asked = open_.join(sides, "key").select(
         "*", side.alias("side"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asked")
     )
-    others = large.join(sides, "cluster").select(
+    others = large.join(sides, "key").select(
         "*", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("side"), block.alias("block"), F.lit(False).alias("asked")
     )
-    rest = asked.unionByName(others).groupBy("cluster", "side", "block").agg(packed)
+    rest = asked.unionByName(others).groupBy("key", "side", "block").agg(packed)
     return matched.unionByName(_matched(rest, percent)).distinct()
 
 
@@ -219,24 +235,24 @@ def remove_similar_lines(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     profile = stored(_profile(texts, ngram), "line-profile")
     rarity = rarity_table(profile.filter("slot is not null"))
-    lines = profile.filter("slot is null").select("id", "line", F.col("set_id"))
-
-    keyed = _prefixes(texts, rarity, ngram, percent).groupBy("node").agg(F.first("keys").alias("keys"))
-    keyed = keyed.select("node", F.explode("keys").alias("key"))
-    first = F.min("node").over(Window.partitionBy("key"))
-    shared = keyed.select(F.col("node").alias("src"), first.alias("dst")).filter("src != dst")
-    clusters = connected_components(shared).withColumnRenamed("component", "cluster")
-
-    firsts = lines.groupBy("set_id").agg(F.min(F.struct("id", "line")).alias("first"))
-    # A node is the first half of the set's name, read as a number.
-    node = F.conv(F.hex(F.substring("set_id", 1, 8)), 16, -10).cast("long")
-    firsts = stored(firsts.select("set_id", node.alias("node"), "first.*"), "first-lines")
-    tokens = _tokens(texts, _node_filter(clusters), rarity, ngram).groupBy("node").agg(F.first("tokens").alias("tokens"))
-    members = clusters.join(tokens, "node").join(firsts.drop("set_id"), "node")
+    lines = profile.filter("slot is null").select("id", "line", "node", "twin")
+    firsts = stored(lines.groupBy("node", "twin").agg(F.min(F.struct("id", "line")).alias("first")), "first-lines")
+
+    keyed = _prefixes(texts, rarity, ngram, percent).groupBy("key", "node").agg(F.max("rest").alias("rest"))
+    keyed = stored(keyed, "line-prefixes")
+    # Near copies share many tokens. Those that the same lines share count as one key, with the most tokens left.
+    group = keyed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("group"))
+    group = group.filter("n > 1").select("key", "group", F.ceil(F.col("n") / block_lines).alias("blocks"))
+    shared = keyed.join(group, "key").groupBy(F.col("group").alias("key"), "blocks", "node").agg(F.max("rest").alias("rest"))
+    shared = stored(shared, "shared-prefixes")
+    tokens = _tokens(texts, _node_filter(shared), rarity, ngram).groupBy("node").agg(F.first("tokens").alias("tokens"))
+    members = shared.join(tokens, "node").join(firsts.select("node", "first.*"), "node")
     near = _near_repeats(members, percent, block_lines).withColumn("near", F.lit(True))
 
-    kept = firsts.join(near, "node", "left").select("set_id", F.struct("id", "line").alias("first"), "near")
-    again = lines.join(kept, "set_id").filter(F.col("near").isNotNull() | (F.struct("id", "line") != F.col("first")))
+    kept = firsts.join(near, "node", "left")
+    again = lines.join(kept, ["node", "twin"]).filter(
+        F.col("near").isNotNull() | (F.struct("id", "line") != F.col("first"))
+    )
     removed = again.groupBy("id").agg(F.collect_set("line").alias("_removed"))
 
     text = F.col(f"`{text_col}`")

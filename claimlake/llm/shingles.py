@@ -40,30 +40,53 @@ def word_hashes(texts: pa.Array, inside_word: np.ndarray = NOT_SPACE) -> tuple[n
     return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
-def shingle_sets(texts: pa.Array, ngram: int, short: bool = True) -> list[np.ndarray]:
+def _ngram_hashes(words: np.ndarray, ngram: int) -> np.ndarray:
+    """A hash of the n-gram that begins at each word."""
+    full = max(len(words) - ngram + 1, 0)
+    grams = np.zeros(full, np.uint64)
+    for k, weight in enumerate(_weights(ngram)):
+        grams += words[k : k + full] * weight
+    return mix(grams)
+
+
+def _weights(ngram: int) -> np.ndarray:
+    return mix(np.arange(1, ngram + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def shingle_sets(texts: pa.Array, ngram: int) -> list[np.ndarray]:
     """The sorted distinct n-gram hashes of each text.
 
-    A text with fewer words is one n-gram, or has none if ``short`` is false; one without words has none.
+    A text with fewer words is one n-gram; one without words has none.
     """
     words, bounds = word_hashes(texts)
-    weights = mix(np.arange(1, ngram + 1, dtype=np.uint64)) | np.uint64(1)
-    full = max(len(words) - ngram + 1, 0)
-    grams = np.zeros(full, np.uint64)
-    for k in range(ngram):
-        grams += words[k : k + full] * weights[k]
-    grams = mix(grams)
+    grams = _ngram_hashes(words, ngram)
     sets = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if b - a >= ngram:
             sets.append(np.unique(grams[a : b - ngram + 1]))
-        elif b > a and short:
-            whole = np.sum(words[a:b] * weights[: b - a], keepdims=True, dtype=np.uint64)
+        elif b > a:
+            whole = np.sum(words[a:b] * _weights(ngram)[: b - a], keepdims=True, dtype=np.uint64)
             sets.append(mix(whole + np.uint64(b - a)))
         else:
             sets.append(grams[:0])
     return sets
 
 
+def shingle_table(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct n-gram hashes of many short texts, one text after another, and the number of each text.
+
+    A text with fewer words has none.
+    """
+    words, bounds = word_hashes(texts)
+    counts = np.maximum(np.diff(bounds) - ngram + 1, 0)
+    of = np.repeat(np.arange(len(counts)), counts)
+    grams = _ngram_hashes(words, ngram)[np.arange(len(of)) + np.repeat(bounds[:-1] - np.cumsum(counts) + counts, counts)]
+    grams = grams[np.lexsort((grams, of))]
+    new = np.ones(len(of), bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])
+    return grams[new], np.bincount(of[new], minlength=len(counts))
+
+
 # Slots of a table of hashed counts. It tells frequent shingles from rare ones at any corpus size: those that share a
 # slot add nearly the same to each, and a frequent one stands out.
 RARITY_BITS = 18
@@ -79,9 +102,9 @@ def rarest_first(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return hashes[np.argsort(counts[rarity_slots(hashes)], kind="stable")]
 
 
-def prefix_length(size: int, percent: int) -> int:
+def prefix_length(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     """How many elements of a set to look at: similar sets share one of them, since few elements may differ."""
-    return size - (size * percent + 99) // 100 + 1 if size else 0
+    return size - (size * percent + 99) // 100 + (size > 0)
 
 
 def set_id(hashes: np.ndarray) -> bytes:
