@@ -25,8 +25,8 @@ from claimlake.llm.common import binary_array, slices, stored
 from claimlake.llm.components import connected_components, smallest_linked
 from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarest_first, rarity_slots, rarity_table, set_id, shingle_sets
 
-# Width of the signatures that are compared before documents meet, and the most classes compared so for one n-gram.
-SIGNATURE_BITS = 1024
+# Least width of the signatures that are compared before documents meet, and the most classes compared so for one n-gram.
+SIGNATURE_BITS = 512
 SHARED_BY = 512
 # Bytes of sorted sets in one tile, on average.
 TILE_BYTES = 6 << 20
@@ -71,7 +71,7 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, ngram: int, percent: int) ->
                 keys.append(ordered[: prefix_length(len(hashes), percent)].view(np.int64))
                 ids.append(set_id(hashes))
                 sizes.append(len(hashes))
-                maps.append(_parity(hashes, SIGNATURE_BITS).tobytes())
+                maps.append(_parity(hashes, _signature_width(len(hashes))).tobytes())
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))
             yield pa.RecordBatch.from_arrays(
@@ -82,6 +82,26 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, ngram: int, percent: int) ->
     return docs.mapInArrow(task, "id long, set_id binary, size long, map binary, keys array<long>")
 
 
+def _signature_width(size: int) -> int:
+    # A bitmap much smaller than its set is full of chance and tells nothing.
+    return max(SIGNATURE_BITS, 1 << int(2 * size - 1).bit_length()) if size else SIGNATURE_BITS
+
+
+def _possible_links(sizes: np.ndarray, maps: list[bytes], a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """``_may_link`` for bitmaps of several widths; the wider one of two is folded to the width of the other."""
+    possible = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+    widths = np.array([len(m) for m in maps])
+    narrow = np.minimum(widths[a], widths[b])
+    for width in np.unique(narrow[possible]):
+        pairs = np.flatnonzero(possible & (narrow == width))
+        used, ends = np.unique(np.concatenate([a[pairs], b[pairs]]), return_inverse=True)
+        folded = np.stack(
+            [np.bitwise_xor.reduce(np.frombuffer(maps[i], np.uint64).reshape(-1, width // 8)) for i in used]
+        )
+        possible[pairs] = _may_link(sizes[used], folded, ends[: len(pairs)], ends[len(pairs) :], percent)
+    return possible
+
+
 def _may_link(sizes: np.ndarray, maps: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets a and b may be similar enough, judged by their sizes and the bits in which their bitmaps differ."""
     both = sizes[a] + sizes[b]
@@ -94,17 +114,20 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Links between classes that share an n-gram of their prefixes and that their signatures don't rule out."""
     by_key = Window.partitionBy("key")
     keyed = classes.select("node", F.explode("keys").alias("key"))
-    shared = stored(
-        keyed.select("node", "key", F.count("*").over(by_key).alias("n"), F.min("node").over(by_key).alias("first"))
-        .filter("n > 1"),
-        "shared-ngrams",
+    shared = keyed.select(
+        "node",
+        F.count("*").over(by_key).alias("n"),
+        F.min("node").over(by_key).alias("first"),
+        F.bit_xor(F.xxhash64("node")).over(by_key).alias("key"),
     )
+    # Near copies share many n-grams; those that the same classes share count as one.
+    shared = stored(shared.filter("n > 1").distinct(), "shared-ngrams")
     # An n-gram that very many prefixes share is not compared in pairs: its classes simply form one cluster.
     hot = shared.filter((F.col("n") > SHARED_BY) & (F.col("node") != F.col("first")))
     groups = (
         shared.filter(F.col("n") <= SHARED_BY)
         .join(classes.select("node", "size", "map"), "node")
-        .groupBy("key")
+        .groupBy("key", "n", "first")
         .agg(F.collect_list(F.struct("node", "size", "map")).alias("m"))
         .select("m.node", "m.size", "m.map")
     )
@@ -115,7 +138,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
                 continue
             lists = batch.column("node")
             nodes, sizes = lists.flatten().to_numpy(), batch.column("size").flatten().to_numpy()
-            maps = np.frombuffer(b"".join(batch.column("map").flatten().to_pylist()), np.uint64).reshape(len(nodes), -1)
+            maps = batch.column("map").flatten().to_pylist()
             members = np.diff(lists.offsets.to_numpy())
             end = np.repeat(np.cumsum(members), members)
             later = end - np.arange(len(nodes)) - 1  # members of the same group after each one
@@ -123,7 +146,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
             for part in np.array_split(np.arange(len(nodes)), 1 + int(later.sum()) // 200_000):
                 a = np.repeat(part, later[part])
                 b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later[part]) - later[part], later[part])
-                possible = _may_link(sizes, maps, a, b, percent)
+                possible = _possible_links(sizes, maps, a, b, percent)
                 found.append(np.stack([nodes[a[possible]], nodes[b[possible]]]))
             src, dst = np.concatenate(found, 1)
             ends, roots = smallest_linked(src, dst)
