@@ -1,10 +1,11 @@
 """Parse landed JSON lines with Spark's own JSON reader.
 
-The line is wrapped as ``[<line>,{}]`` and read as an array of objects: the
-line is exactly one JSON object when the wrapped array has two elements and
-the first is not null. Trailing text, a second value, a byte-order mark,
-single quotes or a non-object value all break that shape, while the sentinel
-``{}`` always parses. Reading the object as a struct of strings gives each
+The line is wrapped as ``[<line>,<end>]`` and read as an array of objects,
+where ``<end>`` is an object holding a hash of the line. The line is exactly
+one JSON object when the wrapped array has two elements, the first is not null
+and the second is that end. Trailing text, a second value, a byte-order mark,
+single quotes or a non-object value all break that shape, and text that closes
+the array itself cannot hold its own hash. Reading the object as a struct of strings gives each
 field's text (a repeated key keeps its last value); reading it as
 ``map<string,variant>`` keeps every key with its JSON type.
 """
@@ -17,14 +18,23 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
-def parse_object(line: Column, schema) -> Column:
-    """``[<line>,{}]`` parsed as an array of ``schema``; null when it is not valid JSON."""
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), schema, _STRICT_JSON)
+def _end_mark(line: Column) -> Column:
+    return F.xxhash64(line).cast("string")
 
 
-def is_single_object(wrapped: Column) -> Column:
+def parse_object(line: Column, schema, end_field: str) -> Column:
+    """``[<line>,<end>]`` parsed as an array of ``schema``; null when it is not valid JSON.
+
+    ``end_field`` is the text field of the schema that holds the mark of the end.
+    """
+    end = F.concat(F.lit(f',{{"{end_field}":"'), _end_mark(line), F.lit('"}]'))
+    return F.from_json(F.concat(F.lit("["), line, end), schema, _STRICT_JSON)
+
+
+def is_single_object(line: Column, wrapped: Column, end_field: str) -> Column:
     """True when the wrapped parse proves the line held exactly one JSON object."""
-    return F.coalesce((F.size(wrapped) == 2) & wrapped.getItem(0).isNotNull(), F.lit(False))
+    ended = F.get(wrapped, F.lit(1))[end_field] == _end_mark(line)
+    return F.coalesce((F.size(wrapped) == 2) & wrapped.getItem(0).isNotNull() & ended, F.lit(False))
 
 
 def last_entries(entries: Column) -> Column:

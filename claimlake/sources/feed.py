@@ -56,8 +56,9 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     One JSON parse per line, evaluated once however many later steps use it.
     ``_texts`` is null on corrupt lines.
     """
-    staged = computed_once(spread(non_blank(lines)), _wrapped=J.parse_object(F.col("line"), _WRAPPED_TEXT_SCHEMA))
-    ok = J.is_single_object(F.col("_wrapped"))
+    line, end_field = F.col("line"), CLAIM_FIELDS[0]
+    staged = computed_once(spread(non_blank(lines)), _wrapped=J.parse_object(line, _WRAPPED_TEXT_SCHEMA, end_field))
+    ok = J.is_single_object(line, F.col("_wrapped"), end_field)
     return staged.select(
         *lines.columns, (~ok).alias("is_corrupt"), F.when(ok, F.col("_wrapped").getItem(0)).alias("_texts")
     )
@@ -93,6 +94,8 @@ def with_record(parsed: DataFrame) -> DataFrame:
     as JSON. Only steps that need the extra keys or the whole record select
     it; column pruning drops the parse everywhere else.
     """
+    # Objects inside the record may repeat a key too; their last value counts as well.
+    parsed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = parsed.withColumn(
         "_record_raw", F.when(~F.col("is_corrupt"), F.from_json(F.col("line"), "map<string,variant>"))
     )
@@ -111,7 +114,9 @@ def with_fields(parsed: DataFrame) -> DataFrame:
     fields = [field_text(texts, name).alias(name) for name in CLAIM_FIELDS]
     staged = with_record(parsed.select("*", *fields))
     extra = extra_keys(F.col("_record"))
-    return staged.withColumn("extra_json", F.when(F.size(extra) > 0, F.to_json(extra)))
+    names = F.array_sort(F.map_keys(extra))
+    ordered = F.map_from_arrays(names, F.transform(names, lambda name: F.element_at(extra, name)))
+    return staged.withColumn("extra_json", F.when(F.size(extra) > 0, F.to_json(ordered)))
 
 
 TOLERANT_COLUMNS = ("feed_file", "line_number", "received_at", "is_corrupt", *CLAIM_FIELDS, "extra_json")
