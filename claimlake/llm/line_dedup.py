@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.common import binary_array, slices, stored
 from claimlake.llm.hashing import mix
-from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarity_slots, rarity_table, shingle_table
+from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarity_order, rarity_slots, rarity_table, shingle_table
 
 # Lines that share a token and are compared in one piece, about.
 BLOCK_LINES = 1000
@@ -56,13 +56,11 @@ class _Lines:
         total = np.append(np.uint64(0), np.cumsum(mix(tokens), dtype=np.uint64))
         return mix(total[self.starts + self.sizes] - total[self.starts]).view(np.int64)
 
-    def chosen(self, lines: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of the given distinct lines, rarest first within each line, and the place in ``lines`` of each."""
+    def chosen(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the given distinct lines, one line after another, and the place in ``lines`` of each."""
         sizes = self.sizes[lines]
         of = np.repeat(np.arange(len(lines)), sizes)
-        tokens = self.tokens[np.arange(len(of)) + np.repeat(self.starts[lines] - np.cumsum(sizes) + sizes, sizes)]
-        # Ties keep the order of hashes, so all sets are ordered alike.
-        return tokens[np.lexsort((rarity[rarity_slots(tokens)], of))], of
+        return self.tokens[np.arange(len(of)) + np.repeat(self.starts[lines] - np.cumsum(sizes) + sizes, sizes)], of
 
 
 def _profile(docs: DataFrame, ngram: int) -> DataFrame:
@@ -97,7 +95,8 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, ngram: int, percent: int) ->
             lines = _Lines(batch.column("text"), ngram)
             nodes = lines.names()[0]
             wanted = np.flatnonzero(lines.sizes >= max(least, 1))
-            tokens, of = lines.chosen(wanted, shared.value)
+            tokens, of = lines.chosen(wanted)
+            tokens = tokens[np.lexsort((rarity_order(tokens, shared.value), of))]
             sizes = lines.sizes[wanted]
             rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(tokens))
             first = sizes[of] - rest < prefix_length(sizes, percent)[of]
@@ -131,17 +130,17 @@ def _node_filter(lines: DataFrame) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8)).astype(bool)
 
 
-def _tokens(docs: DataFrame, wanted: np.ndarray, rarity: np.ndarray, ngram: int) -> DataFrame:
+def _tokens(docs: DataFrame, wanted: np.ndarray, ngram: int) -> DataFrame:
     """Token sets of the lines whose node is in the filter ``wanted``."""
-    shared = docs.sparkSession.sparkContext.broadcast((wanted, rarity))
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, counts = shared.value
+        bits = shared.value
         for batch in slices(batches, "text"):
             lines = _Lines(batch.column("text"), ngram)
             nodes = lines.names()[0]
             kept = np.flatnonzero(bits[_filter_slots(nodes)] & (lines.sizes > 0))
-            tokens, _ = lines.chosen(kept, counts)
+            tokens, _ = lines.chosen(kept)
             sets = np.split(tokens, np.cumsum(lines.sizes[kept])[:-1]) if len(kept) else []
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes[kept]), binary_array([t.tobytes() for t in sets])], names=["node", "tokens"]
@@ -245,7 +244,7 @@ def remove_similar_lines(
     group = group.filter("n > 1").select("key", "group", F.ceil(F.col("n") / block_lines).alias("blocks"))
     shared = keyed.join(group, "key").groupBy(F.col("group").alias("key"), "blocks", "node").agg(F.max("rest").alias("rest"))
     shared = stored(shared, "shared-prefixes")
-    tokens = _tokens(texts, _node_filter(shared), rarity, ngram).groupBy("node").agg(F.first("tokens").alias("tokens"))
+    tokens = _tokens(texts, _node_filter(shared), ngram).groupBy("node").agg(F.first("tokens").alias("tokens"))
     members = shared.join(tokens, "node").join(firsts.select("node", "first.*"), "node")
     near = _near_repeats(members, percent, block_lines).withColumn("near", F.lit(True))
 

@@ -72,8 +72,22 @@ def shingle_sets(texts: pa.Array, ngram: int) -> list[np.ndarray]:
     return sets
 
 
+def _repeats(grams: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Places of n-grams that occur earlier in the same text; ``of`` tells the text of each."""
+    # Few n-grams repeat, so one plain sort finds their values and only those are put in order by text.
+    keys = grams + of.astype(np.uint64) * _weights(1)
+    ordered = np.sort(keys)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
+        return np.empty(0, np.int64)
+    places = np.flatnonzero(twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys)
+    places = places[np.lexsort((grams[places], of[places]))]
+    same = (grams[places[1:]] == grams[places[:-1]]) & (of[places[1:]] == of[places[:-1]])
+    return places[1:][same]
+
+
 def shingle_table(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct n-gram hashes of many short texts, one text after another, and the number of each text.
+    """The distinct n-gram hashes of many short texts, one text after another, and the number of each text.
 
     A text with fewer words has none.
     """
@@ -81,10 +95,8 @@ def shingle_table(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(np.diff(bounds) - ngram + 1, 0)
     of = np.repeat(np.arange(len(counts)), counts)
     grams = _ngram_hashes(words, ngram)[np.arange(len(of)) + np.repeat(bounds[:-1] - np.cumsum(counts) + counts, counts)]
-    grams = grams[np.lexsort((grams, of))]
-    new = np.ones(len(of), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])
-    return grams[new], np.bincount(of[new], minlength=len(counts))
+    repeats = _repeats(grams, of)
+    return np.delete(grams, repeats), counts - np.bincount(of[repeats], minlength=len(counts))
 
 
 # Slots of a table of hashed counts. It tells frequent shingles from rare ones at any corpus size: those that share a
@@ -102,6 +114,14 @@ def rarest_first(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return hashes[np.argsort(counts[rarity_slots(hashes)], kind="stable")]
 
 
+def rarity_order(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Numbers that rise with the rarity order of hashes, a different one for each hash."""
+    ranks = np.empty(RARITY_SLOTS, np.uint64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(RARITY_SLOTS, dtype=np.uint64)
+    low = np.uint64(64 - RARITY_BITS)
+    return (ranks[rarity_slots(hashes)] << low) | (hashes & ((np.uint64(1) << low) - np.uint64(1)))
+
+
 def prefix_length(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     """How many elements of a set to look at: similar sets share one of them, since few elements may differ."""
     return size - (size * percent + 99) // 100 + (size > 0)
