@@ -138,8 +138,10 @@ def monthly_trend_changes(monthly: DataFrame) -> DataFrame:
 
 def repeat_claim_vehicles(fact: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
     """Vehicle ids with more than one fact row, biggest first."""
-    grouped = join_fact_vehicle(fact, dim_vehicle).groupBy("vehicle_id").agg(
-        F.count(F.lit(1)).alias("claim_count"), F.sum("claim_amount").cast(MONEY_SUM).alias("total_claimed")
+    # Grouped by key before the join, so a vehicle with very many claims is one row there.
+    per_key = fact.groupBy("vehicle_key").agg(F.count(F.lit(1)).alias("_n"), F.sum("claim_amount").alias("_claimed"))
+    grouped = join_fact_vehicle(per_key, dim_vehicle).groupBy("vehicle_id").agg(
+        F.sum("_n").alias("claim_count"), F.sum("_claimed").cast(MONEY_SUM).alias("total_claimed")
     )
     return grouped.filter(F.col("claim_count") > 1).orderBy(
         F.desc("claim_count"), F.desc("total_claimed"), F.asc("vehicle_id")
@@ -163,8 +165,9 @@ def reporting_delay_histogram(fact: DataFrame, dim_date: DataFrame) -> DataFrame
 
 def claim_frequency_by_policy(fact: DataFrame, dim_policy: DataFrame) -> DataFrame:
     """How many policies have one claim, two claims, and so on."""
-    per_policy = fact.join(dim_policy.select("policy_key", "policy_id"), "policy_key").groupBy("policy_id").agg(
-        F.count(F.lit(1)).alias("claims_per_policy")
+    per_key = fact.groupBy("policy_key").agg(F.count(F.lit(1)).alias("_n"))
+    per_policy = per_key.join(dim_policy.select("policy_key", "policy_id"), "policy_key").groupBy("policy_id").agg(
+        F.sum("_n").alias("claims_per_policy")
     )
     return per_policy.groupBy("claims_per_policy").agg(F.count(F.lit(1)).alias("policies"))
 
@@ -175,9 +178,12 @@ def top_policies_by_claimed(fact: DataFrame, dim_policy: DataFrame, k: int = 20)
     ``orderBy(...).limit(k)`` plans a per-task top-k merged once, so only k
     rows per task cross the network.
     """
-    per_policy = fact.join(dim_policy.select("policy_key", "policy_id"), "policy_key").groupBy("policy_id").agg(
-        F.sum("claim_amount").cast(MONEY_SUM).alias("total_claimed"),
-        F.count(F.lit(1)).alias("claim_count"),
+    per_pair = fact.groupBy("policy_key", "vehicle_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("claim_amount").alias("_claimed")
+    )
+    per_policy = per_pair.join(dim_policy.select("policy_key", "policy_id"), "policy_key").groupBy("policy_id").agg(
+        F.sum("_claimed").cast(MONEY_SUM).alias("total_claimed"),
+        F.sum("_n").alias("claim_count"),
         F.count_distinct("vehicle_key").alias("vehicle_count"),
     )
     top = per_policy.orderBy(F.desc("total_claimed"), F.asc("policy_id")).limit(k)

@@ -21,13 +21,13 @@ from claimlake.operators import dedup, quality, rules
 from claimlake.operators import graph as G
 from claimlake.operators import warehouse as W
 from claimlake.plans import jobs, star
-from claimlake.session import computed_once, fresh_dir, read_table, shared_root, use_utc
+from claimlake.session import computed_once, fresh_dir, read_table, shared_root, spread, use_utc
 from claimlake.sources import feed, landing, sinks
 
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables, "claim_feed")
+    return spread(read_table(spark, tables, "claim_feed"))
 
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from claimlake import contract as C
 from claimlake.operators import warehouse as W
 from claimlake.operators.keys import dense_keys
+from claimlake.plans.jobs import read_written
 from claimlake.session import checkpoint
 
 TABLES = ("dim_date", "dim_policy", "dim_vehicle", "dim_location", "fact_claim")
@@ -41,12 +42,13 @@ LOADED_COLUMNS = (
 
 
 def create_star_schema(spark: SparkSession, root: str, namespace: str = C.WAREHOUSE_NAMESPACE) -> None:
-    """Create the namespace and the five tables at ``root`` if absent; safe to repeat."""
+    """Create the namespace and the five tables if absent and let them show the data at ``root``; safe to repeat."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{root}'")
     for name in TABLES:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({DDL[name]}) USING parquet LOCATION '{root}/{name}'"
         )
+        spark.sql(f"ALTER TABLE {namespace}.{name} SET LOCATION '{root}/{name}'")
 
 
 def read_warehouse(spark: SparkSession, root: str, names=TABLES) -> dict[str, DataFrame]:
@@ -140,11 +142,30 @@ def loaded_fact(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*LOADED_COLUMNS)
 
 
+def _quarantine_repeats(dupes: DataFrame, batch: DataFrame, root: str, as_of) -> None:
+    """Store the repeats of a batch's first run; later runs of the same rows add nothing.
+
+    Runs before any claim is inserted, so a run that broke off is repeated with the same repeats.
+    """
+    row_hash = F.xxhash64(*batch.columns)
+    parts = batch.agg(F.count("*"), F.bit_xor(row_hash), F.sum(F.pmod(row_hash, F.lit(1 << 31)))).first()
+    name = "-".join(f"{(part or 0) % (1 << 64):x}" for part in parts)
+    spark = batch.sparkSession
+    done = read_written(spark, f"{root}/quarantined_batches", "batch string")
+    if done is not None and not done.filter(F.col("batch") == name).isEmpty():
+        return
+    rows = dupes.select(
+        "claim_id", F.lit(C.DUPLICATE_CLAIM_ID).alias("reason"), F.lit(as_of).cast("timestamp").alias("quarantined_at")
+    )
+    rows.distinct().write.mode("overwrite").parquet(f"{root}/quarantine/batch={name}")
+    spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(f"{root}/quarantined_batches")
+
+
 def load_incremental(spark: SparkSession, batch: DataFrame, root: str, as_of) -> DataFrame:
     """Merge a batch of fact-ready rows into the warehouse at ``root``.
 
     Claims already in the fact are quarantined (``quarantine``, reason
-    ``duplicate_claim_id``); the rest are inserted with keys above every
+    ``duplicate_claim_id``, once however often the batch is run); the rest are inserted with keys above every
     existing key. Existing ids keep their smallest key; new ids, new cities and
     missing calendar days are appended to the dimensions first. Existing rows
     are never rewritten. Returns one row per batch claim with its outcome and
@@ -186,14 +207,12 @@ def load_incremental(spark: SparkSession, batch: DataFrame, root: str, as_of) ->
     )
     facts = checkpoint(facts.select(*W.FACT_COLUMNS))
 
+    _quarantine_repeats(dupes, batch, root, as_of)
     _write(new_days, root, "dim_date", "append")
     _write(new_policy, root, "dim_policy", "append")
     _write(new_vehicle, root, "dim_vehicle", "append")
     _write(new_location, root, "dim_location", "append")
     _write(facts, root, "fact_claim", "append")
-    dupes.select("claim_id", F.lit(C.DUPLICATE_CLAIM_ID).alias("reason"), F.lit(as_of).cast("timestamp").alias("quarantined_at")).write.mode(
-        "append"
-    ).parquet(f"{root}/quarantine")
 
     inserted = facts.select(
         "claim_id", F.lit("inserted").alias("outcome"), "claim_key", "policy_key", "vehicle_key", "location_key"

@@ -64,16 +64,13 @@ def computed_once(df: DataFrame, **columns) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work (JSON parsing) at least one task per core.
+def spread(table: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (JSON parsing) on a stored table at least one task per core.
 
-    A large feed already arrives in thousands of splits and is left alone; a
+    A large table already arrives in thousands of splits and is left alone; a
     small one stored in a few large row groups would otherwise be parsed by a
-    handful of tasks.
+    handful of tasks. Only for tables as read: counting the tasks of a plan
+    with shuffles would run them.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from claimlake.contract import CLAIM_FIELDS
 from claimlake.functions import json_fields as J
-from claimlake.session import computed_once, spread
+from claimlake.session import computed_once
 
 # White space a blank line may hold: Java's \s plus the other characters
 # Python's str.strip() removes (information separators, NEL, no-break and
@@ -57,7 +57,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     ``_texts`` is null on corrupt lines.
     """
     line, end_field = F.col("line"), CLAIM_FIELDS[0]
-    staged = computed_once(spread(non_blank(lines)), _wrapped=J.parse_object(line, _WRAPPED_TEXT_SCHEMA, end_field))
+    staged = computed_once(non_blank(lines), _wrapped=J.parse_object(line, _WRAPPED_TEXT_SCHEMA, end_field))
     ok = J.is_single_object(line, F.col("_wrapped"), end_field)
     return staged.select(
         *lines.columns, (~ok).alias("is_corrupt"), F.when(ok, F.col("_wrapped").getItem(0)).alias("_texts")
@@ -148,5 +148,5 @@ def scan_json_typed(lines: DataFrame) -> DataFrame:
     boolean. Amounts take a JSON number; any other value nulls only that field.
     A line that is not a JSON object gives a row of nulls.
     """
-    parsed = computed_once(spread(non_blank(lines)), _typed=typed_fields(F.col("line")))
+    parsed = computed_once(non_blank(lines), _typed=typed_fields(F.col("line")))
     return parsed.select(*lines.columns, *[F.col("_typed")[name].alias(name) for name in CLAIM_FIELDS])

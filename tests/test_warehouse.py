@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from claimlake.contract import WAREHOUSE_NAMESPACE
 from claimlake.operators import warehouse as W
 from claimlake.operators.keys import dense_keys
 from claimlake.plans import star
@@ -76,6 +77,15 @@ def test_load_star_schema_then_incremental_rerun(spark):
     again = {r.claim_id: r.outcome for r in star.load_incremental(spark, batch, root, AS_OF).collect()}
     assert set(again.values()) == {"duplicate"}
     assert {n: df.count() for n, df in star.read_warehouse(spark, root).items()} == counts
+    assert sorted(r.claim_id for r in spark.read.parquet(f"{root}/quarantine").collect()) == ["c1", "c3"]
+
+
+def test_catalog_tables_show_the_latest_load(spark):
+    for claims in (["c1", "c2"], ["c3"]):
+        rows = _rows(spark).filter(F.col("claim_id").isin(claims))
+        star.load_star_schema(spark, rows, fresh_dir(spark, "star-test"), AS_OF)
+        shown = spark.table(f"{WAREHOUSE_NAMESPACE}.fact_claim")
+        assert sorted(r.claim_id for r in shown.collect()) == claims
 
 
 def test_row_constraints_and_report(spark):
