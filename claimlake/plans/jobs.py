@@ -213,12 +213,14 @@ def process_batch(lines: DataFrame, root: str, batch: int) -> None:
     Outputs go to ``batch_id=<batch>`` folders below ``accepted_ids``,
     ``curated`` (partitioned by event year and month), ``quarantine`` and
     ``report``; each is overwritten, so replaying a batch is harmless.
+    The quarantine keeps each record's whole line, so it can be repaired and sent again.
     A claim accepted by any other batch is a duplicate here, also when an older
     day lands after a newer one.
     """
     spark = lines.sparkSession
     earlier = _accepted_elsewhere(spark, root, batch)
-    dispositions = checkpoint(contract_dispositions(lines, accepted_before=earlier))
+    decided = contract_dispositions(lines, accepted_before=earlier)
+    dispositions = checkpoint(decided.drop("_texts", "_record", "extra_json"))
     accepted = accepted_rounded(dispositions)
     accepted.select("claim_id").write.mode("overwrite").parquet(f"{root}/accepted_ids/batch_id={batch}")
     curated = CU.curate_accepted(accepted)
@@ -230,10 +232,10 @@ def process_batch(lines: DataFrame, root: str, batch: int) -> None:
         .parquet(f"{root}/curated/batch_id={batch}")
     )
     rejected_contract = dispositions.filter(F.col("disposition") != C.ACCEPTED).select(
-        "feed_file", "line_number", "claim_id", "reasons", F.lit(None).cast("string").alias("quality_reason")
+        "feed_file", "line_number", "line", "claim_id", "reasons", F.lit(None).cast("string").alias("quality_reason")
     )
     rejected_triage = curated.filter(F.col("quality_reason").isNotNull()).select(
-        "feed_file", "line_number", "claim_id", F.array().cast("array<string>").alias("reasons"), "quality_reason"
+        "feed_file", "line_number", "line", "claim_id", F.array().cast("array<string>").alias("reasons"), "quality_reason"
     )
     rejected_contract.unionByName(rejected_triage).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch}")
     counts = dispositions.groupBy(

@@ -66,6 +66,8 @@ def test_backfill_equals_one_pass_and_resumes(spark):
     quarantine = spark.read.parquet(f"{root}/quarantine")
     dup = quarantine.filter(F.array_contains("reasons", "duplicate_claim_id")).select("feed_file", "line_number")
     assert dup.count() == dup.distinct().count() == 2
+    landed = lines.select("feed_file", "line_number", "line")
+    assert quarantine.join(landed, ["feed_file", "line_number", "line"]).count() == quarantine.count() > 0
 
 
 def test_daily_run_writes_its_outputs(spark):
