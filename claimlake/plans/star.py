@@ -65,7 +65,8 @@ def _write(df: DataFrame, root: str, name: str, mode: str) -> None:
     if name == "fact_claim":
         # Cluster fact files by event date, then policy, so date-range reads skip
         # files by min/max statistics (the role the row store's indexes played).
-        out = out.repartitionByRange("event_date_key").sortWithinPartitions("event_date_key", "policy_key")
+        # The claim key lets a busy day or policy spread over several tasks.
+        out = out.repartitionByRange("event_date_key", "policy_key", "claim_key").sortWithinPartitions("event_date_key", "policy_key")
     out.write.mode(mode).parquet(f"{root}/{name}")
 
 
