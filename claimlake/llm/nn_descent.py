@@ -2,8 +2,9 @@
 
 Every vector keeps a list of its nearest neighbours found so far. Neighbours of neighbours are likely neighbours, so each
 round compares the members of every vector's neighbourhood with each other and keeps the best. The first lists come
-from cells of random hyperplanes. A sample of vectors compared with all others audits the result; while it misses too
-many links, lists grow and the rounds go on.
+from cells of random hyperplanes. A sample of vectors compared with all others audits the result, in which every group
+of near copies counts the same, whatever its size. While too many links are missing, lists grow, new hyperplanes are
+drawn and the rounds go on.
 
 Vectors linked at the threshold form components. A list may be too short for all links of a vector, so within each
 component all vectors are compared once more, tile by tile, which counts every link.
@@ -11,6 +12,7 @@ component all vectors are compared once more, tile by tile, which counts every l
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +26,19 @@ from claimlake.llm.components import connected_components
 
 NEIGHBOURS = 10
 ROUNDS = 2
-# Hyperplane tables for the first lists, and about how many vectors share a cell.
-TABLES = 4
+# Hyperplane tables drawn at a time, and about how many vectors share a cell. A pair far from all other vectors is found
+# only in a cell that it shares: among 50,000 vectors, 16 tables miss 1 in 200 pairs with a cosine of 0.95.
+TABLES = 16
 CELL = 24
 # Members of a neighbourhood or component compared in one piece.
 TILE = 128
 COMPONENT_TILE = 512
-AUDITED = 1000
+# Vectors audited at first, and at most where these belong to too few groups of near copies.
+AUDITED = 4000
+MOST_AUDITED = 32000
+LEAST_GROUPS = 100
+# Audited vectors that are compared at a time.
+AUDIT_TILE = 1000
 LEAST_RECALL = 0.97
 
 
@@ -56,7 +64,7 @@ def _packed(vectors: DataFrame, kind: str) -> DataFrame:
     return vectors.mapInArrow(task, "id long, vector binary")
 
 
-def _cells(nodes: DataFrame, count: int, kind: str) -> DataFrame:
+def _cells(nodes: DataFrame, count: int, draw: int, kind: str) -> DataFrame:
     bits = max(1, int(np.log2(max(count, 2) / CELL)) + 1)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +77,7 @@ def _cells(nodes: DataFrame, count: int, kind: str) -> DataFrame:
             for length in np.unique(lengths):
                 own = np.flatnonzero(lengths == length)
                 unit = _unit([vectors[i] for i in own], kind)
-                planes = np.random.default_rng(int(length)).standard_normal((unit.shape[1], TABLES * bits))
+                planes = np.random.default_rng([int(length), draw]).standard_normal((unit.shape[1], TABLES * bits))
                 sides = (unit @ planes > 0).reshape(len(own), TABLES, bits)
                 codes = (sides * (1 << np.arange(bits))).sum(2) + (np.arange(TABLES) << bits)
                 codes = codes * 65536 + length % 65536
@@ -142,31 +150,57 @@ def _refined(lists: DataFrame, nodes: DataFrame, keep: int, kind: str) -> DataFr
     return stored(_best(lists.unionByName(found), keep), "neighbours")
 
 
-def _recall(nodes: DataFrame, components: DataFrame, count: int, threshold: float, kind: str) -> float:
-    """Of the links of a sample of vectors, found by comparing it with all, the share that lies within components."""
-    sample = nodes.filter(share_below(F.col("node"), F.lit(AUDITED / max(count, 1)))).select("node", "vector").collect()
-    if not sample:
-        return 1.0
-    ids = np.array([row.node for row in sample])
-    by_length: dict[int, np.ndarray] = {}
-    for i, row in enumerate(sample):
-        by_length.setdefault(len(row.vector), []).append(i)
-    queries = {n: (ids[own], _unit([bytes(sample[i].vector) for i in own], kind)) for n, own in by_length.items()}
+def found_share(nodes: DataFrame, components: DataFrame, count: int, threshold: float, kind: str) -> float:
+    """The share of links that lie within components, from a sample of vectors compared with all.
+
+    A vector with n links counts as 1 / (n + 1), so each group of near copies counts about the same. The sample grows
+    until it stands for enough groups.
+    """
+    known = components.select("node", "component")
+    placed = nodes.select("node", "vector").join(known, "node", "left")
+    placed = placed.select("node", "vector", F.coalesce("component", "node").alias("component"))
+    audited = AUDITED
+    while True:
+        share, groups = _audit(placed, audited / max(count, 1), threshold, kind)
+        if groups >= LEAST_GROUPS or audited >= min(count, MOST_AUDITED):
+            return 1.0 if share is None else share
+        audited = MOST_AUDITED
+
+
+def _audit(placed: DataFrame, part: float, threshold: float, kind: str) -> tuple[float | None, float]:
+    """Found share of the links of a random part of the vectors, None without links, and how many groups they stand for."""
+    sample = placed.filter(share_below(F.col("node"), F.lit(part))).toArrow()
+    by_length: dict[int, list[int]] = {}
+    for i, vector in enumerate(sample["vector"]):
+        by_length.setdefault(len(vector.as_py()), []).append(i)
+    asked = [
+        (length, sample.take(own[i : i + AUDIT_TILE]).combine_chunks())
+        for length, own in by_length.items()
+        for i in range(0, len(own), AUDIT_TILE)
+    ]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors, nodes_ = batch.column("vector").to_pylist(), batch.column("node").to_numpy()
-            lengths = np.array([len(v) for v in vectors])
-            for length, (asked, unit) in queries.items():
-                own = np.flatnonzero(lengths == length)
-                if len(own):
-                    a, b = np.nonzero(_unit([vectors[i] for i in own], kind) @ unit.T >= threshold)
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes_[own[a]]), pa.array(asked[b])], names=["a", "b"])
+            vectors, ids = batch.column("vector").to_pylist(), batch.column("node").to_numpy()
+            of, lengths = batch.column("component").to_numpy(), np.array([len(v) for v in vectors])
+            units = {n: _unit([vectors[i] for i in np.flatnonzero(lengths == n)], kind) for n in np.unique(lengths)}
+            for length, queries in asked:
+                if length not in units:
+                    continue
+                own = lengths == length
+                nodes, components = queries["node"].to_numpy(), queries["component"].to_numpy()
+                linked = _unit(queries["vector"].to_pylist(), kind) @ units[length].T >= threshold
+                linked &= nodes[:, None] != ids[own]
+                found = linked & (components[:, None] == of[own])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes), pa.array(linked.sum(1)), pa.array(found.sum(1))], names=["node", "links", "found"]
+                )
 
-    links = nodes.select("node", "vector").mapInArrow(task, "a long, b long").filter("a != b")
-    of = lambda side: components.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-    both = links.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    return both.agg(F.avg(F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("double"))).first()[0] or 1.0
+    links = placed.mapInArrow(task, "node long, links long, found long")
+    links = links.groupBy("node").agg(F.sum("links").alias("links"), F.sum("found").alias("found")).filter("links > 0")
+    weight = 1 / (F.col("links") + 1)
+    share, groups = links.agg(F.sum(weight * F.col("found") / F.col("links")) / F.sum(weight), F.sum(weight)).first()
+    return share, groups or 0.0
 
 
 def _links_within(nodes: DataFrame, components: DataFrame, threshold: float, kind: str) -> DataFrame:
@@ -221,13 +255,15 @@ def near_duplicate_vectors(
     nodes = stored(nodes.agg(F.min("id").alias("node"), F.count("*").alias("weight")), "vector-nodes")
     count = nodes.count()
 
-    lists = stored(_best(_compared(_cells(nodes, count, kind), nodes, None, neighbours, kind), neighbours), "neighbours")
-    while True:
+    lists = None
+    for draw in itertools.count():
+        found = _compared(_cells(nodes, count, draw, kind), nodes, None, neighbours, kind)
+        lists = stored(_best(found if lists is None else lists.unionByName(found), neighbours), "neighbours")
         for _ in range(ROUNDS):
             lists = _refined(lists, nodes, neighbours, kind)
         near = lists.filter(F.col("similarity") >= threshold)
         components = connected_components(near.select(F.col("node").alias("src"), F.col("neighbour").alias("dst")))
-        if neighbours >= count or _recall(nodes, components, count, threshold, kind) >= LEAST_RECALL:
+        if neighbours >= count or found_share(nodes, components, count, threshold, kind) >= LEAST_RECALL:
             break
         neighbours *= 2
 

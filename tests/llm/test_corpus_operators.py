@@ -13,7 +13,7 @@ from claimlake.llm.curve_packing import pack_along_curve
 from claimlake.llm.language_id import identify_languages, learn_languages
 from claimlake.llm.line_dedup import remove_similar_lines
 from claimlake.llm.ngram_jaccard_join import ngram_jaccard_join
-from claimlake.llm.nn_descent import near_duplicate_vectors
+from claimlake.llm.nn_descent import found_share, near_duplicate_vectors
 from claimlake.llm.pii_surrogates import replace_entities
 from claimlake.llm.syncmers import compare_with_edited
 from claimlake.llm.toxicity import learn_toxicity, score_toxicity
@@ -158,6 +158,30 @@ def test_vector_links_equal_all_pairs(spark):
         assert (r.n_links, r.component_id) == ((0, r.vec_id) if alone else (linked[r.vec_id].sum(), want[r.vec_id]))
 
 
+def test_isolated_vector_pairs_are_found(spark):
+    random_ = np.random.default_rng(5)
+    base = random_.standard_normal((3000, 64))
+    pairs = base[:600] + 0.3 * random_.standard_normal((600, 64))
+    group = base[-1] + 0.1 * random_.standard_normal((300, 64))
+    vectors = np.concatenate([base, pairs, group])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(rows).collect()}
+    assert got == dict(enumerate(linked.sum(1).tolist()))
+
+
+def test_audit_sees_lost_pairs_beside_a_large_group(spark):
+    random_ = np.random.default_rng(6)
+    base = random_.standard_normal((20, 64))
+    vectors = np.concatenate([base, base + 0.01, base[0] + 0.01 * random_.standard_normal((400, 64))])
+    nodes = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(vectors)], "node long, vector binary")
+    group = [(i, 0) for i in (0, 20, *range(40, 440))]
+    share = lambda found: found_share(nodes, spark.createDataFrame(found, "node long, component long"), 440, 0.95, "<f8")
+    assert share(group) < 0.1 and share([]) == 0
+    assert share(group + [(i, i % 20) for i in range(1, 40) if i != 20]) == 1
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     rows = [
