@@ -1,8 +1,8 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-A line's tokens are its distinct word n-grams. Two lines match when their token sets have a Jaccard similarity of at
-least ``percent`` per cent; of matching lines, all that have an earlier match go. Earlier means a smaller document id
-or, within a document, a smaller line number.
+A line's tokens are its distinct word n-grams; a line with fewer words is one token as a whole. Two lines match when
+their token sets have a Jaccard similarity of at least ``percent`` per cent; of matching lines, all that have an earlier
+match go. Earlier means a smaller document id or, within a document, a smaller line number.
 
 1. Lines with equal token sets need no comparison: all but the first go.
 2. The first ones are joined on their prefixes: with tokens in order of rarity, matching lines share one of their first
@@ -224,8 +224,8 @@ def remove_similar_lines(
 ) -> DataFrame:
     """``docs`` without the lines that match an earlier one; adds n_lines (before) and removed_lines.
 
-    Lines end at line feeds. Lines with fewer than ``ngram`` words say too little to be repeats and always stay, and so
-    do documents that lose all their lines, with an empty text. Null texts stay null and have no lines. Documents with a
+    Lines end at line feeds. Lines with fewer than ``ngram`` words match only lines of the same words, and lines without
+    words always stay. So do documents that lose all their lines, with an empty text. Null texts stay null and have no lines. Documents with a
     null id are neither compared nor changed; rows with a repeated id count as one document. Columns named n_lines or
     removed_lines are replaced; all others are kept.
     """

@@ -89,12 +89,22 @@ def _repeats(grams: np.ndarray, of: np.ndarray) -> np.ndarray:
 def shingle_table(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-gram hashes of many short texts, one text after another, and the number of each text.
 
-    A text with fewer words has none.
+    A text with fewer words is one n-gram; one without words has none.
     """
     words, bounds = word_hashes(texts)
-    counts = np.maximum(np.diff(bounds) - ngram + 1, 0)
+    lengths = np.diff(bounds)
+    short = np.flatnonzero((lengths > 0) & (lengths < ngram))
+    whole = lengths[short].astype(np.uint64)
+    for k, weight in enumerate(_weights(ngram)[:-1]):
+        longer = lengths[short] > k
+        whole[longer] += words[bounds[short[longer]] + k] * weight
+    # The n-grams of short texts stand behind those that begin at each word.
+    grams = np.concatenate([_ngram_hashes(words, ngram), mix(whole)])
+    begins = bounds[:-1].copy()
+    begins[short] = len(grams) - len(short) + np.arange(len(short))
+    counts = np.where(lengths > 0, np.maximum(lengths - ngram + 1, 1), 0)
     of = np.repeat(np.arange(len(counts)), counts)
-    grams = _ngram_hashes(words, ngram)[np.arange(len(of)) + np.repeat(bounds[:-1] - np.cumsum(counts) + counts, counts)]
+    grams = grams[np.arange(len(of)) + np.repeat(begins - np.cumsum(counts) + counts, counts)]
     repeats = _repeats(grams, of)
     return np.delete(grams, repeats), counts - np.bincount(of[repeats], minlength=len(counts))
 

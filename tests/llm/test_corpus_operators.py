@@ -80,7 +80,7 @@ def test_line_dedup_equals_all_pairs(spark, block_lines):
     for i, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
-            found = shingles(line) if len(line.split()) > 4 else set()
+            found = shingles(line)
             if not any(similar(found, s) for s in seen):
                 kept.append(line)
             seen.append(found)
@@ -89,6 +89,12 @@ def test_line_dedup_equals_all_pairs(spark, block_lines):
     assert {r.doc_id: r.text for r in remove_similar_lines(docs, block_lines=block_lines).collect()} == want
 
 
+def test_short_lines_go_with_exact_repeats_only(spark):
+    rows = [(1, "All rights reserved.\n\nOne"), (2, "all rights  reserved.\n\nreserved. rights All\nOne two"), (3, "一行没有空格的文字\nOne"), (4, "一行没有空格的文字\n \nnew")]
+    got = {r.doc_id: r.text for r in remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\nreserved. rights All\nOne two", 3: "一行没有空格的文字", 4: " \nnew"}
+
+
 TRICKY = [
     (1, "It's  we'LL 'tis\n\n x　y \t<|endoftext|> z "), (2, None), (3, ""), (4, "é😀½² 12,5"), (None, "word"), (4, "  "),
 ]
