@@ -96,6 +96,8 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         text("fingerprint"),
         text("edited_fingerprint"),
+        text("character_fingerprint"),
+        text("edited_character_fingerprint"),
         "near_edited",
         "near_next",
     )

@@ -3,6 +3,9 @@
 A text's words are the letters of the sequence. A run of K words is chosen as an anchor if, of the runs of S words in
 it, the one with the smallest hash is the first or the last. The choice depends on those K words alone, so a passage
 keeps its anchors wherever it stands, and an edit changes only the anchors that touch it.
+
+Short texts have few words to compare. They and texts up to twice as long have a second fingerprint in which characters
+are the letters of the sequence; a short text is compared by it with all texts that have one, and by words with others.
 """
 
 from __future__ import annotations
@@ -29,14 +32,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def anchors(text: Column) -> Column:
+def anchors(text: Column, separator: str = r"\s+") -> Column:
     """Array of (word, anchor): where each chosen run begins, counted in words from 0, and its 32-bit hash.
 
-    Texts of fewer than SHORT_CHARS characters are read by character instead of by word, and positions count those. A
-    text with fewer than K words or characters is one run. Null, empty and blank texts have no anchors.
+    Words are what stands between matches of ``separator``. A text with fewer than K words is one run. Null, empty and
+    blank texts have no anchors.
     """
-    # Short texts have too few words to compare; their characters are the letters of the sequence.
-    separator = F.when(F.char_length(text) < SHORT_CHARS, r"\s*").otherwise(r"\s+")
     words = F.filter(F.split(text, separator), lambda w: w != "")
 
     def chosen(h: Column) -> Column:
@@ -64,12 +65,25 @@ def fingerprint(found: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda x: x["anchor"]))
 
 
+def character_fingerprint(text: Column) -> Column:
+    """The fingerprint of a text read by character; null from twice SHORT_CHARS characters on."""
+    return F.when(F.char_length(text) < 2 * SHORT_CHARS, fingerprint(anchors(text, r"\s*")))
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Shared part of two fingerprints, from 0 to 1; two empty ones are alike."""
     both = F.size(a) + F.size(b)
     return F.when(both == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / both)
 
 
+def text_likeness(text: str, other: str, prefix: str) -> Column:
+    """Likeness of the columns ``text`` and ``other``, whose fingerprint columns begin with ``prefix``."""
+    short = F.least(F.char_length(text), F.char_length(other)) < SHORT_CHARS
+    characters = likeness(F.col("character_fingerprint"), F.col(f"{prefix}character_fingerprint"))
+    both = F.col("character_fingerprint").isNotNull() & F.col(f"{prefix}character_fingerprint").isNotNull()
+    return F.when(short & both, characters).otherwise(likeness(F.col("fingerprint"), F.col(f"{prefix}fingerprint")))
+
+
 def with_next(docs: DataFrame, id_col: str, text_col: str, columns: list[str], range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Add next_<column> for each of ``columns``: its value in the document next in falling order of ids.
 
@@ -111,23 +125,31 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Fingerprint each text, and the same text with its second half replaced by the start of the next document.
 
     Columns: doc_id; n_chars; edited, the changed text; fingerprint and edited_fingerprint, arrays of anchor hashes;
-    near_edited and near_next, the likeness of the text's fingerprint to that of the changed text and of the next
-    document. Null texts count as empty. An empty table gives an empty result; other columns are not read.
+    character_fingerprint and edited_character_fingerprint, the same by character, null for texts of 400 characters or more;
+    near_edited and near_next, the likeness of the text to the changed text and to the next document. Null texts count as empty. An empty table gives an empty result; other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    marked = texts.withColumn("fingerprint", fingerprint(anchors(F.col("text"))))
-    lined = with_next(marked, "doc_id", "text", ["text", "fingerprint"])
+    marked = texts.withColumns(
+        {"fingerprint": fingerprint(anchors(F.col("text"))), "character_fingerprint": character_fingerprint(F.col("text"))}
+    )
+    lined = with_next(marked, "doc_id", "text", ["text", "fingerprint", "character_fingerprint"])
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
     lined = computed_once(lined.withColumn("n_chars", size.cast("long")), edited=edited)
-    lined = computed_once(lined, edited_fingerprint=fingerprint(anchors(F.col("edited"))))
+    lined = computed_once(
+        lined,
+        edited_fingerprint=fingerprint(anchors(F.col("edited"))),
+        edited_character_fingerprint=character_fingerprint(F.col("edited")),
+    )
     return lined.select(
         "doc_id",
         "n_chars",
         "edited",
         "fingerprint",
         "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        "character_fingerprint",
+        "edited_character_fingerprint",
+        text_likeness("text", "edited", "edited_").alias("near_edited"),
+        text_likeness("text", "next_text", "next_").alias("near_next"),
     )

@@ -212,6 +212,16 @@ def test_fingerprints_and_next_documents(spark):
     assert all(0.3 < got[i].near_edited < 0.8 and got[i].near_next < 0.2 for i in range(1, 30))
 
 
+def test_fingerprints_of_texts_around_the_short_length(spark):
+    near = lambda rows: {r.doc_id: r for r in compare_with_edited(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    long = " ".join(prose(1, 300))
+    for size in (60, 199, 250, 399, 401, 700):
+        got = near([(2, long[:size]), (1, "")])
+        assert got[2].near_edited > 0.4
+        got = near([(2, long[: size + 2]), (1, long[:size])])
+        assert got[2].near_next > 0.8
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert ngram_jaccard_join(docs).count() == remove_similar_lines(docs).count() == compare_with_edited(docs).count() == 0
