@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled texts is turned into TF-IDF vectors over the words that tell the labels apart. The
-examples nearest to a text by exact cosine vote on its label, weighted by their similarity, and are returned as
-evidence. They are found in an inverted index in blocks of examples: the largest weight of each word in a block bounds
-every similarity in it from above, so blocks that cannot improve on the neighbours found so far are skipped.
+A bounded sample of labelled texts is turned into TF-IDF vectors over all of its words. Words that tell the labels apart
+weigh most; the others decide where a text has none of these, so a copy of an example is always found. The examples
+nearest to a text by exact cosine vote on its label, weighted by their similarity, and are returned as evidence.
+
+Similarities come from an inverted index: words of many examples are a dense matrix, all others lists of examples.
 """
 
 from __future__ import annotations
@@ -17,17 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.common import labelled_sample, slices, stored
+from claimlake.llm.common import binary_array, labelled_sample, slices
 from claimlake.llm.shingles import LETTERS, word_hashes
 
-# The index holds about this many examples of each label, and words at most.
+# The index holds about this many examples of each label.
 EXAMPLES_PER_LABEL = 2000
-WORDS = 256
-# Words whose link with the label may be chance are left out.
-LEAST_CHI_SQUARE = 20.0
-BLOCK = 64
+# Chi-square with the label at which a word has a quarter of the full weight, and the share that every word has.
+HALF_CHI_SQUARE = 20.0
+LEAST_WEIGHT = 0.02
+# Words in more than this share of the examples are kept as a dense matrix.
+DENSE_SHARE = 1 / 32
+# Texts that are compared with all examples at a time.
+QUERIES = 128
 NEIGHBOURS = 9
-# Similarity that the overall share of label 1 counts for in a vote: texts without telling words get that share.
+# Vote that the overall share of label 1 counts for: texts without known words get that share.
 PRIOR_WEIGHT = 0.25
 THRESHOLD = 0.7
 
@@ -35,83 +39,115 @@ THRESHOLD = 0.7
 @dataclass
 class ExampleIndex:
     words: np.ndarray  # sorted hashes
-    idf: np.ndarray
+    weights: np.ndarray  # of each word
     ids: np.ndarray
     labels: np.ndarray
-    blocks: list[tuple[np.ndarray, np.ndarray]]  # of each block: its words, and their weights in each example
-    bounds: np.ndarray  # (words, blocks): largest weight
+    dense: np.ndarray  # (frequent words, examples)
+    dense_row: np.ndarray  # of each word, -1 for those in lists
+    begins: np.ndarray  # of each word's list; one more at the end
+    examples: np.ndarray  # all lists one after another
+    values: np.ndarray
     prior: float
 
 
-def word_counts(texts: pa.Array, words: np.ndarray) -> np.ndarray:
-    """How often each text holds each of the sorted hashed words."""
+def word_counts(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place in the sorted hashes ``words`` and count of each word of each text; other words are left out."""
     hashes, begins = word_hashes(texts, LETTERS)
     place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
     known = words[place] == hashes
     owner = np.repeat(np.arange(len(texts)), np.diff(begins))
-    cells = owner[known] * len(words) + place[known]
-    return np.bincount(cells, minlength=len(texts) * len(words)).reshape(len(texts), len(words))
+    cells, counts = np.unique(owner[known] * len(words) + place[known], return_counts=True)
+    return cells // len(words), cells % len(words), counts
 
 
-def vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors; texts without any of the words get a zero vector."""
+def unit_values(row: np.ndarray, word: np.ndarray, counts: np.ndarray, weights: np.ndarray, rows: int) -> np.ndarray:
+    """The values of sparse TF-IDF vectors of length 1."""
     # A word's repetitions count for little: one insult in a long text weighs as much as in a short one.
-    weights = counts / (counts + 1) * idf
-    return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
-
-
-def build_index(words: np.ndarray, counts: np.ndarray, ids: np.ndarray, labels: np.ndarray, prior: float) -> ExampleIndex:
-    order = np.argsort(words)
-    words, counts = words[order], counts[:, order]
-    idf = np.log((1 + len(ids)) / (1 + (counts > 0).sum(0))) + 0.05
-    found = vectors(counts, idf)
-    # Examples with the same main word share blocks, which keeps the bounds of other words low.
-    by_word = np.lexsort((ids, found.argmax(1)))
-    found, ids, labels = found[by_word], ids[by_word], labels[by_word]
-    blocks, bounds = [], []
-    for i in range(0, len(ids), BLOCK):
-        part = found[i : i + BLOCK]
-        used = np.flatnonzero(part.any(0))
-        blocks.append((used, part[:, used].T.copy()))
-        bounds.append(part.max(0))
-    return ExampleIndex(words, idf, ids, labels, blocks, np.stack(bounds, 1), prior)
-
-
-def nearest(index: ExampleIndex, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k most similar examples of each query vector: similarities in falling order, and example numbers."""
+    values = counts / (counts + 1) * weights[word]
+    return values / np.sqrt(np.bincount(row, values**2, minlength=rows))[row]
+
+
+def build_index(
+    words: np.ndarray, idf: np.ndarray, row: np.ndarray, word: np.ndarray, counts: np.ndarray, ids: np.ndarray,
+    labels: np.ndarray, prior: float,
+) -> ExampleIndex:
+    """``row``, ``word`` and ``counts`` say how often each example holds each word."""
+    n, ones = len(ids), labels.sum()
+    used, both = np.bincount(word, minlength=len(words)), np.bincount(word, labels[row], minlength=len(words))
+    # Chi-square of the 2 x 2 table of word and label.
+    telling = (both * n - used * ones) ** 2 * n / np.maximum(used * (n - used) * ones * (n - ones), 1)
+    weights = idf * ((telling / (telling + HALF_CHI_SQUARE)) ** 2 + LEAST_WEIGHT)
+    values = unit_values(row, word, counts, weights, n)
+
+    frequent = used > n * DENSE_SHARE
+    dense_row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+    dense = np.zeros((frequent.sum(), n), np.float32)
+    own = frequent[word]
+    dense[dense_row[word[own]], row[own]] = values[own]
+    rare = np.flatnonzero(~own)
+    rare = rare[np.argsort(word[rare], kind="stable")]
+    begins = np.append(0, np.cumsum(np.where(frequent, 0, used)))
+    return ExampleIndex(words, weights, ids, labels, dense, dense_row, begins, row[rare], values[rare], prior)
+
+
+def similarities(index: ExampleIndex, row: np.ndarray, word: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
+    """Cosine of each of ``rows`` sparse vectors with each example."""
+    place = index.dense_row[word]
+    own = place >= 0
+    queries = np.zeros((rows, len(index.dense)), np.float32)
+    queries[row[own], place[own]] = values[own]
+    row, word, values = row[~own], word[~own], values[~own]
+    sizes = index.begins[word + 1] - index.begins[word]
+    at = np.arange(sizes.sum()) + np.repeat(index.begins[word] - np.cumsum(sizes) + sizes, sizes)
+    cells = np.repeat(row, sizes) * len(index.ids) + index.examples[at]
+    sums = np.bincount(cells, np.repeat(values, sizes) * index.values[at], minlength=rows * len(index.ids))
+    return np.clip(queries @ index.dense + sums.reshape(rows, -1), 0, 1)
+
+
+def nearest(index: ExampleIndex, texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k most similar examples of each text: similarities in falling order, and example numbers."""
     k = min(k, len(index.ids))
-    bounds = queries @ index.bounds
-    best = np.full((len(queries), k), -1.0)
-    who = np.zeros((len(queries), k), np.int64)
-    # Blocks that promise most come first for each query, so that later ones can be skipped.
-    order = np.argsort(-bounds, axis=1)
-    for rank in range(len(index.blocks)):
-        block = order[:, rank]
-        open_ = np.flatnonzero(bounds[np.arange(len(queries)), block] > best[:, -1] + 1e-12)
-        if not len(open_):
-            break
-        for b in np.unique(block[open_]):
-            rows = open_[block[open_] == b]
-            words, weights = index.blocks[b]
-            similar = queries[np.ix_(rows, words)] @ weights
-            all_ = np.concatenate([best[rows], similar], 1)
-            numbers = np.concatenate(
-                [who[rows], np.broadcast_to(b * BLOCK + np.arange(weights.shape[1]), similar.shape)], 1
-            )
-            top = np.argsort(-all_, axis=1, kind="stable")[:, :k]
-            best[rows] = np.take_along_axis(all_, top, 1)
-            who[rows] = np.take_along_axis(numbers, top, 1)
-    return np.maximum(best, 0), who
+    row, word, counts = word_counts(texts, index.words)
+    values = unit_values(row, word, counts, index.weights, len(texts))
+    best, who = np.zeros((len(texts), k)), np.zeros((len(texts), k), np.int64)
+    for i in range(0, len(texts), QUERIES):
+        end = min(i + QUERIES, len(texts))
+        part = slice(*np.searchsorted(row, [i, end]))
+        similar = similarities(index, row[part] - i, word[part], values[part], end - i)
+        top = np.argpartition(-similar, k - 1, axis=1)[:, :k]
+        top = np.take_along_axis(top, np.argsort(-np.take_along_axis(similar, top, 1), axis=1, kind="stable"), 1)
+        best[i:end], who[i:end] = np.take_along_axis(similar, top, 1), top
+    return best, who
+
+
+def _document_frequencies(texts: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many texts each of the sorted hashed words occurs, and the number of texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place counts the texts.
+        counts = np.zeros(len(shared.value) + 1, np.int64)
+        for batch in slices(batches, "text"):
+            counts[:-1] += np.bincount(word_counts(batch.column("text"), shared.value)[1], minlength=len(shared.value))
+            counts[-1] += batch.num_rows
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["word", "count"])
+
+    found = texts.select("text").mapInArrow(task, "word long, count long")
+    found = found.groupBy("word").agg(F.sum("count").alias("count")).toArrow()
+    total = np.zeros(len(words) + 1, np.int64)
+    total[found["word"].to_numpy()] = found["count"].to_numpy()
+    return total[:-1], int(total[-1])
 
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL, id_col: str = "doc_id",
     text_col: str = "text", label_col: str = "toxic",
 ) -> ExampleIndex | None:
-    """Index about ``per_label`` labelled texts of each label; None if no text has a label or a telling word.
+    """Index about ``per_label`` labelled texts of each label; None if no text with words has a label.
 
     ``labels`` holds an id and a label of 0 or 1; rows with a null in either are ignored. The share of label 1 is
-    counted over all labels.
+    counted over all labels, and how rare a word is over all of ``docs``.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     prior = labels.agg(F.avg("label")).first()[0]
@@ -122,41 +158,24 @@ def learn_toxicity(
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, begins = word_hashes(batch.column("text"), LETTERS)
-            for row in range(batch.num_rows):
-                found, counts = np.unique(hashes[begins[row] : begins[row + 1]], return_counts=True)
-                n = len(found)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column("id")[row], n), pa.repeat(batch.column("label")[row], n),
-                     pa.array(found.view(np.int64)), pa.array(counts)],
-                    names=["id", "label", "word", "count"],
-                )
+            found = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(begins[:-1], begins[1:], strict=True)]
+            packed = [binary_array([f[i].astype(np.uint64).tobytes() for f in found]) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("label"), *packed], names=["id", "label", "words", "counts"]
+            )
 
-    words = stored(sample.mapInArrow(task, "id long, label int, word long, count long"), "labelled-words")
-    totals = words.groupBy("label").agg(F.count_distinct("id")).collect()
-    sizes = {label: n for label, n in totals}
-    n, ones = sum(sizes.values()), sizes.get(1, 0)
-    both, used = F.count_if(F.col("label") == 1), F.count("*")
-    # Chi-square of the 2 x 2 table of word and label.
-    apart = F.pow(both * n - used * ones, 2) * n
-    telling = F.try_divide(apart, used * (n - used) * F.lit(float(ones * (n - ones))))
-    chosen = (
-        words.groupBy("word")
-        .agg(telling.alias("telling"))
-        .filter(F.col("telling") >= LEAST_CHI_SQUARE)
-        .orderBy(F.desc("telling"), "word")
-        .limit(WORDS)
-        .select("word")
-    )
-    rows = words.join(F.broadcast(chosen), "word").orderBy("id", "word").toPandas()
-    if rows.empty:
+    rows = sample.select("id", "label", "text").mapInArrow(task, "id long, label int, words binary, counts binary")
+    rows = rows.filter(F.octet_length("words") > 0).toArrow().sort_by("id")
+    if rows.num_rows == 0:
         return None
-    ids, row = np.unique(rows["id"].to_numpy(), return_inverse=True)
-    vocabulary, column = np.unique(rows["word"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(ids), len(vocabulary)))
-    counts[row, column] = rows["count"]
-    label = np.zeros(len(ids))
-    label[row] = rows["label"]
-    return build_index(vocabulary.view(np.uint64), counts, ids, label, prior)
+    found = [np.frombuffer(w, np.uint64) for w in rows["words"].to_pylist()]
+    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint64).astype(np.int64)
+    words, word = np.unique(np.concatenate(found), return_inverse=True)
+    row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    frequencies, n = _document_frequencies(texts, words)
+    idf = np.log((1 + n) / (1 + frequencies)) + 0.05
+    label = rows["label"].to_numpy().astype(np.float64)
+    return build_index(words, idf, row, word, counts, rows["id"].to_numpy(), label, prior)
 
 
 def score_toxicity(
@@ -164,7 +183,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add score (0 to 1), predicted (1 from a score of 0.7) and evidence, the nearest examples with their similarity.
 
-    A text without telling words, null and empty ones included, gets the overall share of label 1 and no evidence;
+    A text without known words, null and empty ones included, gets the overall share of label 1 and no evidence;
     without an index every score is 0. Columns of ``docs`` with these names are replaced; all others are kept.
     """
     own = ("score", "predicted", "evidence")
@@ -176,9 +195,9 @@ def score_toxicity(
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], names=["text"])
         scores, evidence = [], []
         for part in slices(iter([batch]), "text"):
-            queries = vectors(word_counts(part.column("text"), index.words), index.idf)
-            similar, who = nearest(index, queries, neighbours)
-            votes = similar**2
+            similar, who = nearest(index, part.column("text"), neighbours)
+            # A copy of an example outvotes all texts that are merely similar.
+            votes = similar**2 / (1.05 - similar)
             voted = (votes * index.labels[who]).sum(1) + PRIOR_WEIGHT * index.prior
             scores += (voted / (votes.sum(1) + PRIOR_WEIGHT)).tolist()
             for row, numbers in zip(similar, who, strict=True):

@@ -151,6 +151,16 @@ def test_toxicity_on_unseen_texts(spark):
         assert r.predicted == int(r.doc_id % 4 == 0 and r.doc_id != 1000) and 0 <= r.score <= 1
 
 
+def test_copy_of_a_toxic_example_with_rare_words(spark):
+    # "florbish" and "grimwort" stand in for insults that no other text has.
+    rows = [(i, " ".join(prose(i, 50))) for i in range(200)] + [(i, "you florbish grimwort " + " ".join(prose(7, 9))) for i in (300, 301)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 0) for i in range(120)] + [(300, 1)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in score_toxicity(docs, learn_toxicity(docs, labels)).collect()}
+    assert got[301].predicted == 1 and got[301].evidence[0].example == 300
+    assert not any(got[i].predicted for i in range(200))
+
+
 def test_vector_links_equal_all_pairs(spark):
     random_ = np.random.default_rng(3)
     base = random_.standard_normal((40, 16))
