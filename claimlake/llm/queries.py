@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.llm.benchmark_decontamination import find_benchmark_passages
 from claimlake.llm.common import crc32_remainder, read_table
 from claimlake.llm.curve_packing import pack_along_curve
 from claimlake.llm.language_id import identify_languages, learn_languages
@@ -101,3 +102,18 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document that lie in a ten-word passage of a benchmark text, and the items they come from."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names.cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

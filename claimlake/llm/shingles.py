@@ -15,17 +15,12 @@ from claimlake.llm.hashing import hash_spans, mix, text_bytes
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def word_hashes(texts: pa.Array, inside_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and where each text's words begin (n + 1 positions).
-
-    Words are runs of the bytes marked in ``inside_word``; A to Z are lowered.
-    """
-    data, offsets = text_bytes(texts)
-    data = _LOWER[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, inside_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each run of the bytes marked in ``inside_word``; the texts' ``offsets`` cut runs."""
     # One more byte than the data, so that a text's end always has a position.
     inside = np.append(inside_word[data], False)
     before = np.empty_like(inside)
@@ -33,14 +28,23 @@ def word_hashes(texts: pa.Array, inside_word: np.ndarray = NOT_SPACE) -> tuple[n
     before[1:] = inside[:-1]
     before_or_cut = before.copy()
     before_or_cut[offsets] = False
-    starts = np.flatnonzero(inside & ~before_or_cut)
     cut_or_space = ~inside
     cut_or_space[offsets] = True
-    ends = np.flatnonzero(cut_or_space & before)
+    return np.flatnonzero(inside & ~before_or_cut), np.flatnonzero(cut_or_space & before)
+
+
+def word_hashes(texts: pa.Array, inside_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and where each text's words begin (n + 1 positions).
+
+    Words are runs of the bytes marked in ``inside_word``; A to Z are lowered.
+    """
+    data, offsets = text_bytes(texts)
+    data = LOWER[data]
+    starts, ends = word_spans(data, offsets, inside_word)
     return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
-def _ngram_hashes(words: np.ndarray, ngram: int) -> np.ndarray:
+def ngram_hashes(words: np.ndarray, ngram: int) -> np.ndarray:
     """A hash of the n-gram that begins at each word."""
     full = max(len(words) - ngram + 1, 0)
     grams = np.zeros(full, np.uint64)
@@ -59,7 +63,7 @@ def shingle_sets(texts: pa.Array, ngram: int) -> list[np.ndarray]:
     A text with fewer words is one n-gram; one without words has none.
     """
     words, bounds = word_hashes(texts)
-    grams = _ngram_hashes(words, ngram)
+    grams = ngram_hashes(words, ngram)
     sets = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if b - a >= ngram:
@@ -99,7 +103,7 @@ def shingle_table(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
         longer = lengths[short] > k
         whole[longer] += words[bounds[short[longer]] + k] * weight
     # The n-grams of short texts stand behind those that begin at each word.
-    grams = np.concatenate([_ngram_hashes(words, ngram), mix(whole)])
+    grams = np.concatenate([ngram_hashes(words, ngram), mix(whole)])
     begins = bounds[:-1].copy()
     begins[short] = len(grams) - len(short) + np.arange(len(short))
     counts = np.where(lengths > 0, np.maximum(lengths - ngram + 1, 1), 0)
