@@ -63,3 +63,25 @@ def labelled_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int
 def crc32_remainder(id_column: Column, divisor: int) -> Column:
     """CRC-32 of an id written as text, modulo ``divisor``: how documents are dealt into folds."""
     return F.crc32(id_column.cast("string").cast("binary")) % divisor
+
+
+# A key with at least one in so many rows is frequent, so there are at most as many frequent keys.
+FREQUENT_KEYS = 1000
+
+
+def join_spread(rows: DataFrame, facts: DataFrame, key: str, spread: int = 64) -> DataFrame:
+    """``rows`` left joined with ``facts``, which has at most one row per ``key``; frequent keys go to many tasks.
+
+    The rows of a frequent key are dealt into ``spread`` shares and its facts are repeated for each. Which keys are
+    frequent is a table of bounded size at any number of rows.
+    """
+    counts = stored(rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows")), "key-counts")
+    total = counts.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+    frequent = counts.filter((F.col("_rows") > spread) & (F.col("_rows") * FREQUENT_KEYS >= total)).select(
+        key, F.lit(True).alias("_frequent")
+    )
+    dealt = F.when(F.col("_frequent"), F.pmod(F.xxhash64(*rows.columns), F.lit(spread))).otherwise(0).cast("int")
+    shares = F.when(F.col("_frequent"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    left = rows.join(F.broadcast(frequent), key, "left").withColumn("_share", dealt).drop("_frequent")
+    right = facts.join(F.broadcast(frequent), key, "left").withColumn("_share", F.explode(shares)).drop("_frequent")
+    return left.join(right, [key, "_share"], "left").drop("_share")

@@ -19,6 +19,7 @@ from claimlake.llm.ngram_jaccard_join import ngram_jaccard_join
 from claimlake.llm.nn_descent import near_duplicate_vectors
 from claimlake.llm.pii_surrogates import replace_entities
 from claimlake.llm.syncmers import compare_with_edited
+from claimlake.llm.tokenizer_alignment import align_tokenizers
 from claimlake.llm.toxicity import learn_toxicity, score_toxicity
 from claimlake.llm.warc import archived_pages
 from claimlake.llm.word_table_bpe import TOKENIZER_FILE, encode_and_decode
@@ -117,3 +118,8 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(names.cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, with corpus-wide counts of linked ids."""
+    return align_tokenizers(read_table(spark, sf_dir, "documents"), os.environ["TOKENIZER_DIR"])
