@@ -19,6 +19,7 @@ from claimlake.operators import analytics as A
 from claimlake.operators import curate as CU
 from claimlake.operators import dedup, quality, rules
 from claimlake.operators import graph as G
+from claimlake.operators import history as H
 from claimlake.operators import warehouse as W
 from claimlake.plans import jobs, star
 from claimlake.session import computed_once, fresh_dir, read_table, shared_root, spread, use_utc
@@ -133,6 +134,15 @@ def late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:
     return quality.late_arrival_report(timed)
 
 
+def claim_status_history(spark: SparkSession, tables: str) -> DataFrame:
+    return H.claim_status_history(H.claim_reports(_records(spark, tables)))
+
+
+def claim_development(spark: SparkSession, tables: str) -> DataFrame:
+    last_arrival = read_table(spark, tables, "claim_feed").agg(F.max("received_at").alias("received_at"))
+    return H.claim_development(H.claim_reports(_records(spark, tables)), last_arrival)
+
+
 def rule_disagreement(spark: SparkSession, tables: str) -> DataFrame:
     """Lines where the contract and the curation rules disagree about passing.
 
