@@ -22,13 +22,39 @@ def _end_mark(line: Column) -> Column:
     return F.xxhash64(line).cast("string")
 
 
-def parse_object(line: Column, schema, end_field: str) -> Column:
+# Marks texts that stand for numbers; a control character that no field holds.
+_NUMBER = "\x01"
+
+
+def numbers_as_text(line: Column, keys) -> Column:
+    """The line with the numbers that ``keys`` hold as marked texts, so that the JSON reader keeps every digit.
+
+    A quoted key after ``{``, ``,`` or white space is never part of a text, whose own quotes are escaped. Only whole,
+    valid numbers are changed, so a line that is not JSON stays so. :func:`unmarked` gives the tokens back.
+    """
+    key = rf'"(?<=[{{,\s]")({"|".join(keys)})"[ \t\r\n]*:[ \t\r\n]*'
+    number = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*[,}])"
+    return F.regexp_replace(line, key + number, r'"$1":"\\u0001$2"')
+
+
+def unmarked(text: Column) -> Column:
+    """A field's text without marks: a number as written, also those inside an object or array."""
+    inside = F.regexp_replace(text, r'"\\u0001([^"]*)"', "$1")
+    return (
+        F.when(text.startswith(_NUMBER), F.substring(text, 2, 1 << 30))
+        .when(text.startswith("{") | text.startswith("["), inside)
+        .otherwise(text)
+    )
+
+
+def parse_object(line: Column, schema, end_field: str, body: Column | None = None) -> Column:
     """``[<line>,<end>]`` parsed as an array of ``schema``; null when it is not valid JSON.
 
-    ``end_field`` is the text field of the schema that holds the mark of the end.
+    ``end_field`` is the text field of the schema that holds the mark of the end. ``body`` is what to read instead of the
+    line itself.
     """
     end = F.concat(F.lit(f',{{"{end_field}":"'), _end_mark(line), F.lit('"}]'))
-    return F.from_json(F.concat(F.lit("["), line, end), schema, _STRICT_JSON)
+    return F.from_json(F.concat(F.lit("["), line if body is None else body, end), schema, _STRICT_JSON)
 
 
 def is_single_object(line: Column, wrapped: Column, end_field: str) -> Column:

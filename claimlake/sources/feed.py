@@ -57,7 +57,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     ``_texts`` is null on corrupt lines.
     """
     line, end_field = F.col("line"), CLAIM_FIELDS[0]
-    staged = computed_once(non_blank(lines), _wrapped=J.parse_object(line, _WRAPPED_TEXT_SCHEMA, end_field))
+    body = J.numbers_as_text(line, CLAIM_FIELDS)
+    staged = computed_once(non_blank(lines), _wrapped=J.parse_object(line, _WRAPPED_TEXT_SCHEMA, end_field, body))
     ok = J.is_single_object(line, F.col("_wrapped"), end_field)
     return staged.select(
         *lines.columns, (~ok).alias("is_corrupt"), F.when(ok, F.col("_wrapped").getItem(0)).alias("_texts")
@@ -71,10 +72,9 @@ _QUOTED_SPECIALS = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-I
 def field_text(texts: Column, name: str) -> Column:
     """A contract field's value as text: strings unchanged, numbers as written.
 
-    Spark's string reading of a field keeps a number's digits as Jackson
-    prints them (``0.0`` stays ``0.0``) and gives objects and arrays as JSON.
+    Objects and arrays give their JSON text.
     """
-    plain = texts[name]
+    plain = J.unmarked(texts[name])
     fixed = F.when(plain == F.lit(next(iter(_QUOTED_SPECIALS))), F.lit("NaN"))
     for quoted, token in list(_QUOTED_SPECIALS.items())[1:]:
         fixed = fixed.when(plain == F.lit(quoted), F.lit(token))
