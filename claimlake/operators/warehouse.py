@@ -16,6 +16,7 @@ from claimlake import contract as C
 from claimlake.functions.dates import date_key
 from claimlake.functions.numbers import decimal_money
 from claimlake.operators.keys import dense_keys
+from claimlake.session import checkpoint
 
 DIM_DATE_COLUMNS = (
     "date_key", "full_date", "year_number", "quarter_number", "month_number", "month_name", "day_number",
@@ -63,6 +64,9 @@ FOREIGN_KEYS = (
     ("event_date_key", "dim_date", "date_key"),
 )
 
+# Rows of a few short columns that may be sent to every task.
+BROADCAST_ROWS = 500_000
+
 
 # ------------------------------------------------------------ dimensions
 
@@ -225,16 +229,41 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def fact_dimension_keys(fact: DataFrame) -> DataFrame:
+    """(column_name, key_value) of every non-null dimension key in the fact, each once, from a single scan."""
+    keys = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("key_value")) for c, _, _ in FOREIGN_KEYS])
+    return fact.select(F.inline(keys)).filter(F.col("key_value").isNotNull()).distinct()
+
+
+def with_key_facts(fact: DataFrame, facts: DataFrame, column: str) -> DataFrame:
+    """``fact`` left joined with the ``facts`` (column_name, key_value, ...) on the values of one of its key columns.
+
+    ``facts`` must be stored: it is counted, and only broadcast if it is small.
+    """
+    own = facts.filter(F.col("column_name") == column).drop("column_name")
+    small = own.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    joined = fact.join(F.broadcast(own) if small else own, F.col(column).cast("long") == F.col("key_value"), "left")
+    return joined.drop("key_value")
+
+
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows whose non-null dimension key matches no dimension row, one row per key."""
-    parts = []
-    for col, dim_name, dim_key in FOREIGN_KEYS:
-        keys = dims[dim_name].select(F.col(dim_key).alias(col)).filter(F.col(col).isNotNull()).distinct()
-        orphans = fact.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        parts.append(
-            orphans.select("claim_key", F.lit(col).alias("column_name"), F.col(col).cast("long").alias("key_value"))
-        )
-    return reduce(DataFrame.unionByName, parts)
+    """Fact rows whose non-null dimension key matches no dimension row, one row per key.
+
+    One scan of the fact finds the orphan keys of all columns. The fact is read again only if there are any.
+    """
+    known = reduce(
+        DataFrame.unionByName,
+        [
+            dims[name].select(F.lit(column).alias("column_name"), F.col(key).cast("long").alias("key_value"))
+            for column, name, key in FOREIGN_KEYS
+        ],
+    )
+    orphans = checkpoint(fact_dimension_keys(fact).join(known, ["column_name", "key_value"], "left_anti"))
+    keys = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("key_value")) for c, _, _ in FOREIGN_KEYS])
+    found = orphans.limit(BROADCAST_ROWS + 1).count()
+    rows = (fact if found else fact.limit(0)).select("claim_key", F.inline(keys))
+    listed = F.broadcast(orphans) if found <= BROADCAST_ROWS else orphans
+    return rows.join(listed, ["column_name", "key_value"], "left_semi").select("claim_key", "column_name", "key_value")
 
 
 def integrity_report(constraints: DataFrame, unique: DataFrame, orphans: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from claimlake.operators import dedup, quality, rules
 from claimlake.operators import graph as G
 from claimlake.operators import history as H
 from claimlake.operators import warehouse as W
-from claimlake.plans import jobs, star
+from claimlake.plans import jobs, repair, star
 from claimlake.session import computed_once, fresh_dir, read_table, shared_root, spread, use_utc
 from claimlake.sources import feed, landing, sinks
 
@@ -395,6 +395,11 @@ def warehouse_integrity_report(spark: SparkSession, tables: str) -> DataFrame:
 # ------------------------------------------------------------ building the star from the feed
 
 
+def repair_warehouse(spark: SparkSession, tables: str) -> DataFrame:
+    """What became of each fact row when the warehouse copy was repaired into a fresh folder."""
+    return repair.repair_warehouse(spark, _dw(spark, tables), fresh_dir(spark, "repaired-warehouse"))
+
+
 def build_dim_date(spark: SparkSession, tables: str) -> DataFrame:
     return W.build_dim_date(_fact_ready(spark, tables))
 

@@ -8,10 +8,11 @@ rows it produced. Jobs leave the caller's session running.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake import contract as C
@@ -19,6 +20,7 @@ from claimlake.operators import curate as CU
 from claimlake.operators import dedup, quality, rules
 from claimlake.session import checkpoint
 from claimlake.sources import feed, landing, sinks
+from claimlake.sources.id_table import IdTable
 from claimlake.sources.landing import feed_date
 
 VALIDATED_COLUMNS = (
@@ -162,67 +164,70 @@ def read_written(spark: SparkSession, path: str, schema: str | None = None) -> D
         raise
 
 
-def _batch_id(dates: list[dt.date]) -> str:
-    return dates[0].strftime("%Y%m%d")
+def _finished(spark: SparkSession, root: str) -> DataFrame | None:
+    """The days a backfill has finished and the batch that holds each; None where no backfill was begun."""
+    return read_written(spark, f"{root}/finished", "feed_date date, batch_id string")
 
 
-def _finished(spark: SparkSession, root: str) -> set[dt.date]:
-    finished = read_written(spark, f"{root}/finished")
-    return {r.feed_date for r in finished.select("feed_date").collect()} if finished is not None else set()
+def _finish(spark: SparkSession, root: str, dates: list[dt.date], batch: str) -> None:
+    rows = spark.createDataFrame([(d, batch) for d in dates], "feed_date date, batch_id string")
+    rows.coalesce(1).write.mode("append").parquet(f"{root}/finished")
+
+
+def _counted_batches(spark: SparkSession, root: str) -> Column | None:
+    """A filter for the batches whose outputs count: the finished ones of a backfill, all of a stream."""
+    finished = _finished(spark, root)
+    if finished is None:
+        return None
+    return F.col("batch_id").isin([r.batch_id for r in finished.select("batch_id").distinct().collect()])
 
 
 def backfill_daily_runs(lines: DataFrame, root: str, days_per_batch: int = 1) -> DataFrame:
     """Replay every landed day oldest first, appending, so history survives.
 
-    Each batch of ``days_per_batch`` days writes only its own folders
-    (``batch_id=<first day>``) below ``accepted_ids``, ``curated`` and
-    ``quarantine``, then records its days under ``finished``. A claim_id
-    accepted by an earlier batch makes every later record of it a duplicate.
-    A restart skips finished days; rerunning a half-written batch overwrites
-    only that batch's folders, so nothing is added twice. Returns all curated
+    Each attempt at a batch of ``days_per_batch`` days writes folders of its own below ``curated`` and ``quarantine``, and
+    one last small file under ``finished`` makes it count. What an attempt that was broken off left behind is never read:
+    neither its rows nor the claims it had accepted, even if an older day lands before the restart. A claim_id accepted
+    by a finished batch makes every later record of it a duplicate. A restart skips finished days. Returns all curated
     rows.
     """
     spark = lines.sparkSession
     dated = lines.withColumn("feed_date", feed_date(F.col("feed_file")))
     all_dates = sorted(r.feed_date for r in dated.select("feed_date").distinct().collect() if r.feed_date)
-    done = _finished(spark, root)
+    finished = _finished(spark, root)
+    if finished is None:
+        _finish(spark, root, [], "")
+        done = set()
+    else:
+        done = {r.feed_date for r in finished.collect()}
     pending = [d for d in all_dates if d not in done]
     for start in range(0, len(pending), days_per_batch):
-        batch_dates = pending[start : start + days_per_batch]
-        _run_backfill_batch(spark, dated, batch_dates, root)
+        dates = pending[start : start + days_per_batch]
+        batch = f"{dates[0]:%Y%m%d}-{uuid.uuid4().hex[:12]}"
+        process_batch(dated.filter(F.col("feed_date").isin(dates)).drop("feed_date"), root, batch)
+        _finish(spark, root, dates, batch)
     return read_backfill(spark, root)
 
 
-def _accepted_elsewhere(spark: SparkSession, root: str, batch: int) -> DataFrame | None:
-    ids = read_written(spark, f"{root}/accepted_ids")
-    return ids.filter(F.col("batch_id") != F.lit(int(batch))).select("claim_id") if ids is not None else None
-
-
-def _run_backfill_batch(spark: SparkSession, dated: DataFrame, batch_dates: list[dt.date], root: str) -> None:
-    batch = int(_batch_id(batch_dates))
-    day_lines = dated.filter(F.col("feed_date").isin(batch_dates)).drop("feed_date")
-    process_batch(day_lines, root, batch)
-    spark.createDataFrame([(d,) for d in batch_dates], "feed_date date").write.mode("overwrite").parquet(
-        f"{root}/finished/batch_id={batch}"
-    )
-
-
-def process_batch(lines: DataFrame, root: str, batch: int) -> None:
+def process_batch(lines: DataFrame, root: str, batch: int | str) -> None:
     """Validate, deduplicate against earlier batches, curate and quarantine one batch of lines.
 
-    Outputs go to ``batch_id=<batch>`` folders below ``accepted_ids``,
-    ``curated`` (partitioned by event year and month), ``quarantine`` and
-    ``report``; each is overwritten, so replaying a batch is harmless.
+    Outputs go to ``batch_id=<batch>`` folders below ``curated`` (partitioned
+    by event year and month), ``quarantine`` and ``report``; each is
+    overwritten, so replaying a batch is harmless. The ids it accepts are added
+    to the table of ids under ``accepted_ids``.
     The quarantine keeps each record's whole line, so it can be repaired and sent again.
     A claim accepted by any other batch is a duplicate here, also when an older
     day lands after a newer one.
     """
     spark = lines.sparkSession
-    earlier = _accepted_elsewhere(spark, root, batch)
+    known, counted = IdTable(spark, f"{root}/accepted_ids"), _counted_batches(spark, root)
+    elsewhere = F.col("batch_id") != F.lit(str(batch))
+    earlier = known.ids(elsewhere if counted is None else elsewhere & counted)
     decided = contract_dispositions(lines, accepted_before=earlier)
     dispositions = checkpoint(decided.drop("_texts", "_record", "extra_json"))
     accepted = accepted_rounded(dispositions)
-    accepted.select("claim_id").write.mode("overwrite").parquet(f"{root}/accepted_ids/batch_id={batch}")
+    known.add(accepted, str(batch))
     curated = CU.curate_accepted(accepted)
     (
         curated.filter(F.col("quality_reason").isNull())
@@ -249,7 +254,7 @@ def report_from_batches(spark: SparkSession, root: str) -> DataFrame:
     """The quality report over every processed batch, from the per-batch counts."""
     from claimlake.sources.sinks import REPORT_SCHEMA
 
-    counts = read_written(spark, f"{root}/report")
+    counts = _counted_rows(spark, f"{root}/report", root)
     if counts is None:
         return spark.createDataFrame([(0, 0, 0, 0.0, {})], REPORT_SCHEMA)
     totals = counts.agg(
@@ -267,9 +272,14 @@ def report_from_batches(spark: SparkSession, root: str) -> DataFrame:
     return summary.select("*", one).join(quality.errors_map(per_reason).select("*", one), "_one").drop("_one")
 
 
+def _counted_rows(spark: SparkSession, path: str, root: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, partitioned by batch_id, without batches that were broken off."""
+    rows, counted = read_written(spark, path, schema), _counted_batches(spark, root)
+    return rows if rows is None or counted is None else rows.filter(counted)
+
+
 def read_backfill(spark: SparkSession, root: str) -> DataFrame:
-    schema = _curated_schema() + ", batch_id int"
-    curated = read_written(spark, f"{root}/curated", schema)
+    curated = _counted_rows(spark, f"{root}/curated", root, _curated_schema() + ", batch_id string")
     return curated.select(*CU.CURATED_COLUMNS) if curated is not None else spark.createDataFrame([], _curated_schema())
 
 

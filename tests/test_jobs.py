@@ -7,12 +7,14 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from claimlake.operators import quality
 from claimlake.plans import jobs
 from claimlake.session import fresh_dir
 from claimlake.sources import sinks
+from claimlake.sources.id_table import IdTable
 from tests.test_rule_cases import BASE, lines_df
 from tests.test_streaming import _days
 
@@ -70,6 +72,53 @@ def test_backfill_equals_one_pass_and_resumes(spark):
     assert quarantine.join(landed, ["feed_file", "line_number", "line"]).count() == quarantine.count() > 0
 
 
+class BrokenOff(Exception):
+    """Stands for a lost driver."""
+
+
+@pytest.mark.parametrize("last_write", range(1, 6))
+def test_backfill_broken_off_at_any_write_loses_nothing(spark, monkeypatch, last_write):
+    lines = _all(spark)
+    root = fresh_dir(spark, "broken-backfill")
+    writes = []
+
+    def counted(write):
+        def stop_before(*args, **kwargs):
+            writes.append(write)
+            if len(writes) == last_write + 1:  # the first write marks the backfill as begun
+                raise BrokenOff
+            return write(*args, **kwargs)
+
+        return stop_before
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", counted(DataFrameWriter.parquet))
+        patched.setattr(DataFrameWriter, "insertInto", counted(DataFrameWriter.insertInto))
+        with pytest.raises(BrokenOff):
+            jobs.backfill_daily_runs(lines.filter(~F.col("feed_file").endswith("0504.jsonl")), root, days_per_batch=2)
+    # The oldest day lands only now.
+    resumed = jobs.backfill_daily_runs(lines, root, days_per_batch=2)
+    want = sorted((r.claim_id, r.status) for r in jobs.backfill_rows(lines).collect())
+    assert sorted((r.claim_id, r.status) for r in resumed.collect()) == want
+    report = jobs.report_from_batches(spark, root).first()
+    assert report.asDict() == quality.quality_report(jobs.contract_dispositions(lines)).first().asDict()
+
+
+def test_known_ids_are_joined_without_a_shuffle(spark):
+    table = IdTable(spark, f"{fresh_dir(spark, 'ids')}/it's", buckets=4)
+    table.add(spark.range(100).selectExpr("cast(id as string) claim_id"), "a")
+    table.add(spark.range(50, 60).selectExpr("cast(id as string) claim_id"), "b")
+    assert (table.count(), table.ids(F.col("batch_id") == "b").count()) == (110, 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        decided = jobs.contract_dispositions(_all(spark), accepted_before=table.ids(F.col("batch_id") != "c"))
+        plan = decided._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan and "SortMergeJoin" in plan
+    assert plan.count("Exchange") == 1  # the batch's own, by claim
+
+
 def test_daily_run_writes_its_outputs(spark):
     lines = _all(spark)
     root = fresh_dir(spark, "daily-test")
