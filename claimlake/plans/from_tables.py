@@ -21,7 +21,7 @@ from claimlake.operators import dedup, quality, rules
 from claimlake.operators import graph as G
 from claimlake.operators import history as H
 from claimlake.operators import warehouse as W
-from claimlake.plans import jobs, repair, star
+from claimlake.plans import jobs, reload, repair, star
 from claimlake.session import computed_once, fresh_dir, read_table, shared_root, spread, use_utc
 from claimlake.sources import feed, landing, sinks
 
@@ -265,6 +265,13 @@ def backfill_daily_runs(spark: SparkSession, tables: str, days_per_batch: int =
     return jobs.backfill_daily_runs(_feed(spark, tables), fresh_dir(spark, "backfill"), days_per_batch)
 
 
+def reload_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the whole feed, then repair and reload what it left in quarantine."""
+    root = fresh_dir(spark, "reload")
+    jobs.backfill_daily_runs(_feed(spark, tables), root, days_per_batch=None)
+    return reload.reload_quarantine(spark, root)
+
+
 # ------------------------------------------------------------ warehouse tables
 
 _DW = ("dim_date", "dim_policy", "dim_vehicle", "dim_location", "fact_claim")

@@ -164,28 +164,37 @@ def read_written(spark: SparkSession, path: str, schema: str | None = None) -> D
         raise
 
 
+_FINISHED = "feed_date date, batch_id string, replaces array<string>"
+
+
 def _finished(spark: SparkSession, root: str) -> DataFrame | None:
-    """The days a backfill has finished and the batch that holds each; None where no backfill was begun."""
-    return read_written(spark, f"{root}/finished", "feed_date date, batch_id string")
+    """The days a backfill has finished and the batch that holds each; None where no backfill was begun.
+
+    ``replaces`` names the batches whose quarantine a later batch has taken over.
+    """
+    return read_written(spark, f"{root}/finished", _FINISHED)
 
 
-def _finish(spark: SparkSession, root: str, dates: list[dt.date], batch: str) -> None:
-    rows = spark.createDataFrame([(d, batch) for d in dates], "feed_date date, batch_id string")
+def finish_batch(spark: SparkSession, root: str, dates: list, batch: str, replaces: tuple = ()) -> None:
+    """Make a batch count, with one small file as its last write."""
+    rows = spark.createDataFrame([(d, batch, list(replaces)) for d in dates], _FINISHED)
     rows.coalesce(1).write.mode("append").parquet(f"{root}/finished")
 
 
-def _counted_batches(spark: SparkSession, root: str) -> Column | None:
-    """A filter for the batches whose outputs count: the finished ones of a backfill, all of a stream."""
+def finished_batches(spark: SparkSession, root: str, quarantine: bool = False) -> list[str] | None:
+    """The finished batches of a backfill, or those whose quarantine is current; None for a stream, where all count."""
     finished = _finished(spark, root)
     if finished is None:
         return None
-    return F.col("batch_id").isin([r.batch_id for r in finished.select("batch_id").distinct().collect()])
+    rows = finished.select("batch_id", "replaces").distinct().collect()
+    replaced = {batch for row in rows for batch in row.replaces or []} if quarantine else set()
+    return sorted({row.batch_id for row in rows} - replaced)
 
 
-def backfill_daily_runs(lines: DataFrame, root: str, days_per_batch: int = 1) -> DataFrame:
+def backfill_daily_runs(lines: DataFrame, root: str, days_per_batch: int | None = 1) -> DataFrame:
     """Replay every landed day oldest first, appending, so history survives.
 
-    Each attempt at a batch of ``days_per_batch`` days writes folders of its own below ``curated`` and ``quarantine``, and
+    Each attempt at a batch of ``days_per_batch`` days (all that are open if None) writes folders of its own below ``curated`` and ``quarantine``, and
     one last small file under ``finished`` makes it count. What an attempt that was broken off left behind is never read:
     neither its rows nor the claims it had accepted, even if an older day lands before the restart. A claim_id accepted
     by a finished batch makes every later record of it a duplicate. A restart skips finished days. Returns all curated
@@ -196,19 +205,28 @@ def backfill_daily_runs(lines: DataFrame, root: str, days_per_batch: int = 1) ->
     all_dates = sorted(r.feed_date for r in dated.select("feed_date").distinct().collect() if r.feed_date)
     finished = _finished(spark, root)
     if finished is None:
-        _finish(spark, root, [], "")
+        finish_batch(spark, root, [], "")
         done = set()
     else:
-        done = {r.feed_date for r in finished.collect()}
+        done = {r.feed_date for r in finished.select("feed_date").collect()}
     pending = [d for d in all_dates if d not in done]
+    days_per_batch = days_per_batch or max(1, len(pending))
     for start in range(0, len(pending), days_per_batch):
         dates = pending[start : start + days_per_batch]
         batch = f"{dates[0]:%Y%m%d}-{uuid.uuid4().hex[:12]}"
         process_batch(dated.filter(F.col("feed_date").isin(dates)).drop("feed_date"), root, batch)
-        _finish(spark, root, dates, batch)
+        finish_batch(spark, root, dates, batch)
     return read_backfill(spark, root)
 
 
+# A quarantined record is kept as its whole landed line.
+QUARANTINE_KEY = ("feed_file", "line_number", "received_at", "line")
+
+
+def _counts(batches: list[str] | None) -> Column:
+    return F.lit(True) if batches is None else F.col("batch_id").isin(batches)
+
+
 def process_batch(lines: DataFrame, root: str, batch: int | str) -> None:
     """Validate, deduplicate against earlier batches, curate and quarantine one batch of lines.
 
@@ -221,9 +239,8 @@ def process_batch(lines: DataFrame, root: str, batch: int | str) -> None:
     day lands after a newer one.
     """
     spark = lines.sparkSession
-    known, counted = IdTable(spark, f"{root}/accepted_ids"), _counted_batches(spark, root)
-    elsewhere = F.col("batch_id") != F.lit(str(batch))
-    earlier = known.ids(elsewhere if counted is None else elsewhere & counted)
+    known = IdTable(spark, f"{root}/accepted_ids")
+    earlier = known.ids((F.col("batch_id") != F.lit(str(batch))) & _counts(finished_batches(spark, root)))
     decided = contract_dispositions(lines, accepted_before=earlier)
     dispositions = checkpoint(decided.drop("_texts", "_record", "extra_json"))
     accepted = accepted_rounded(dispositions)
@@ -237,10 +254,10 @@ def process_batch(lines: DataFrame, root: str, batch: int | str) -> None:
         .parquet(f"{root}/curated/batch_id={batch}")
     )
     rejected_contract = dispositions.filter(F.col("disposition") != C.ACCEPTED).select(
-        "feed_file", "line_number", "line", "claim_id", "reasons", F.lit(None).cast("string").alias("quality_reason")
+        *QUARANTINE_KEY, "claim_id", "reasons", F.lit(None).cast("string").alias("quality_reason")
     )
     rejected_triage = curated.filter(F.col("quality_reason").isNotNull()).select(
-        "feed_file", "line_number", "line", "claim_id", F.array().cast("array<string>").alias("reasons"), "quality_reason"
+        *QUARANTINE_KEY, "claim_id", F.array().cast("array<string>").alias("reasons"), "quality_reason"
     )
     rejected_contract.unionByName(rejected_triage).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch}")
     counts = dispositions.groupBy(
@@ -274,8 +291,8 @@ def report_from_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def _counted_rows(spark: SparkSession, path: str, root: str, schema: str | None = None) -> DataFrame | None:
     """The table at ``path``, partitioned by batch_id, without batches that were broken off."""
-    rows, counted = read_written(spark, path, schema), _counted_batches(spark, root)
-    return rows if rows is None or counted is None else rows.filter(counted)
+    rows = read_written(spark, path, schema)
+    return rows if rows is None else rows.filter(_counts(finished_batches(spark, root)))
 
 
 def read_backfill(spark: SparkSession, root: str) -> DataFrame:
