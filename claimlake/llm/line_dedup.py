@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm.common import binary_array, slices, stored
@@ -28,6 +28,8 @@ from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarity_order, ra
 
 # Lines that share a token and are compared in one piece, about.
 BLOCK_LINES = 1000
+# Lines that a task remembers to have given, about.
+SEEN_LINES = 1 << 19
 # Bits of the filter that keeps lines without candidates out of the second half of the work.
 FILTER_BITS = 1 << 20
 # Turns a token into a second, independent one for the other half of a set's name.
@@ -85,16 +87,22 @@ def _profile(docs: DataFrame, ngram: int) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, rarity: np.ndarray, ngram: int, percent: int) -> DataFrame:
-    """(key, node, rest): the tokens in the prefix of each token set, and how many tokens it has from there on."""
+    """(key, node, rest): the tokens in the prefix of each token set, and how many tokens it has from there on.
+
+    A task gives a set that it meets again only once in a while, so that a very frequent line has few rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
     # A smaller set reaches the similarity with equal sets only.
     least = -(-percent // (100 - percent)) if percent < 100 else np.iinfo(np.int64).max
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.int64)
         for batch in slices(batches, "text"):
             lines = _Lines(batch.column("text"), ngram)
             nodes = lines.names()[0]
-            wanted = np.flatnonzero(lines.sizes >= max(least, 1))
+            known = seen[np.minimum(np.searchsorted(seen, nodes), len(seen) - 1)] == nodes if len(seen) else False
+            wanted = np.flatnonzero((lines.sizes >= max(least, 1)) & ~np.asarray(known))
+            seen = np.sort(np.append(seen if len(seen) < SEEN_LINES else seen[:0], nodes[wanted]))
             tokens, of = lines.chosen(wanted)
             tokens = tokens[np.lexsort((rarity_order(tokens, shared.value), of))]
             sizes = lines.sizes[wanted]
@@ -237,12 +245,14 @@ def remove_similar_lines(
     lines = profile.filter("slot is null").select("id", "line", "node", "twin")
     firsts = stored(lines.groupBy("node", "twin").agg(F.min(F.struct("id", "line")).alias("first")), "first-lines")
 
-    keyed = _prefixes(texts, rarity, ngram, percent).groupBy("key", "node").agg(F.max("rest").alias("rest"))
-    keyed = stored(keyed, "line-prefixes")
+    # All rows of a token meet in one shuffle; tokens that only one line has go before anything is stored.
+    keyed = _prefixes(texts, rarity, ngram, percent).repartition("key").groupBy("key", "node").agg(F.max("rest").alias("rest"))
+    same_key = Window.partitionBy("key")
     # Near copies share many tokens. Those that the same lines share count as one key, with the most tokens left.
-    group = keyed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("group"))
-    group = group.filter("n > 1").select("key", "group", F.ceil(F.col("n") / block_lines).alias("blocks"))
-    shared = keyed.join(group, "key").groupBy(F.col("group").alias("key"), "blocks", "node").agg(F.max("rest").alias("rest"))
+    group = keyed.select(
+        "node", "rest", F.count("*").over(same_key).alias("n"), F.bit_xor(F.xxhash64("node")).over(same_key).alias("key")
+    ).filter("n > 1")
+    shared = group.groupBy("key", F.ceil(F.col("n") / block_lines).alias("blocks"), "node").agg(F.max("rest").alias("rest"))
     shared = stored(shared, "shared-prefixes")
     tokens = _tokens(texts, _node_filter(shared), ngram).groupBy("node").agg(F.first("tokens").alias("tokens"))
     members = shared.join(tokens, "node").join(firsts.select("node", "first.*"), "node")
@@ -254,18 +264,18 @@ def remove_similar_lines(
     )
     removed = again.groupBy("id").agg(F.collect_set("line").alias("_removed"))
 
-    text = F.col(f"`{text_col}`")
+    text = docs[text_col]
     split = F.split(text, "\n", -1)
-    left = F.filter(split, lambda _, i: ~F.array_contains("_removed", i.cast("long")))
+    left = F.filter(split, lambda _, i: ~F.array_contains(removed["_removed"], i.cast("long")))
     joined = docs.join(removed, docs[id_col].cast("long") == removed["id"], "left")
     return joined.select(
         *[
-            F.when(F.col("_removed").isNull(), text).otherwise(F.array_join(left, "\n")).alias(c)
+            F.when(removed["_removed"].isNull(), text).otherwise(F.array_join(left, "\n")).alias(c)
             if c == text_col
             else docs[c]
             for c in columns
         ],
         F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("removed_lines"),
+        F.coalesce(F.size(removed["_removed"]), F.lit(0)).cast("long").alias("removed_lines"),
     )
 
