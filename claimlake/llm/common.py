@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +32,19 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps Python workers, and what they hold counts for the executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the text column of each holds about ``limit`` bytes at most."""
+    """Cut record batches so that the text column of each holds about ``limit`` bytes at most.
+
+    Memory is released when the batches end.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -42,6 +54,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    release_memory()
 
 
 def binary_array(parts: list[bytes]) -> pa.Array:

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -27,10 +26,9 @@ EMBEDDING = 8
 # A multiple of every width. The last bytes of a window stay empty, so that no filter reaches into the next one.
 WINDOW = 252
 TEXT_IN_WINDOW = WINDOW - max(WIDTHS)
-# Training uses about this many documents of each language, and as many windows of each.
-DOCUMENTS_PER_LANGUAGE = 1000
-WINDOWS_PER_DOCUMENT = 3
-EPOCHS = 6
+# Training uses about this many documents of each language, with all of their windows.
+DOCUMENTS_PER_LANGUAGE = 500
+EPOCHS = 3
 # Text in one step of prediction.
 STEP_BYTES = 1 << 18
 
@@ -94,6 +92,13 @@ def probabilities(net: ByteNetwork, rows: np.ndarray) -> np.ndarray:
     return _softmax(hidden @ net.output[:-1] + net.output[-1])
 
 
+def text_probabilities(net: ByteNetwork, texts: pa.Array) -> np.ndarray:
+    """The mean over each text's windows. A very long text's windows are taken in steps."""
+    cut, counts = windows(texts)
+    found = np.concatenate([probabilities(net, cut[i : i + 2048]) for i in range(0, len(cut), 2048)])
+    return np.add.reduceat(found, np.cumsum(counts) - counts) / counts[:, None]
+
+
 def _gradients(net: ByteNetwork, rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     response, places = _strongest(net, rows, where=True)
     hidden = np.maximum(response + net.bias, 0)
@@ -143,10 +148,7 @@ def learn_languages(
     labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, id_col: str = "doc_id", text_col: str = "text",
     lang_col: str = "lang",
 ) -> ByteNetwork | None:
-    """Train on about ``per_language`` texts of each language; None if no labelled text has a letter.
-
-    From each text a few windows are taken at places spread over its whole length.
-    """
+    """Train on all windows of about ``per_language`` texts of each language; None if no labelled text has a letter."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = labelled_sample(rows, "id", "lang", per_language)
@@ -154,12 +156,9 @@ def learn_languages(
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             cut, counts = windows(batch.column("text"))
-            first = np.cumsum(counts) - counts
-            steps = np.arange(WINDOWS_PER_DOCUMENT) / WINDOWS_PER_DOCUMENT
-            chosen = np.unique((first[:, None] + (counts[:, None] * steps).astype(int)).ravel())
-            owner = np.searchsorted(first, chosen, "right") - 1
+            owner = np.repeat(np.arange(len(counts)), counts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").take(pa.array(owner)), pa.array([w.tobytes() for w in cut[chosen]], pa.binary())],
+                [batch.column("lang").take(pa.array(owner)), pa.array([w.tobytes() for w in cut], pa.binary())],
                 names=["lang", "bytes"],
             )
 
@@ -182,24 +181,24 @@ def identify_languages(docs: DataFrame, net: ByteNetwork | None, text_col: str =
     if net is None:
         return docs.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
-    @F.pandas_udf("struct<lang_pred: string, score: double>")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], names=["text"])
-        names, scores = [], []
-        for part in slices(iter([batch]), "text", STEP_BYTES):
-            cut, counts = windows(part.column("text"))
-            # A very long text is one part, so its windows are taken in steps too.
-            found = np.concatenate([probabilities(net, cut[i : i + 2048]) for i in range(0, len(cut), 2048)])
-            means = np.add.reduceat(found, np.cumsum(counts) - counts) / counts[:, None]
-            best = means.argmax(1)
-            names += [net.languages[i] for i in best]
-            scores += means[np.arange(len(best)), best].astype(float).clip(0, 1).tolist()
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            names, scores = [], []
+            batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+            for part in slices(iter([batch]), "text", STEP_BYTES):
+                means = text_probabilities(net, part.column("text"))
+                best = means.argmax(1)
+                names += [net.languages[i] for i in best]
+                scores.append(means[np.arange(len(best)), best].astype(float).clip(0, 1))
+            found = [pa.array(names, pa.string()), pa.array(np.concatenate([np.empty(0), *scores]))]
+            yield pa.StructArray.from_arrays(found, names=["lang_pred", "score"])
 
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_found", predicted(F.coalesce(F.col(text_col), F.lit(""))))
-    return found.select(
-        *[F.col(f"`{c}`") for c in columns],
-        F.when(has_letter, F.col("_found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(has_letter, F.col("_found.score")).otherwise(0.0).alias("score"),
+    found = F.when(has_letter, predicted(F.coalesce(F.col(text_col), F.lit(""))))
+    rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    return rows.select(
+        *[F.col("row").getField(c).alias(c) for c in columns],
+        F.coalesce("found.lang_pred", F.lit(UNKNOWN)).alias("lang_pred"),
+        F.coalesce("found.score", F.lit(0.0)).alias("score"),
     )

@@ -31,6 +31,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 WORD_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++\Z|\s+(?!\S)|\s"""
 # Text in one block, about; larger blocks repeat fewer words but need more memory.
 BLOCK_BYTES = 24 << 20
+# Words whose ids a task remembers, about.
+KNOWN_WORDS = 1 << 20
 # Shares in which a block's word list is dealt out.
 WORD_SHARES = 128
 
@@ -147,28 +149,29 @@ def _blocks(docs: DataFrame, path: str, block_bytes: int) -> DataFrame:
         for i in order.tolist():
             dealt[shares[i]].append(i)
         lists = [
-            {"share": share, "words": _squeezed_words([words[i] for i in members]), "ranks": _squeezed(np.diff(rank[members], prepend=0))}
+            {"share": share, "words": _squeezed_words([words[i] for i in members])}
             for share, members in enumerate(dealt)
             if members
         ]
+        # The ranks of each share's words in order; they stay in the block, only the words are sent out.
+        ranks = np.concatenate([np.diff(rank[members], prepend=0) for members in dealt if members] or [rank])
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([block]),
                 pa.array([ids], pa.list_(pa.int64())),
                 pa.array([counts], pa.list_(pa.int64())),
                 binary_array([_squeezed(rank[positions])]),
+                binary_array([_squeezed(ranks)]),
                 pa.array([lists], lists_type),
             ],
-            names=["block", "ids", "counts", "codes", "lists"],
+            names=["block", "ids", "counts", "codes", "ranks", "lists"],
         )
 
-    lists_type = pa.list_(
-        pa.struct([("share", pa.int32()), ("words", pa.binary()), ("ranks", pa.binary())])
-    )
+    lists_type = pa.list_(pa.struct([("share", pa.int32()), ("words", pa.binary())]))
     return docs.mapInArrow(
         task,
-        "block long, ids array<long>, counts array<long>, codes binary, "
-        "lists array<struct<share: int, words: binary, ranks: binary>>",
+        "block long, ids array<long>, counts array<long>, codes binary, ranks binary, "
+        "lists array<struct<share: int, words: binary>>",
     )
 
 
@@ -178,6 +181,8 @@ def _encoded(lists: DataFrame, path: str) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = _tokenizer(path), {}
         for batch in batches:
+            if len(known) > KNOWN_WORDS:
+                known = {}
             ids, sizes = [], []
             for words in map(_words, batch.column("words").to_pylist()):
                 new = [w for w in words if w not in known]
@@ -187,22 +192,28 @@ def _encoded(lists: DataFrame, path: str) -> DataFrame:
                 sizes.append(_squeezed(np.fromiter(map(len, found), np.uint32, len(found))))
                 ids.append(_squeezed(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("ranks"), binary_array(sizes), binary_array(ids)],
-                names=["block", "ranks", "sizes", "ids"],
+                [batch.column("block"), batch.column("share"), binary_array(sizes), binary_array(ids)],
+                names=["block", "share", "sizes", "ids"],
             )
 
-    return lists.mapInArrow(task, "block long, ranks binary, sizes binary, ids binary")
+    return lists.mapInArrow(task, "block long, share int, sizes binary, ids binary")
+
 
+def _joined_ids(found: list[dict], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids of a block's words, and where the ids of each numbered word begin and how many they are.
 
-def _joined_ids(found: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All ids of a block's words, and where the ids of each numbered word begin and how many they are."""
+    ``found`` is in order of the shares, and ``ranks`` has the numbers of their words, each share's as differences.
+    """
     none = [np.empty(0, np.uint32)]
-    sizes, ids = (np.concatenate([_numbers(x[k]) for x in found] or none) for k in ("sizes", "ids"))
-    ranks = np.concatenate([np.cumsum(_numbers(x["ranks"]), dtype=np.int64) for x in found] or none)
-    begins = np.empty(len(ranks), np.int64)
-    lengths = np.empty(len(ranks), np.int64)
-    begins[ranks] = np.cumsum(sizes, dtype=np.int64) - sizes
-    lengths[ranks] = sizes
+    parts = [_numbers(x["sizes"]) for x in found]
+    sizes, ids = np.concatenate(parts or none), np.concatenate([_numbers(x["ids"]) for x in found] or none)
+    ends = np.cumsum([len(part) for part in parts], dtype=np.int64)
+    numbers = [np.cumsum(r, dtype=np.uint32) for r in np.split(ranks, ends[:-1])] if found else none
+    numbers = np.concatenate(numbers).astype(np.int64)
+    begins = np.empty(len(numbers), np.int64)
+    lengths = np.empty(len(numbers), np.int64)
+    begins[numbers] = np.cumsum(sizes, dtype=np.int64) - sizes
+    lengths[numbers] = sizes
     return ids, begins, lengths
 
 
@@ -221,11 +232,11 @@ def encode_and_decode(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     blocks = stored(_blocks(texts, tokenizer_path, block_bytes), "word-blocks")
-    lists = blocks.select("block", F.inline("lists")).repartition("share").select("block", "words", "ranks")
+    lists = blocks.select("block", F.inline("lists")).repartition("share").select("block", "share", "words")
     found = (
         _encoded(lists, tokenizer_path)
         .groupBy("block")
-        .agg(F.collect_list(F.struct("ranks", "sizes", "ids")).alias("found"))
+        .agg(F.array_sort(F.collect_list(F.struct("share", "sizes", "ids"))).alias("found"))
     )
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,8 +244,9 @@ def encode_and_decode(
         for batch in batches:
             for block in range(batch.num_rows):
                 docs_, counts, codes, found_ = (batch.column(c)[block].as_py() for c in ("ids", "counts", "codes", "found"))
+                ranks = _numbers(batch.column("ranks")[block].as_py())
                 words = _numbers(codes)
-                ids, begins, lengths = _joined_ids(found_ or [])
+                ids, begins, lengths = _joined_ids(found_ or [], ranks)
                 at, out = 0, []
                 for doc, count in zip(docs_, counts, strict=True):
                     part, at = words[at : at + count], at + count
@@ -256,5 +268,5 @@ def encode_and_decode(
             names=["doc_id", "ids", "decoded"],
         )
 
-    joined = blocks.select("block", "ids", "counts", "codes").join(found, "block", "left")
-    return joined.select("ids", "counts", "codes", "found").mapInArrow(task, "doc_id long, ids binary, decoded string")
+    joined = blocks.select("block", "ids", "counts", "codes", "ranks").join(found, "block", "left")
+    return joined.select("ids", "counts", "codes", "ranks", "found").mapInArrow(task, "doc_id long, ids binary, decoded string")
