@@ -46,7 +46,7 @@ def test_stream_curate_equals_batch_and_survives_replay(spark):
     batch = {r.claim_id: r for r in jobs.backfill_rows(all_lines).collect()}
     streamed = {r.claim_id: r for r in curate.curated_rows(spark, out).collect()}
     assert set(streamed) == set(batch) == {"a", "b", "d"}
-    assert streamed["a"].status == "PAID"
+    assert streamed["a"].status == BASE["status"]
     report = curate.current_report(spark, out).first()
     want = quality.quality_report(jobs.contract_dispositions(all_lines)).first()
     assert report.asDict() == want.asDict()
