@@ -248,21 +248,22 @@ def sink_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     return sinks.read_report(spark, path)
 
 
-def _latest_feed_date(spark: SparkSession, lines: DataFrame) -> dt.date | None:
-    row = lines.select(F.max(landing.feed_date(F.col("feed_file"))).alias("d")).first()
-    return row.d if row else None
+def _feed_by_date(spark: SparkSession, tables: str) -> DataFrame:
+    """The feed as daily jobs find it: stored in one folder per arrival date."""
+    use_utc(spark)
+    return landing.store_by_date(read_table(spark, tables, "claim_feed"), fresh_dir(spark, "feed-by-date"))
 
 
 def daily_run(spark: SparkSession, tables: str, run_date: dt.date | None = None) -> DataFrame:
     """The daily job for ``run_date``; by default the latest landed day."""
-    lines = _feed(spark, tables)
+    lines = _feed_by_date(spark, tables)
     if run_date is None:
-        run_date = _latest_feed_date(spark, lines)
+        run_date = lines.agg(F.max("feed_date")).first()[0]
     return jobs.daily_run(lines, run_date, fresh_dir(spark, "daily"))
 
 
 def backfill_daily_runs(spark: SparkSession, tables: str, days_per_batch: int = 31) -> DataFrame:
-    return jobs.backfill_daily_runs(_feed(spark, tables), fresh_dir(spark, "backfill"), days_per_batch)
+    return jobs.backfill_daily_runs(_feed_by_date(spark, tables), fresh_dir(spark, "backfill"), days_per_batch)
 
 
 def reload_quarantine(spark: SparkSession, tables: str) -> DataFrame:

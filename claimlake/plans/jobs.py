@@ -124,8 +124,14 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_curated_schema()).parquet(path).select(*CU.CURATED_COLUMNS)
 
 
+def with_feed_date(lines: DataFrame) -> DataFrame:
+    """Landed lines with their arrival date: that of a feed stored by date, else the one in the file name."""
+    return lines if "feed_date" in lines.columns else lines.withColumn("feed_date", feed_date(F.col("feed_file")))
+
+
 def lines_of_date(lines: DataFrame, run_date: dt.date) -> DataFrame:
-    return lines.filter(feed_date(F.col("feed_file")) == F.lit(run_date))
+    """The lines that landed on a date; of a feed stored by date, only that date's files are read."""
+    return with_feed_date(lines).filter(F.col("feed_date") == F.lit(run_date)).drop("feed_date")
 
 
 def daily_run(lines: DataFrame, run_date: dt.date, root: str) -> DataFrame:
@@ -201,7 +207,7 @@ def backfill_daily_runs(lines: DataFrame, root: str, days_per_batch: int | None
     rows.
     """
     spark = lines.sparkSession
-    dated = lines.withColumn("feed_date", feed_date(F.col("feed_file")))
+    dated = with_feed_date(lines)
     all_dates = sorted(r.feed_date for r in dated.select("feed_date").distinct().collect() if r.feed_date)
     finished = _finished(spark, root)
     if finished is None:

@@ -19,6 +19,7 @@ from claimlake.operators import warehouse as W
 from claimlake.operators.keys import dense_keys
 from claimlake.plans.jobs import read_written
 from claimlake.session import checkpoint
+from claimlake.sources.id_table import IdTable
 
 TABLES = ("dim_date", "dim_policy", "dim_vehicle", "dim_location", "fact_claim")
 
@@ -162,6 +163,19 @@ def _quarantine_repeats(dupes: DataFrame, batch: DataFrame, root: str, as_of) ->
     spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(f"{root}/quarantined_batches")
 
 
+def _loaded_claims(fact: DataFrame, root: str) -> IdTable:
+    """The claim ids of the fact, bucketed by claim.
+
+    Incremental loads keep the table up to date. Should it not match the fact, because a load broke off or the fact was
+    written anew, it is built again.
+    """
+    known = IdTable(fact.sparkSession, f"{root}/loaded_claims")
+    digest = (F.count(F.lit(1)), F.bit_xor(F.xxhash64("claim_id")), F.sum(F.xxhash64("claim_id") % (1 << 31)))
+    if known.rows().agg(*digest).first() != fact.agg(*digest).first():
+        known.add(fact, "rebuilt", replace=True)
+    return known
+
+
 def load_incremental(spark: SparkSession, batch: DataFrame, root: str, as_of) -> DataFrame:
     """Merge a batch of fact-ready rows into the warehouse at ``root``.
 
@@ -170,15 +184,17 @@ def load_incremental(spark: SparkSession, batch: DataFrame, root: str, as_of) ->
     existing key. Existing ids keep their smallest key; new ids, new cities and
     missing calendar days are appended to the dimensions first. Existing rows
     are never rewritten. Returns one row per batch claim with its outcome and
-    keys.
+    keys. Only the batch is shuffled to find claims loaded earlier; their ids
+    lie bucketed in ``loaded_claims``.
     """
     t = read_warehouse(spark, root)
     batch = checkpoint(batch)
-    loaded_ids = t["fact_claim"].select("claim_id").filter(F.col("claim_id").isNotNull()).distinct()
-    # Both sides are materialised before anything is appended, so the fact
-    # table this run writes can never turn its own inserts into duplicates.
-    fresh = checkpoint(batch.join(loaded_ids, "claim_id", "left_anti"))
-    dupes = checkpoint(batch.join(loaded_ids, "claim_id", "left_semi"))
+    known = _loaded_claims(t["fact_claim"], root)
+    # Materialised before anything is appended, so the fact table this run
+    # writes can never turn its own inserts into duplicates.
+    marked = checkpoint(batch.join(known.ids().withColumn("_loaded", F.lit(True)), "claim_id", "left"))
+    fresh = marked.filter(F.col("_loaded").isNull()).drop("_loaded")
+    dupes = marked.filter("_loaded").drop("_loaded")
 
     policy = W.surrogate_keys(fresh, t["dim_policy"], "policy_id", "policy_key")
     vehicle = W.surrogate_keys(fresh, t["dim_vehicle"], "vehicle_id", "vehicle_key")
@@ -214,6 +230,7 @@ def load_incremental(spark: SparkSession, batch: DataFrame, root: str, as_of) ->
     _write(new_vehicle, root, "dim_vehicle", "append")
     _write(new_location, root, "dim_location", "append")
     _write(facts, root, "fact_claim", "append")
+    known.add(facts, "incremental")
 
     inserted = facts.select(
         "claim_id", F.lit("inserted").alias("outcome"), "claim_key", "policy_key", "vehicle_key", "location_key"

@@ -31,11 +31,15 @@ class IdTable:
 
     def ids(self, counted: Column | None = None) -> DataFrame:
         """Distinct ids of the batches that ``counted`` selects by ``batch_id``; of all if it is None."""
-        table = self.spark.table(self.name)
+        table = self.rows()
         return (table if counted is None else table.filter(counted)).select("claim_id").distinct()
 
     def count(self) -> int:
-        return self.spark.table(self.name).count()
+        return self.rows().count()
+
+    def rows(self) -> DataFrame:
+        """All stored rows: claim_id and batch_id."""
+        return self.spark.table(self.name)
 
     def add(self, ids: DataFrame, batch: str, replace: bool = False) -> None:
         """Store the claim_id column of ``ids``, one file per bucket; ``replace`` drops what was stored before."""

@@ -5,6 +5,7 @@ All claim lines here are made up for the tests.
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from claimlake.operators import quality
 from claimlake.plans import jobs
 from claimlake.session import fresh_dir
-from claimlake.sources import sinks
+from claimlake.sources import landing, sinks
 from claimlake.sources.id_table import IdTable
 from tests.test_rule_cases import BASE, lines_df
 from tests.test_streaming import _days
@@ -132,6 +133,19 @@ def test_daily_run_writes_its_outputs(spark):
     assert empty.count() == 0
 
 
+def test_one_day_of_a_stored_feed_reads_only_its_files(spark):
+    lines = _all(spark)
+    path = fresh_dir(spark, "by-date")
+    stored = landing.store_by_date(lines, path)
+    day = jobs.lines_of_date(stored, dt.date(2026, 5, 5))
+    expected = jobs.lines_of_date(lines, dt.date(2026, 5, 5))
+    assert expected.count() == day.count() > 1 and day.exceptAll(expected).count() == 0
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*feed_date", plan)
+    # A day that lands again replaces its own folder only.
+    landing.store_by_date(lines.filter(F.col("feed_file").endswith("0505.jsonl")).limit(1), path)
+    assert spark.read.schema(stored.schema).parquet(path).count() == lines.count() - expected.count() + 1
+
 
 def test_older_day_landing_late_adds_no_second_row(spark, tmp_path):
     lines = lines_df(spark, [json.dumps({**BASE, "claim_id": "late-1"})])

@@ -78,6 +78,10 @@ def test_load_star_schema_then_incremental_rerun(spark):
     assert set(again.values()) == {"duplicate"}
     assert {n: df.count() for n, df in star.read_warehouse(spark, root).items()} == counts
     assert sorted(r.claim_id for r in spark.read.parquet(f"{root}/quarantine").collect()) == ["c1", "c3"]
+    # A fact written anew under the same folder does not keep the claims of the old one.
+    star.load_star_schema(spark, _rows(spark).filter("claim_id = 'c2'"), root, AS_OF)
+    anew = {r.claim_id: r.outcome for r in star.load_incremental(spark, batch, root, AS_OF).collect()}
+    assert set(anew.values()) == {"inserted"}
 
 
 def test_catalog_tables_show_the_latest_load(spark):
