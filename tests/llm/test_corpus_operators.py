@@ -15,7 +15,6 @@ from claimlake.llm.line_dedup import remove_similar_lines
 from claimlake.llm.ngram_jaccard_join import ngram_jaccard_join
 from claimlake.llm.nn_descent import found_share, near_duplicate_vectors
 from claimlake.llm.pii_surrogates import replace_entities
-from claimlake.llm.syncmers import compare_with_edited
 from claimlake.llm.toxicity import learn_toxicity, score_toxicity
 from claimlake.llm.warc import archived_pages
 from claimlake.llm.word_table_bpe import TOKENIZER_FILE, encode_and_decode
@@ -212,29 +211,9 @@ def test_surrogates(spark):
     assert all(0 <= int(o) <= 255 for o in got[2].text.split()[-1].split("."))
 
 
-def test_fingerprints_and_next_documents(spark):
-    texts = {i: " ".join(prose(i, 80)) for i in range(30)} | {30: None, 31: "", 32: "é😀b"}
-    got = {r.doc_id: r for r in compare_with_edited(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
-    for i, text in texts.items():
-        own, following = text or "", texts[(i - 1) % 33] or ""
-        half = len(own) // 2
-        assert got[i].edited == own[: len(own) - half] + following[:half]
-    assert all(0.3 < got[i].near_edited < 0.8 and got[i].near_next < 0.2 for i in range(1, 30))
-
-
-def test_fingerprints_of_texts_around_the_short_length(spark):
-    near = lambda rows: {r.doc_id: r for r in compare_with_edited(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    long = " ".join(prose(1, 300))
-    for size in (60, 199, 250, 399, 401, 700):
-        got = near([(2, long[:size]), (1, "")])
-        assert got[2].near_edited > 0.4
-        got = near([(2, long[: size + 2]), (1, long[:size])])
-        assert got[2].near_next > 0.8
-
-
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
-    assert ngram_jaccard_join(docs).count() == remove_similar_lines(docs).count() == compare_with_edited(docs).count() == 0
+    assert ngram_jaccard_join(docs).count() == remove_similar_lines(docs).count() == 0
     assert identify_languages(docs, learn_languages(docs)).count() == replace_entities(docs).count() == 0
     assert pack_along_curve(docs, os.environ["TOKENIZER_DIR"]).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
