@@ -3,7 +3,8 @@
 Every vector keeps a list of its nearest neighbours found so far. Neighbours of neighbours are likely neighbours, so each
 round compares the members of every vector's neighbourhood with each other and keeps the best. The first lists come
 from cells of random hyperplanes. A sample of vectors compared with all others audits the result, in which every group
-of near copies counts the same, whatever its size. While too many links are missing, lists grow, new hyperplanes are
+of near copies counts the same, whatever its size; where links are too rare for a sample, new hyperplanes audit it by how
+many of the links they find were known. While too many links are missing, lists grow, new hyperplanes are
 drawn and the rounds go on.
 
 Vectors linked at the threshold form components. A list may be too short for all links of a vector, so within each
@@ -150,11 +151,11 @@ def _refined(lists: DataFrame, nodes: DataFrame, keep: int, kind: str) -> DataFr
     return stored(_best(lists.unionByName(found), keep), "neighbours")
 
 
-def found_share(nodes: DataFrame, components: DataFrame, count: int, threshold: float, kind: str) -> float:
+def found_share(nodes: DataFrame, components: DataFrame, count: int, threshold: float, kind: str) -> float | None:
     """The share of links that lie within components, from a sample of vectors compared with all.
 
     A vector with n links counts as 1 / (n + 1), so each group of near copies counts about the same. The sample grows
-    until it stands for enough groups.
+    until it stands for enough groups; None if links are so rare that the largest sample does not.
     """
     known = components.select("node", "component")
     placed = nodes.select("node", "vector").join(known, "node", "left")
@@ -162,11 +163,30 @@ def found_share(nodes: DataFrame, components: DataFrame, count: int, threshold:
     audited = AUDITED
     while True:
         share, groups = _audit(placed, audited / max(count, 1), threshold, kind)
-        if groups >= LEAST_GROUPS or audited >= min(count, MOST_AUDITED):
+        if groups >= LEAST_GROUPS or audited >= count:
             return 1.0 if share is None else share
+        if audited >= MOST_AUDITED:
+            return None
         audited = MOST_AUDITED
 
 
+def known_share(found: DataFrame, components: DataFrame, threshold: float) -> float:
+    """The share of the links in ``found`` that lie within components; 1 if it holds none.
+
+    Where links are rare, a new draw of hyperplanes finds more of them than a sample of vectors would. The draw knows
+    nothing of earlier ones, so what it finds was missed before about as often as any other link. Vectors count as in
+    ``found_share``.
+    """
+    links = found.filter(F.col("similarity") >= threshold).select("node", "neighbour").distinct()
+    of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+    placed = links.join(of("node"), "node", "left").join(of("neighbour"), "neighbour", "left")
+    known = F.coalesce(F.col("node_component") == F.col("neighbour_component"), F.lit(False))
+    counted = placed.groupBy("node").agg(F.count("*").alias("links"), F.count_if(known).alias("known"))
+    weight = 1 / (F.col("links") + 1)
+    share = counted.agg(F.sum(weight * F.col("known") / F.col("links")) / F.sum(weight)).first()[0]
+    return 1.0 if share is None else share
+
+
 def _audit(placed: DataFrame, part: float, threshold: float, kind: str) -> tuple[float | None, float]:
     """Found share of the links of a random part of the vectors, None without links, and how many groups they stand for."""
     sample = placed.filter(share_below(F.col("node"), F.lit(part))).toArrow()
@@ -255,15 +275,26 @@ def near_duplicate_vectors(
     nodes = stored(nodes.agg(F.min("id").alias("node"), F.count("*").alias("weight")), "vector-nodes")
     count = nodes.count()
 
-    lists = None
+    lists, components, rare = None, None, False
     for draw in itertools.count():
         found = _compared(_cells(nodes, count, draw, kind), nodes, None, neighbours, kind)
+        share = None
+        if rare:
+            found = stored(found, "neighbours")
+            share = known_share(found, components, threshold)
         lists = stored(_best(found if lists is None else lists.unionByName(found), neighbours), "neighbours")
         for _ in range(ROUNDS):
             lists = _refined(lists, nodes, neighbours, kind)
         near = lists.filter(F.col("similarity") >= threshold)
         components = connected_components(near.select(F.col("node").alias("src"), F.col("neighbour").alias("dst")))
-        if neighbours >= count or found_share(nodes, components, count, threshold, kind) >= LEAST_RECALL:
+        if neighbours >= count:
+            break
+        if not rare:
+            share = found_share(nodes, components, count, threshold, kind)
+            rare = share is None
+        if share is None:
+            continue  # the next draw tells
+        if share >= LEAST_RECALL:
             break
         neighbours *= 2
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimlake.llm import nn_descent
 from claimlake.llm.components import connected_components
 from claimlake.llm.curve_packing import pack_along_curve
 from claimlake.llm.language_id import identify_languages, learn_languages
@@ -186,6 +187,20 @@ def test_isolated_vector_pairs_are_found(spark):
     assert got == dict(enumerate(linked.sum(1).tolist()))
 
 
+def test_links_too_rare_for_a_sample_are_found(spark, monkeypatch):
+    # Few tables miss many pairs at first, and the sample of vectors holds hardly any.
+    for name, value in (("TABLES", 2), ("AUDITED", 20), ("MOST_AUDITED", 40)):
+        monkeypatch.setattr(nn_descent, name, value)
+    random_ = np.random.default_rng(8)
+    base = random_.standard_normal((3000, 64))
+    vectors = np.concatenate([base, base[:40] + 0.3 * random_.standard_normal((40, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = ((unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)).sum()
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(rows).agg(F.sum("n_links")).first()[0]
+    assert linked >= 40 and found >= 0.95 * linked
+
+
 def test_audit_sees_lost_pairs_beside_a_large_group(spark):
     random_ = np.random.default_rng(6)
     base = random_.standard_normal((20, 64))
@@ -216,4 +231,5 @@ def test_empty_tables(spark):
     assert ngram_jaccard_join(docs).count() == remove_similar_lines(docs).count() == 0
     assert identify_languages(docs, learn_languages(docs)).count() == replace_entities(docs).count() == 0
     assert pack_along_curve(docs, os.environ["TOKENIZER_DIR"]).count() == 0
+    assert encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
