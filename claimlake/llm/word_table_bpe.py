@@ -24,7 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.common import binary_array, slices, stored
+from claimlake.llm.common import binary_array, slices
+from claimlake.session import fresh_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers of this family cut text into words, written so that the matcher never goes back.
@@ -175,6 +176,16 @@ def _blocks(docs: DataFrame, path: str, block_bytes: int) -> DataFrame:
     )
 
 
+def _bucketed(blocks: DataFrame, buckets: int) -> DataFrame:
+    """Store blocks in buckets, so that what belongs to them can be joined without moving them again."""
+    spark = blocks.sparkSession
+    path = fresh_dir(spark, "word-blocks")
+    name = os.path.basename(path).replace("-", "_")
+    writer = blocks.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", path)
+    writer.saveAsTable(name)
+    return spark.table(name)
+
+
 def _encoded(lists: DataFrame, path: str) -> DataFrame:
     """Encode the words of each row; a task that meets a word again looks it up."""
 
@@ -231,10 +242,13 @@ def encode_and_decode(
     null and repeated ids are kept as they are. Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    blocks = stored(_blocks(texts, tokenizer_path, block_bytes), "word-blocks")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + 2 * size // block_bytes
+    blocks = _bucketed(_blocks(texts, tokenizer_path, block_bytes), buckets)
     lists = blocks.select("block", F.inline("lists")).repartition("share").select("block", "share", "words")
     found = (
         _encoded(lists, tokenizer_path)
+        .repartition(buckets, "block")
         .groupBy("block")
         .agg(F.array_sort(F.collect_list(F.struct("share", "sizes", "ids"))).alias("found"))
     )
