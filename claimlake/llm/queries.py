@@ -18,7 +18,6 @@ from claimlake.llm.line_dedup import remove_similar_lines
 from claimlake.llm.ngram_jaccard_join import ngram_jaccard_join
 from claimlake.llm.nn_descent import near_duplicate_vectors
 from claimlake.llm.pii_surrogates import replace_entities
-from claimlake.llm.syncmers import compare_with_edited
 from claimlake.llm.tokenizer_alignment import align_tokenizers
 from claimlake.llm.toxicity import learn_toxicity, score_toxicity
 from claimlake.llm.warc import archived_pages
@@ -88,23 +87,6 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprint of each document and of a half-changed copy, with the likeness of both."""
-    compared = compare_with_edited(read_table(spark, sf_dir, "documents"))
-    text = lambda column: F.array_join(F.col(column).cast("array<string>"), " ").alias(column)
-    return compared.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        text("fingerprint"),
-        text("edited_fingerprint"),
-        text("character_fingerprint"),
-        text("edited_character_fingerprint"),
-        "near_edited",
-        "near_next",
-    )
-
-
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of each document that lie in a ten-word passage of a benchmark text, and the items they come from."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")

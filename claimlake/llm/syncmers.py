@@ -1,30 +1,32 @@
 """Document fingerprints from closed syncmers, in DataFrame functions only.
 
-A text's words are the letters of the sequence. A run of K words is chosen as an anchor if, of the runs of S words in
-it, the one with the smallest hash is the first or the last. The choice depends on those K words alone, so a passage
-keeps its anchors wherever it stands, and an edit changes only the anchors that touch it.
+A text is read as a sequence of units of a few characters. A unit ends at white space, after certain letters and digits,
+and after each character of scripts that put no spaces between words. Texts with and without spaces, short and long, are
+treated alike, and where a unit ends depends on the characters beside it alone.
 
-Short texts have few words to compare. They and texts up to twice as long have a second fingerprint in which characters
-are the letters of the sequence; a short text is compared by it with all texts that have one, and by words with others.
+A run of K units is chosen as an anchor if, of the runs of S units in it, the one with the smallest hash is the first or
+the last. The choice depends on those K units alone, so a passage keeps its anchors wherever it stands, and an edit
+changes only the anchors that touch it. Texts are compared by the anchors that stand in the same order in both.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.session import computed_once
 
-K = 5
+K = 4
 S = 2
-SHORT_CHARS = 200
-# Text that one task holds while documents are lined up with their successors.
-RANGE_BYTES = 12 << 20
-# Quantiles of the ids; each interval between two is cut further into even parts.
-QUANTILES = 64
+# Frequent letters of the Latin, Cyrillic, Greek and Arabic scripts and two digits, after which a unit ends.
+ENDING = "aeoAEOаеоαεοا05"
+# Thai and Lao, Burmese, Khmer, and all from the Chinese radicals on: East Asian scripts, emoji and rare characters.
+ALONE = r"฀-໿က-႟ក-៿⺀-\x{10FFFF}"
+UNIT_END = rf"\s+|(?<=[{ENDING}{ALONE}])"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,124 +34,52 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def anchors(text: Column, separator: str = r"\s+") -> Column:
-    """Array of (word, anchor): where each chosen run begins, counted in words from 0, and its 32-bit hash.
+def anchors(text: Column) -> Column:
+    """The 32-bit hash of each chosen run of units, in order of appearance.
 
-    Words are what stands between matches of ``separator``. A text with fewer than K words is one run. Null, empty and
-    blank texts have no anchors.
+    A text with fewer than K units is one run. Null, empty and blank texts have no anchors.
     """
-    words = F.filter(F.split(text, separator), lambda w: w != "")
+    units = F.filter(F.split(text, UNIT_END), lambda u: u != "")
 
     def chosen(h: Column) -> Column:
-        short = F.array(F.struct(F.lit(0).alias("word"), F.hash(h).alias("anchor")))
-        inner = F.transform(F.slice(h, 1, F.size(h) - (S - 1)), lambda x, i: F.xxhash64(x, *[F.get(h, i + j) for j in range(1, S)]))
+        whole = F.array(F.hash(h))
+        inner = F.transform(
+            F.slice(h, 1, F.size(h) - (S - 1)), lambda x, i: F.xxhash64(x, *[F.get(h, i + j) for j in range(1, S)])
+        )
 
         def runs(p: Column) -> Column:
             last = K - S
-            places = F.filter(
-                F.sequence(F.lit(0), F.size(h) - K),
-                lambda i: F.least(F.get(p, i), F.get(p, i + last)) <= F.least(*[F.get(p, i + j) for j in range(1, last)]),
-            )
-            return F.transform(
-                places,
-                lambda i: F.struct(i.alias("word"), F.hash(*[F.get(h, i + j) for j in range(K)]).alias("anchor")),
-            )
+            edge = lambda i: F.least(F.get(p, i), F.get(p, i + last))
+            smallest_at_edge = lambda i: reduce(and_, [edge(i) <= F.get(p, i + j) for j in range(1, last)])
+            places = F.filter(F.sequence(F.lit(0), F.size(h) - K), smallest_at_edge)
+            return F.transform(places, lambda i: F.hash(*[F.get(h, i + j) for j in range(K)]))
 
-        return F.when(F.size(h) >= K, let(inner, runs)).when(F.size(h) > 0, short).otherwise(F.slice(short, 1, 0))
+        return F.when(F.size(h) >= K, let(inner, runs)).when(F.size(h) > 0, whole).otherwise(F.slice(whole, 1, 0))
 
-    return let(F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.xxhash64(w)), chosen)
+    return let(F.transform(F.coalesce(units, F.array().cast("array<string>")), lambda u: F.xxhash64(u)), chosen)
 
 
-def fingerprint(found: Column) -> Column:
-    """Distinct anchor hashes in order of appearance."""
-    return F.array_distinct(F.transform(found, lambda x: x["anchor"]))
+def with_fingerprint(docs: DataFrame, text_col: str, column: str) -> DataFrame:
+    """Add the fingerprint of a text column: its distinct anchors in order of first appearance.
 
-
-def character_fingerprint(text: Column) -> Column:
-    """The fingerprint of a text read by character; null from twice SHORT_CHARS characters on."""
-    return F.when(F.char_length(text) < 2 * SHORT_CHARS, fingerprint(anchors(text, r"\s*")))
+    Equal texts have equal fingerprints; those of null, empty and blank texts are empty. A column of that name is replaced.
+    """
+    kept = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c != column or c == text_col])
+    found = computed_once(kept, _new_fingerprint=F.array_distinct(anchors(F.col(f"`{text_col}`"))))
+    return found.drop(column).withColumnRenamed("_new_fingerprint", column)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared part of two fingerprints, from 0 to 1; two empty ones are alike."""
-    both = F.size(a) + F.size(b)
-    return F.when(both == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / both)
-
-
-def text_likeness(text: str, other: str, prefix: str) -> Column:
-    """Likeness of the columns ``text`` and ``other``, whose fingerprint columns begin with ``prefix``."""
-    short = F.least(F.char_length(text), F.char_length(other)) < SHORT_CHARS
-    characters = likeness(F.col("character_fingerprint"), F.col(f"{prefix}character_fingerprint"))
-    both = F.col("character_fingerprint").isNotNull() & F.col(f"{prefix}character_fingerprint").isNotNull()
-    return F.when(short & both, characters).otherwise(likeness(F.col("fingerprint"), F.col(f"{prefix}fingerprint")))
+    """The part of two fingerprints that they share in the same order, from 0 to 1; two empty ones are alike.
 
+    Of the anchors that both have, one counts if the one before it is the same in both. A passage that moved thus counts
+    but for its ends, while single anchors scattered over two texts do not.
+    """
 
-def with_next(docs: DataFrame, id_col: str, text_col: str, columns: list[str], range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Add next_<column> for each of ``columns``: its value in the document next in falling order of ids.
+    def steps(shared: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(shared, i - 1), F.lit(0)).cast("long").bitwiseAND(0xFFFFFFFF)
+        return F.transform(shared, lambda x, i: F.shiftleft(x.cast("long"), 32) + before(i))
 
-    The last document is followed by the first. Rows with equal ids follow each other in order of their texts, and rows
-    with a null id come last. Documents move once, to the range of ids they belong to; the first document of each
-    range also goes to the range before, where it follows the last one.
-    """
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
-    steps = [i / QUANTILES for i in range(QUANTILES + 1)]
-    size, cuts = docs.select(
-        F.sum(F.octet_length(text_col)), F.percentile_approx(key, steps, 10_000)
-    ).first()
-    cuts = sorted(set(cuts or [0]))
-    parts = max(1, math.ceil((size or 0) / range_bytes / len(cuts)))
-    lower = F.array(*[F.lit(c) for c in cuts])
-    interval = F.greatest(F.size(F.filter(lower, lambda c: c <= F.col("_key"))), F.lit(1))
-    begin, end = F.get(lower, interval - 1), F.coalesce(F.get(lower, interval), F.lit(cuts[-1] + 1))
-    share = (F.col("_key").cast("double") - begin) / F.greatest(end.cast("double") - begin, F.lit(1.0))
-    part = F.least(F.greatest(F.floor(share * parts), F.lit(0)), F.lit(parts - 1))
-    ranged = docs.withColumn("_key", key).withColumn("_range", interval.cast("long") * parts + part)
-
-    # One row per range: its first document, and the range before it that needs that document as well.
-    firsts = ranged.groupBy("_range").agg(F.max("_key").alias("_first"))
-    order = Window.orderBy("_range")
-    lowest = F.min("_range").over(Window.partitionBy())
-    firsts = firsts.select(F.col("_first"), F.coalesce(F.lead("_range").over(order), lowest).alias("_also"))
-    placed = ranged.join(F.broadcast(firsts), F.col("_key") == F.col("_first"), "left")
-    own = F.struct(F.col("_range").alias("_at"), F.lit(False).alias("_guest"))
-    guest = F.struct(F.col("_also").alias("_at"), F.lit(True).alias("_guest"))
-    both = placed.select(
-        *docs.columns, "_key", F.inline(F.when(F.col("_also").isNull(), F.array(own)).otherwise(F.array(own, guest)))
-    )
-    line = Window.partitionBy("_at").orderBy("_guest", F.desc("_key"), text_col)
-    followed = both.select("*", *[F.lead(c).over(line).alias(f"next_{c}") for c in columns])
-    return followed.filter(~F.col("_guest")).drop("_key", "_at", "_guest")
-
-
-def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprint each text, and the same text with its second half replaced by the start of the next document.
-
-    Columns: doc_id; n_chars; edited, the changed text; fingerprint and edited_fingerprint, arrays of anchor hashes;
-    character_fingerprint and edited_character_fingerprint, the same by character, null for texts of 400 characters or more;
-    near_edited and near_next, the likeness of the text to the changed text and to the next document. Null texts count as empty. An empty table gives an empty result; other columns are not read.
-    """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    marked = texts.withColumns(
-        {"fingerprint": fingerprint(anchors(F.col("text"))), "character_fingerprint": character_fingerprint(F.col("text"))}
-    )
-    lined = with_next(marked, "doc_id", "text", ["text", "fingerprint", "character_fingerprint"])
-    size = F.char_length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    lined = computed_once(lined.withColumn("n_chars", size.cast("long")), edited=edited)
-    lined = computed_once(
-        lined,
-        edited_fingerprint=fingerprint(anchors(F.col("edited"))),
-        edited_character_fingerprint=character_fingerprint(F.col("edited")),
-    )
-    return lined.select(
-        "doc_id",
-        "n_chars",
-        "edited",
-        "fingerprint",
-        "edited_fingerprint",
-        "character_fingerprint",
-        "edited_character_fingerprint",
-        text_likeness("text", "edited", "edited_").alias("near_edited"),
-        text_likeness("text", "next_text", "next_").alias("near_next"),
-    )
+    both = F.size(a) + F.size(b)
+    same = F.array_intersect(let(F.array_intersect(a, b), steps), let(F.array_intersect(b, a), steps))
+    return F.when(both == 0, 1.0).otherwise(2.0 * F.size(same) / both)
