@@ -4,9 +4,9 @@ A text is read as a sequence of units of a few characters. A unit ends at white
 and after each character of scripts that put no spaces between words. Texts with and without spaces, short and long, are
 treated alike, and where a unit ends depends on the characters beside it alone.
 
-A run of K units is chosen as an anchor if, of the runs of S units in it, the one with the smallest hash is the first or
-the last. The choice depends on those K units alone, so a passage keeps its anchors wherever it stands, and an edit
-changes only the anchors that touch it. Texts are compared by the anchors that stand in the same order in both.
+A run of K units is chosen as an anchor if, of the units in it, the one with the smallest hash is the first or the last.
+The choice depends on those K units alone, so a passage keeps its anchors wherever it stands, and an edit changes only the
+anchors that touch it. Texts are compared by the anchors that stand in the same order in both.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from claimlake.session import computed_once
 
-K = 4
-S = 2
-# Frequent letters of the Latin, Cyrillic, Greek and Arabic scripts and two digits, after which a unit ends.
+K = 3
+# A frequent letter of the Latin, Cyrillic, Greek and Arabic scripts each and a digit, after which a unit ends.
 ENDING = "aeoAEOаеоαεοا05"
 # Thai and Lao, Burmese, Khmer, and all from the Chinese radicals on: East Asian scripts, emoji and rare characters.
 ALONE = r"฀-໿က-႟ក-៿⺀-\x{10FFFF}"
@@ -42,19 +41,12 @@ def anchors(text: Column) -> Column:
     units = F.filter(F.split(text, UNIT_END), lambda u: u != "")
 
     def chosen(h: Column) -> Column:
+        edge = lambda i: F.least(F.get(h, i), F.get(h, i + (K - 1)))
+        smallest_at_edge = lambda i: reduce(and_, [edge(i) <= F.get(h, i + j) for j in range(1, K - 1)])
+        places = F.filter(F.sequence(F.lit(0), F.size(h) - K), smallest_at_edge)
+        runs = F.transform(places, lambda i: F.hash(*[F.get(h, i + j) for j in range(K)]))
         whole = F.array(F.hash(h))
-        inner = F.transform(
-            F.slice(h, 1, F.size(h) - (S - 1)), lambda x, i: F.xxhash64(x, *[F.get(h, i + j) for j in range(1, S)])
-        )
-
-        def runs(p: Column) -> Column:
-            last = K - S
-            edge = lambda i: F.least(F.get(p, i), F.get(p, i + last))
-            smallest_at_edge = lambda i: reduce(and_, [edge(i) <= F.get(p, i + j) for j in range(1, last)])
-            places = F.filter(F.sequence(F.lit(0), F.size(h) - K), smallest_at_edge)
-            return F.transform(places, lambda i: F.hash(*[F.get(h, i + j) for j in range(K)]))
-
-        return F.when(F.size(h) >= K, let(inner, runs)).when(F.size(h) > 0, whole).otherwise(F.slice(whole, 1, 0))
+        return F.when(F.size(h) >= K, runs).when(F.size(h) > 0, whole).otherwise(F.slice(whole, 1, 0))
 
     return let(F.transform(F.coalesce(units, F.array().cast("array<string>")), lambda u: F.xxhash64(u)), chosen)
 

@@ -6,7 +6,7 @@ import re
 import xxhash
 from pyspark.sql import functions as F
 
-from claimlake.llm.syncmers import ENDING, K, S, likeness, with_fingerprint
+from claimlake.llm.syncmers import ENDING, K, likeness, with_fingerprint
 from tests.llm.test_corpus_operators import prose
 
 HANZI = "".join(random.Random(4).choices([chr(c) for c in range(0x4E00, 0x5200)], k=1200))
@@ -17,14 +17,10 @@ def plain_anchors(text: str | None) -> list:
     ends = rf"{ENDING}⺀-\U0010ffff"
     units = re.findall(rf"[^\s{ends}]*[{ends}]|[^\s{ends}]+", text or "")
     hashes = [xxhash.xxh64_intdigest(u.encode(), 42) for u in units]
+    hashes = [h - (h >> 63 << 64) for h in hashes]
     found = []
     for i in range(len(units) - K + 1):
-        inner = []
-        for j in range(i, i + K - S + 1):
-            h = 42
-            for value in hashes[j : j + S]:
-                h = xxhash.xxh64_intdigest(value.to_bytes(8, "little"), h)
-            inner.append(h - (h >> 63 << 64))
+        inner = hashes[i : i + K]
         if min(inner) in (inner[0], inner[-1]):
             found.append(tuple(units[i : i + K]))
     return list(dict.fromkeys(found if len(units) >= K else [tuple(units)] if units else []))
