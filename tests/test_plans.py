@@ -2,7 +2,10 @@
 
 import pytest
 
+from claimlake.functions.dates import ISO_DATETIME
+from claimlake.functions.numbers import NUMERIC_TEXT
 from claimlake.plans import from_tables as T
+from claimlake.plans import jobs
 
 
 def _plan(df) -> str:
@@ -44,3 +47,18 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
         assert sorted(map(tuple, T.build_dim_policy(spark, sf0001).collect())) == b
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_texts_are_read_once_however_often_filters_use_them(spark):
+    """Typing and rounding must not be copied into the filter on the curation reason."""
+    schema = "feed_file string, line_number long, received_at timestamp, line string"
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        rows = jobs.backfill_rows(spark.createDataFrame([("claims_20260101.jsonl", 1, None, "{}")], schema))
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    # The rules read the time once (its date) and the curated columns once; there are two amounts.
+    assert 1 <= plan.count(ISO_DATETIME) <= 2
+    assert 2 <= plan.count(NUMERIC_TEXT) <= 4
+    assert plan.count("format_number") == 2
