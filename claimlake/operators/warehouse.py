@@ -16,7 +16,7 @@ from claimlake import contract as C
 from claimlake.functions.dates import date_key
 from claimlake.functions.numbers import decimal_money
 from claimlake.operators.keys import dense_keys
-from claimlake.session import checkpoint
+from claimlake.session import checkpoint, present_texts
 
 DIM_DATE_COLUMNS = (
     "date_key", "full_date", "year_number", "quarter_number", "month_number", "month_name", "day_number",
@@ -176,7 +176,7 @@ def build_fact_claim(rows: DataFrame, dim_policy: DataFrame, dim_vehicle: DataFr
 
 
 def _violations(table: str, df: DataFrame, row_key: str, named: list[tuple[str, Column]]) -> DataFrame:
-    hits = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in named]))
+    hits = present_texts(*[F.when(cond, F.lit(name)) for name, cond in named])
     return df.select(
         F.lit(table).alias("table_name"),
         F.col(row_key).cast("long").alias("row_key"),

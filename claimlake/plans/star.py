@@ -18,7 +18,7 @@ from claimlake import contract as C
 from claimlake.operators import warehouse as W
 from claimlake.operators.keys import dense_keys
 from claimlake.plans.jobs import read_written
-from claimlake.session import checkpoint
+from claimlake.session import checkpoint, computed_once, present_texts
 from claimlake.sources.id_table import IdTable
 
 TABLES = ("dim_date", "dim_policy", "dim_vehicle", "dim_location", "fact_claim")
@@ -89,8 +89,8 @@ def with_load_violations(rows: DataFrame, as_of) -> DataFrame:
         ("not_null:city", F.col("city").isNull()),
     ]
     view = rows.select(F.struct(*rows.columns).alias("_row"), *W.fact_row_columns(as_of))
-    reasons = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))
-    return view.select("_row.*", reasons.alias("_violations"))
+    broken = present_texts(*[F.when(c, F.lit(n)) for n, c in checks])
+    return computed_once(view, _violations=broken).select("_row.*", "_violations")
 
 
 def load_star_schema(spark: SparkSession, rows: DataFrame, root: str, as_of) -> DataFrame:

@@ -1,11 +1,15 @@
 """Plan properties: no Python in the data path, pruned scans, partitioned windows."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from claimlake.functions.dates import ISO_DATETIME
+from claimlake.functions.json_fields import numbers_as_text
 from claimlake.functions.numbers import NUMERIC_TEXT
 from claimlake.plans import from_tables as T
-from claimlake.plans import jobs
+from claimlake.plans import jobs, star
 
 
 def _plan(df) -> str:
@@ -62,3 +66,30 @@ def test_texts_are_read_once_however_often_filters_use_them(spark):
     assert 1 <= plan.count(ISO_DATETIME) <= 2
     assert 2 <= plan.count(NUMERIC_TEXT) <= 4
     assert plan.count("format_number") == 2
+
+
+LINES = "feed_file string, line_number long, received_at timestamp, line string"
+
+
+def test_rules_run_without_lambda_functions(spark):
+    """Spark interprets a lambda function together with every rule that it reads."""
+    rows = jobs.backfill_rows(spark.createDataFrame([("claims_20260101.jsonl", 1, None, "{}")], LINES))
+    loaded = star.with_load_violations(rows, dt.datetime(2026, 1, 1))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        assert "lambda" not in loaded._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
+@pytest.mark.parametrize(
+    ("line", "read"),
+    [
+        ('{"paid" : 1,"amount" :\t-2.50e3 }', '{"paid" : 1,"amount":"\\u0001-2.50e3" }'),
+        ('{"amount":1,"amount":2}', '{"amount":"\\u00011","amount":"\\u00012"}'),
+        (r'{"note":"\"amount\": 1,","x_amount":1,"amount":01}', r'{"note":"\"amount\": 1,","x_amount":1,"amount":01}'),
+        ('{"amount":"1","note":": 1,"}', '{"amount":"1","note":": 1,"}'),
+    ],
+)
+def test_only_whole_numbers_of_named_keys_are_marked(spark, line, read):
+    assert spark.createDataFrame([(line,)], "line string").select(numbers_as_text(F.col("line"), ["amount"])).first()[0] == read
