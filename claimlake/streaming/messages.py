@@ -29,9 +29,9 @@ MESSAGE_SCHEMA = T.StructType(
 
 def claim_messages(lines: DataFrame) -> DataFrame:
     """One message per non-blank landed line, keyed by its claim_id."""
-    records = feed.raw_records(lines)
+    records = feed.parsed_lines(lines, ("claim_id",))
     return records.select(
-        F.when(~F.col("is_corrupt"), F.col("claim_id")).alias("key"),
+        F.when(~F.col("is_corrupt"), feed.field_text(F.col("_texts"), "claim_id")).alias("key"),
         F.col("line").alias("value"),
         F.col("received_at").alias("timestamp"),
         "feed_file",

@@ -10,6 +10,7 @@ from claimlake.functions.json_fields import numbers_as_text
 from claimlake.functions.numbers import NUMERIC_TEXT
 from claimlake.plans import from_tables as T
 from claimlake.plans import jobs, star
+from claimlake.streaming.messages import claim_messages
 
 
 def _plan(df) -> str:
@@ -82,6 +83,13 @@ def test_rules_run_without_lambda_functions(spark):
         spark.conf.unset("spark.sql.debug.maxToStringFields")
 
 
+def test_messages_read_only_the_claim_id(spark):
+    lines = ['{"claim_id": 1.50, "city": {"claim_id": 2}}', '{"claim_id": "a", "claim_id": "b"}', '{"city": "x"}', '{"claim_id": "a"} x']
+    messages = claim_messages(spark.createDataFrame([("f", i, None, line) for i, line in enumerate(lines)], LINES))
+    assert "policy_id" not in messages._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.key for r in messages.orderBy("line_number").collect()] == ["1.50", "b", None, None]
+
+
 @pytest.mark.parametrize(
     ("line", "read"),
     [
