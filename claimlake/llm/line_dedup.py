@@ -52,7 +52,11 @@ class _Lines:
 
     def names(self) -> tuple[np.ndarray, np.ndarray]:
         """Two independent 64-bit hashes of each token set."""
-        return self._sums(self.tokens), self._sums(self.tokens ^ _TWIN)
+        return self.nodes(), self._sums(self.tokens ^ _TWIN)
+
+    def nodes(self) -> np.ndarray:
+        """The first of the two hashes, by which the steps after the first know a token set."""
+        return self._sums(self.tokens)
 
     def _sums(self, tokens: np.ndarray) -> np.ndarray:
         total = np.append(np.uint64(0), np.cumsum(mix(tokens), dtype=np.uint64))
@@ -99,7 +103,7 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, ngram: int, percent: int) ->
         seen = np.empty(0, np.int64)
         for batch in slices(batches, "text"):
             lines = _Lines(batch.column("text"), ngram)
-            nodes = lines.names()[0]
+            nodes = lines.nodes()
             known = seen[np.minimum(np.searchsorted(seen, nodes), len(seen) - 1)] == nodes if len(seen) else False
             wanted = np.flatnonzero((lines.sizes >= max(least, 1)) & ~np.asarray(known))
             seen = np.sort(np.append(seen if len(seen) < SEEN_LINES else seen[:0], nodes[wanted]))
@@ -146,7 +150,7 @@ def _tokens(docs: DataFrame, wanted: np.ndarray, ngram: int) -> DataFrame:
         bits = shared.value
         for batch in slices(batches, "text"):
             lines = _Lines(batch.column("text"), ngram)
-            nodes = lines.names()[0]
+            nodes = lines.nodes()
             kept = np.flatnonzero(bits[_filter_slots(nodes)] & (lines.sizes > 0))
             tokens, _ = lines.chosen(kept)
             sets = np.split(tokens, np.cumsum(lines.sizes[kept])[:-1]) if len(kept) else []
