@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.common import binary_array, slices, stored
 from claimlake.llm.hashing import mix
-from claimlake.llm.shingles import RARITY_SLOTS, prefix_length, rarity_order, rarity_slots, rarity_table, shingle_table
+from claimlake.llm.shingles import (
+    RARITY_SLOTS,
+    prefix_length,
+    rarity_order,
+    rarity_ranks,
+    rarity_slots,
+    rarity_table,
+    shingle_table,
+)
 
 # Lines that share a token and are compared in one piece, about.
 BLOCK_LINES = 1000
@@ -95,7 +103,7 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, ngram: int, percent: int) ->
 
     A task gives a set that it meets again only once in a while, so that a very frequent line has few rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+    shared = docs.sparkSession.sparkContext.broadcast(rarity_ranks(rarity))
     # A smaller set reaches the similarity with equal sets only.
     least = -(-percent // (100 - percent)) if percent < 100 else np.iinfo(np.int64).max
 
@@ -108,7 +116,7 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, ngram: int, percent: int) ->
             wanted = np.flatnonzero((lines.sizes >= max(least, 1)) & ~np.asarray(known))
             seen = np.sort(np.append(seen if len(seen) < SEEN_LINES else seen[:0], nodes[wanted]))
             tokens, of = lines.chosen(wanted)
-            tokens = tokens[np.lexsort((rarity_order(tokens, shared.value), of))]
+            tokens = tokens[rarity_order(tokens, of, shared.value)]
             sizes = lines.sizes[wanted]
             rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(tokens))
             first = sizes[of] - rest < prefix_length(sizes, percent)[of]

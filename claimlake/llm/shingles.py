@@ -128,12 +128,30 @@ def rarest_first(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return hashes[np.argsort(counts[rarity_slots(hashes)], kind="stable")]
 
 
-def rarity_order(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Numbers that rise with the rarity order of hashes, a different one for each hash."""
+def rarity_ranks(counts: np.ndarray) -> np.ndarray:
+    """The place of each slot in order of rising counts."""
     ranks = np.empty(RARITY_SLOTS, np.uint64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(RARITY_SLOTS, dtype=np.uint64)
+    return ranks
+
+
+def rarity_order(hashes: np.ndarray, of: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Places of the hashes of many sets, set by set and the rarest first; ``of`` tells the set of each.
+
+    Hashes of one slot follow in the order of their other bits, so all sets are ordered alike.
+    """
+    if not len(hashes):
+        return np.empty(0, np.int64)
     low = np.uint64(64 - RARITY_BITS)
-    return (ranks[rarity_slots(hashes)] << low) | (hashes & ((np.uint64(1) << low) - np.uint64(1)))
+    rarity = (ranks[rarity_slots(hashes)] << low) | (hashes & ((np.uint64(1) << low) - np.uint64(1)))
+    # One number for the set and the upper bits of the rarity sorts much faster than two; they rarely fail to tell.
+    bits = np.uint64(int(of.max()).bit_length())
+    keys = rarity >> bits
+    if bits:
+        keys |= of.astype(np.uint64) << (np.uint64(64) - bits)
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return np.lexsort((rarity, of)) if (ordered[1:] == ordered[:-1]).any() else order
 
 
 def prefix_length(size: int | np.ndarray, percent: int) -> int | np.ndarray:

@@ -16,6 +16,7 @@ from claimlake.llm.line_dedup import remove_similar_lines
 from claimlake.llm.ngram_jaccard_join import ngram_jaccard_join
 from claimlake.llm.nn_descent import found_share, near_duplicate_vectors
 from claimlake.llm.pii_surrogates import replace_entities
+from claimlake.llm.shingles import RARITY_SLOTS, rarity_order, rarity_ranks, rarity_slots
 from claimlake.llm.toxicity import learn_toxicity, score_toxicity
 from claimlake.llm.warc import archived_pages
 from claimlake.llm.word_table_bpe import TOKENIZER_FILE, encode_and_decode
@@ -89,6 +90,21 @@ def test_line_dedup_equals_all_pairs(spark, block_lines):
     assert {r.doc_id: r.text for r in remove_similar_lines(docs, block_lines=block_lines).collect()} == want
 
 
+@pytest.mark.parametrize("close", [False, True])
+def test_tokens_of_each_set_are_ordered_by_rarity(close):
+    draw = np.random.default_rng(5)
+    hashes = draw.integers(0, 2**64, 3000, np.uint64)
+    if close:  # hashes that only their last bits tell apart
+        hashes = (hashes & ~np.uint64(2**40 - 1)) + np.arange(3000, dtype=np.uint64)[::-1]
+        hashes[1::2] = hashes[::2] ^ np.uint64(1)
+    of = np.arange(3000) // 10
+    counts = draw.integers(0, 9, RARITY_SLOTS)
+    ranks = rarity_ranks(counts)
+    slots = rarity_slots(hashes)
+    want = sorted(range(3000), key=lambda i: (of[i], counts[slots[i]], slots[i], hashes[i]))
+    assert rarity_order(hashes, of, ranks).tolist() == want
+
+
 def test_short_lines_go_with_exact_repeats_only(spark):
     rows = [(1, "All rights reserved.\n\nOne"), (2, "all rights  reserved.\n\nreserved. rights All\nOne two"), (3, "一行没有空格的文字\nOne"), (4, "一行没有空格的文字\n \nnew")]
     got = {r.doc_id: r.text for r in remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
