@@ -11,23 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm.hashing import text_bytes
-from claimlake.session import fresh_dir
+from claimlake.session import stored as stored
 
 # Text that one vectorized step holds at a time; a longer text is a step of its own.
 SLICE_BYTES = 1 << 21
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it back.
-
-    Later steps then start from files, so a lost executor costs no recomputation of what led to them.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 

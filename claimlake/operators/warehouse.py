@@ -123,9 +123,11 @@ def smallest_key(dim: DataFrame, id_col: str, key_col: str) -> DataFrame:
 def surrogate_keys(incoming: DataFrame, existing: DataFrame, id_col: str, key_col: str) -> DataFrame:
     """Keep existing keys for known ids; give new ids keys above the current maximum."""
     ids = incoming.select(id_col).filter(F.col(id_col).isNotNull()).distinct()
-    known = smallest_key(existing, id_col, key_col)
-    old = ids.join(known, id_col, "inner").select(id_col, key_col, F.lit(False).alias("is_new"))
-    fresh_ids = ids.join(known, id_col, "left_anti")
+    known = smallest_key(existing, id_col, key_col).withColumn("_known", F.lit(True))
+    # Materialised, since the known ids and every pass over the new ones read it.
+    found = checkpoint(ids.join(known, id_col, "left"))
+    old = found.filter("_known").select(id_col, key_col, F.lit(False).alias("is_new"))
+    fresh_ids = found.filter("_known is null").select(id_col)
     top = existing.agg(F.coalesce(F.max(key_col), F.lit(0)).cast("long")).first()[0]
     new = dense_keys(fresh_ids, id_col, key_col, top).withColumn("is_new", F.lit(True))
     return old.unionByName(new)

@@ -18,7 +18,7 @@ from claimlake import contract as C
 from claimlake.operators import warehouse as W
 from claimlake.operators.keys import dense_keys
 from claimlake.plans.jobs import read_written
-from claimlake.session import checkpoint, computed_once, present_texts
+from claimlake.session import checkpoint, computed_once, present_texts, stored
 from claimlake.sources.id_table import IdTable
 
 TABLES = ("dim_date", "dim_policy", "dim_vehicle", "dim_location", "fact_claim")
@@ -188,11 +188,11 @@ def load_incremental(spark: SparkSession, batch: DataFrame, root: str, as_of) ->
     lie bucketed in ``loaded_claims``.
     """
     t = read_warehouse(spark, root)
-    batch = checkpoint(batch)
     known = _loaded_claims(t["fact_claim"], root)
     # Materialised before anything is appended, so the fact table this run
     # writes can never turn its own inserts into duplicates.
-    marked = checkpoint(batch.join(known.ids().withColumn("_loaded", F.lit(True)), "claim_id", "left"))
+    marked = stored(batch.join(known.ids().withColumn("_loaded", F.lit(True)), "claim_id", "left"), "batch")
+    batch = marked.select(*batch.columns)
     fresh = marked.filter(F.col("_loaded").isNull()).drop("_loaded")
     dupes = marked.filter("_loaded").drop("_loaded")
 
@@ -222,7 +222,7 @@ def load_incremental(spark: SparkSession, batch: DataFrame, root: str, as_of) ->
         .join(location.select("city", "location_key"), "city", "left")
         .join(claim_keys, "claim_id", "left")
     )
-    facts = checkpoint(facts.select(*W.FACT_COLUMNS))
+    facts = stored(facts.select(*W.FACT_COLUMNS), "new-facts")
 
     _quarantine_repeats(dupes, batch, root, as_of)
     _write(new_days, root, "dim_date", "append")

@@ -29,6 +29,21 @@ def test_surrogate_keys_keep_existing(spark):
     assert got == {"p1": (5, False), "p3": (10, True), "p4": (11, True)}
 
 
+def test_surrogate_keys_read_the_incoming_rows_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    existing = spark.createDataFrame([(5, "p1")], "policy_key long, policy_id string")
+    incoming = spark.createDataFrame([(f"p{i}",) for i in range(100)], "policy_id string").mapInArrow(counted, "policy_id string")
+    keys = W.surrogate_keys(incoming, existing, "policy_id", "policy_key").collect()
+    assert len({r.policy_key for r in keys}) == 100
+    assert rows_read.value == 100
+
+
 def _rows(spark):
     # Made-up fact-ready claims; c4 crosses a year and c5 has an over-long id.
     data = [
