op7_pii_surrogates: try long lists of names only at capital letters

Symptom: Replacing personal data took 2563 CPU seconds per GB of documents, nearly all of it in the two passes that search texts.
Evidence: The pattern that decides whether a text is searched at all cost more than the search itself: it tried some 90 titles and given names at every character of every text.
Fix: Titles and given names are tried only where a capital stands, and after a small letter only entities that begin with a digit or a plus are tried. The same entities are found as before.
Effect: at 0.6 GB of input CPU 2187 -> 425 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 98 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 18095 -> 2883 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 214 -> 39 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 641 -> 267 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -34,6 +34,7 @@ _SURNAME = r"\p{Lu}[\p{L}'-]*\p{L}"
 _LABELS = "(?i:token|secret|password|passwd|api[_-]?key)"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # Kinds of entities. Each begins where no longer run of the same characters does, which keeps long words cheap.
+# Titles and given names all begin with a capital: asking for one first spares the long lists at most characters.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
@@ -44,11 +45,12 @@ PATTERNS = {
     "bank account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "secret": rf"""(?<!\w){_LABELS} ?[=:] ?["']?[^\s"']{{8,}}""",
     "hash": r"(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:(?:{_TITLES})\.? {_SURNAME}(?: {_SURNAME})?|(?:{_GIVEN}) {_SURNAME})",
+    "name": rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:(?:{_TITLES})\.? {_SURNAME}(?: {_SURNAME})?|(?:{_GIVEN}) {_SURNAME})",
 }
-ANY = "|".join(PATTERNS.values())
+# Only what begins with a digit or a plus may follow a small letter, so most characters of a text fail at once.
+ANY = rf"(?:(?<![a-z])|(?=[\d+]))(?:{'|'.join(PATTERNS.values())})"
 # What every entity has: most texts have none of it and are not searched further.
-_HINT = rf"[0-9@]|(?i:token|secret|passw|key)|(?:{_TITLES})\.? \p{{Lu}}|(?:{_GIVEN}) \p{{Lu}}"
+_HINT = rf"[0-9@]|(?=[tspkTSPK])(?i:token|secret|passw|key)|(?=\p{{Lu}})(?:(?:{_TITLES})\.?|{_GIVEN}) \p{{Lu}}"
 # The part of an entity that says what it is, and stays.
 _KEPT = rf"""^(?:{_LABELS} ?[=:] ?["']?|\+\d)"""
 _IS_NAME = r"^(?:[\p{L}-]+\. )?\p{Lu}[\p{L}' -]*$"

@@ -1,8 +1,11 @@
 """Surrogates for personal data. All names, numbers and addresses are made up for the tests."""
 
+import random
 import re
 
-from claimlake.llm.pii_surrogates import GIVEN_NAMES, replace_entities
+from pyspark.sql import functions as F
+
+from claimlake.llm.pii_surrogates import ANY, GIVEN_NAMES, PATTERNS, replace_entities
 
 TEXTS = [
     "Mr Smith met Mrs Smith and Mr. Smith. Later Smith left with Anna Brown; Brown and Anna stayed, as did Smithson.",
@@ -54,3 +57,22 @@ def test_different_entities_stay_different(spark):
     for entities in (names, phones, given):
         got = [r.text for r in replaced(spark, entities)]
         assert len(set(got)) == len(entities) and not set(got) & set(entities) - set(phones)
+
+
+def test_entities_are_found_wherever_they_begin(spark):
+    whole = ["192.168.10.7", "+44 20 7946 0958", "212-555-0147", "123-45-6789", "4111 1111 1111 1111", "DE12 3456 7890 1234",
+             "api_key=abcdefgh12", "ab12" * 8, "Mr Smith", "Г-жа Петрова", "Anna Brown", "jo@example.com"]
+    before = ["", " ", "a", "Z", "é", "т", "7", "+", "(", ".", "-", "_", "\n", "the "]
+    texts = [b + entity + after for b in before for entity in whole for after in ("", "x", " then")]
+    draw = random.Random(5)
+    texts += ["".join(draw.choice(before + whole) for _ in range(8)) for _ in range(400)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [F.regexp_extract_all("text", F.lit(p), F.lit(0)) for p in (ANY, "|".join(PATTERNS.values()))]
+    assert [r for r in rows.select("text", *found).collect() if r[1] != r[2]] == []
+
+
+def test_one_sign_of_an_entity_is_enough(spark):
+    texts = ["Ask Mr. Smith", "Ask Anna Brown", "Г-жа Петрова", "my Secret=abcdefgh", "PASSWORD: abcdefgh", "Api-Key=abcdefgh", "jo@example.com"]
+    assert not {r.text for r in replaced(spark, texts)} & set(texts)
+    plain = ["Anna", "mr Smith", "anna Brown", "no sign of any", "Mr smith"]
+    assert [r.text for r in replaced(spark, plain)] == plain
