@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators import quality
 from claimlake.plans import jobs
-from claimlake.session import fresh_dir
+from claimlake.session import checkpoint, fresh_dir
 from claimlake.streaming import curate, messages
 from tests.test_rule_cases import BASE
 
@@ -55,6 +55,33 @@ def test_stream_curate_equals_batch_and_survives_replay(spark):
     assert sorted(r.claim_id for r in curate.curated_rows(spark, out).collect()) == ["a", "b", "d"]
 
 
+def test_a_batch_is_triaged_before_it_is_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    late = {"event_time": "2026-05-04T01:00:00+03:00", "accident_date": "2026-05-04"}
+    texts = [
+        json.dumps({**BASE, "claim_id": "a"}),
+        json.dumps({**BASE, **late, "claim_id": "a", "claim_amount": -5}),
+        json.dumps({**BASE, **late, "claim_id": "b", "status": "bad"}),
+        json.dumps({**BASE, **late, "claim_id": "c"}),
+        json.dumps({**BASE, **late, "claim_id": None}),
+        "not json",
+    ]
+    root = fresh_dir(spark, "batch-test")
+    jobs.process_batch(_day_lines(spark, dt.date(2026, 5, 4), texts), root, 0)
+    rows = spark.read.parquet(f"{root}/quarantine").collect()
+    # Only records that the contract accepts have a reason of the triage; each keeps its whole line.
+    assert {r.line_number: (r.line, r.reasons, r.quality_reason) for r in rows} == {
+        2: (texts[1], ["duplicate_claim_id"], None),
+        3: (texts[2], ["invalid_status"], None),
+        4: (texts[3], [], "accident_after_event"),
+        5: (texts[4], ["missing_required:claim_id"], None),
+        6: (texts[5], ["invalid_json"], None),
+    }
+    assert [r.claim_id for r in curate.curated_rows(spark, root).collect()] == ["a"]
+    assert len(stored) == 1 and "quality_reason" in stored[0].columns
+
+
 def test_messages_round_trip_without_loss_or_repeats(spark):
     days = _days(spark)
     root = fresh_dir(spark, "messages-test")
