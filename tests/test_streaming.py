@@ -80,6 +80,7 @@ def test_a_batch_is_triaged_before_it_is_stored(spark, monkeypatch):
     }
     assert [r.claim_id for r in curate.curated_rows(spark, root).collect()] == ["a"]
     assert len(stored) == 1 and "quality_reason" in stored[0].columns
+    assert {r.line_number for r in stored[0].filter("line is null").collect()} == {1}
 
 
 def test_messages_round_trip_without_loss_or_repeats(spark):
